@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Reading options that keep every value: quoted fields may hold commas,
-# quotes and line breaks; white space is kept; an unquoted empty field is
-# NULL and a quoted empty field is the empty string.
+# quotes and line breaks; white space is kept. The parser reports an unquoted
+# empty field as ``nullValue`` and a quoted one as ``emptyValue``; a NUL
+# character as ``nullValue`` (which no text field holds) keeps the two apart,
+# so an unquoted empty field is NULL and "" is the empty string.
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -15,7 +17,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
