@@ -147,10 +147,16 @@ def run_customers_daily(spark: SparkSession, batch: DataFrame, run_date, staging
 
 def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.date], path: str,
                        now: Column) -> DataFrame:
-    """Refine several ingestion dates in one job into a staging table partitioned by date."""
+    """Refine several ingestion dates in one job into a staging table partitioned by date.
+
+    Staging is read one date at a time, so the date is its only partition
+    column; a date's rows are spread over several files by adaptive
+    rebalancing rather than written by one task.
+    """
     in_range = feed.filter(F.col("ingestion_date").isin(*[run_date_literal(d) for d in dates]))
     refined = refine_customers(in_range, None, now, by=("ingestion_date",))
-    refined.write.mode("overwrite").partitionBy("ingestion_date", "country").parquet(path)
+    (refined.hint("rebalance", "ingestion_date").write.mode("overwrite")
+     .partitionBy("ingestion_date").parquet(path))
     return spark.read.schema(REFINED_CUSTOMER_SCHEMA).parquet(path).select(*REFINED_CUSTOMER_COLUMNS)
 
 
@@ -164,7 +170,10 @@ def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame,
     if passed:
         chosen = refined.filter(F.col("ingestion_date").isin(*[run_date_literal(d) for d in sorted(passed)]))
         latest = latest_per_key(chosen, ("customer_id",), "ingestion_date")
-        source = latest.select("customer_id", "name", "email", "country", "updated_at")
+        # Written once so the key check and both sides of the upsert read it, not recompute it.
+        latest.select("customer_id", "name", "email", "country", "updated_at").write.mode("overwrite") \
+            .parquet(f"{work}/source")
+        source = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(source, "customer_id")
         merged = upsert(target, source, CUSTOMER_MERGE, source_rows=stats["rows"])
     else:

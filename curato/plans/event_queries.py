@@ -155,7 +155,8 @@ def approx_event_lag_quantiles_query(spark: SparkSession, root: str) -> DataFram
     batch_end_micros = (F.unix_date("batch_date").cast("long") + 1) * F.lit(86_400_000_000)
     diff = batch_end_micros - F.unix_micros("_ts")
     lag = F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(F.ceil(diff / 1_000_000)).cast("long")
-    q = profile.approx_quantiles_per_group(df, ("batch_date",), lag, (0.5, 0.9, 0.99))
+    # Rank error at most n / 1000, a tenth of the 1% allowed.
+    q = profile.approx_quantiles_per_group(df, ("batch_date",), lag, (0.5, 0.9, 0.99), accuracy=1000)
     return q.select("batch_date", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"),
                     F.col("q2").alias("p99"))
 

@@ -140,21 +140,26 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
                     dates: Sequence[dt.date], as_of: Column, now: Column) -> PublishResult:
     """Reprocess the run dates ``dates`` in one job; equal to running them one by one in order.
 
-    Every date is refined (one folder per batch_date), gated separately; the
+    Every date is refined into its own batch_date folder (event_date stays a
+    column there, so a range does not explode into date x date folders) and
+    gated separately; the
     dates that pass contribute, for each event_id, the row of the latest such
     date, which is then upserted once.
     """
     lit_dates = [run_date_literal(d) for d in dates]
     in_range = raw.filter(F.col("batch_date").isin(*lit_dates))
-    refined_path = write_refined_events(refine_events(in_range, now, ("batch_date",)),
-                                        f"{work}/refined", ("batch_date",))
+    refined_path = write_partitioned(refine_events(in_range, now, ("batch_date",)),
+                                     f"{work}/refined", ("batch_date",))
     refined = read_refined_events(spark, refined_path)
     report = collect_report(event_gate_report(refined, as_of, ("batch_date",)))
     passed = {r["batch_date"] for r in report if r["check"] == "gate" and r["passed"]}
     failed = sorted(set(dates) - passed)
     if passed:
         chosen = refined.filter(F.col("batch_date").isin(*[run_date_literal(d) for d in sorted(passed)]))
-        latest = curated_events(latest_per_key(chosen, ("event_id",), "batch_date"))
+        # Written once so the key check and both sides of the upsert read it, not recompute it.
+        curated_events(latest_per_key(chosen, ("event_id",), "batch_date")).write.mode("overwrite") \
+            .parquet(f"{work}/source")
+        latest = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(latest, EVENT_MERGE.key)
         merged = upsert(target, latest, EVENT_MERGE, source_rows=stats["rows"])
     else:
