@@ -17,8 +17,8 @@ DEFAULT_START = "2026-03-01"
 DEFAULT_END = "2026-03-28"
 
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+def table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, root, name, spread)
 
 
 def as_of_literal(as_of: str | dt.datetime) -> Column:

@@ -33,8 +33,9 @@ EVENT_FEED_COLUMNS = ("event_id", "customer_id", "event_type", "event_timestamp"
                       "user_agent", "batch_date", "file_path")
 
 
-def event_feed(spark: SparkSession, root: str) -> DataFrame:
-    return table(spark, root, "event_feed")
+def event_feed(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+    """The raw events; ``spread`` when event-time parsing or rule checks follow the scan."""
+    return table(spark, root, "event_feed", spread)
 
 
 def raw_batch(spark: SparkSession, root: str, run_date) -> DataFrame:
@@ -151,7 +152,7 @@ def approx_distinct_events_per_batch_query(spark: SparkSession, root: str) -> Da
 
 def approx_event_lag_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of the delay from event time to the end of its batch day."""
-    df = event_feed(spark, root).withColumn("_ts", parse_event_time("event_timestamp"))
+    df = event_feed(spark, root, spread=True).withColumn("_ts", parse_event_time("event_timestamp"))
     batch_end_micros = (F.unix_date("batch_date").cast("long") + 1) * F.lit(86_400_000_000)
     diff = batch_end_micros - F.unix_micros("_ts")
     lag = F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(F.ceil(diff / 1_000_000)).cast("long")
@@ -165,7 +166,7 @@ def approx_event_lag_quantiles_query(spark: SparkSession, root: str) -> DataFram
 
 def late_arrival_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Rows per batch date by days between the event's own UTC date and the batch date."""
-    df = event_feed(spark, root).withColumn("_ts", parse_event_time("event_timestamp"))
+    df = event_feed(spark, root, spread=True).withColumn("_ts", parse_event_time("event_timestamp"))
     return (df.filter(F.col("_ts").isNotNull())
               .withColumn("lag_days", F.datediff("batch_date", utc_date("_ts")).cast("int"))
               .groupBy("batch_date", "lag_days").agg(F.count(F.lit(1)).alias("rows")))
@@ -183,7 +184,7 @@ def event_quality_metrics_query(spark: SparkSession, root: str) -> DataFrame:
 
     One shuffle: rows are first combined per (batch, event_id), then per batch.
     """
-    df = event_feed(spark, root).withColumn("_ts", parse_event_time("event_timestamp"))
+    df = event_feed(spark, root, spread=True).withColumn("_ts", parse_event_time("event_timestamp"))
     per_id = df.groupBy("batch_date", "event_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("customer_id").isNull()).alias("_nc"),
@@ -225,7 +226,7 @@ LEFT JOIN (SELECT batch_date, count(*) AS repeated FROM k WHERE event_id IS NOT
 
 def batch_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: raw rows, rows dropped as incomplete, rows merged away by dedup, refined rows."""
-    df = event_feed(spark, root)
+    df = event_feed(spark, root, spread=True)
     complete = (F.col("event_id").isNotNull() & F.col("customer_id").isNotNull()
                 & F.col("event_timestamp").isNotNull())
     unparsable = complete & parse_event_time("event_timestamp").isNull()
@@ -426,7 +427,7 @@ def event_rules():
 def quarantine_events_query(spark: SparkSession, root: str) -> DataFrame:
     """Raw events that break a row rule, with the rule names; valid rows are written beside them."""
     work = new_work_dir(spark, "event-quarantine")
-    _, quarantine = write_split(event_feed(spark, root), event_rules(), f"{work}/split")
+    _, quarantine = write_split(event_feed(spark, root, spread=True), event_rules(), f"{work}/split")
     return spark.read.parquet(quarantine).select(*EVENT_FEED_COLUMNS, "failed_rules")
 
 
@@ -468,7 +469,7 @@ def event_quality_gate_all_dates_query(spark: SparkSession, root: str,
 
     Dates whose refined batch is empty still get their rows (row_count fails).
     """
-    raw = event_feed(spark, root)
+    raw = event_feed(spark, root, spread=True)
     refined = ev.refine_events(raw, F.current_timestamp(), ("batch_date",))
     wide = quality.event_checks(refined, as_of_literal(as_of), ("batch_date",))
     dates = raw.select("batch_date").distinct()
@@ -542,6 +543,6 @@ def backfill_events_query(spark: SparkSession, root: str, start: str = DEFAULT_S
                           end: str = DEFAULT_END, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Reprocess run dates ``start``..``end`` in one job; the curated table afterwards."""
     work = new_work_dir(spark, "backfill-events")
-    result = ev.backfill_events(spark, event_feed(spark, root), event_target(spark, root), work,
+    result = ev.backfill_events(spark, event_feed(spark, root, spread=True), event_target(spark, root), work,
                                 date_range(start, end), as_of_literal(as_of), F.current_timestamp())
     return result.table

@@ -21,9 +21,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; the schema comes from the files."""
-    return spread_small_input(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; the schema comes from the files.
+
+    ``spread`` asks for ``spread_small_input``, worth it when heavy per-row
+    work (parsing, rule evaluation) follows the scan.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
