@@ -362,3 +362,58 @@ def curated_customers_clustered_query(spark: SparkSession, root: str) -> DataFra
     path = sinks.write_clustered(customer_target(spark, root), "updated_at", ("customer_id", "country"),
                                  f"{work}/customers", "updated_date")
     return spark.read.schema(CURATED_BY_DAY_SCHEMA).parquet(path)
+
+
+def customer_merge_change_summary_query(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rows a customer publish of ``run_date`` would insert, update and leave untouched."""
+    from curato.operators.merge import merge_change_counts
+    batch = customer_feed(spark, root).filter(F.col("ingestion_date") == run_date_literal(run_date))
+    source = clean_customers(batch).select("customer_id")
+    return merge_change_counts(customer_target(spark, root), source, "customer_id")
+
+
+CUSTOMER_MERGE_CHANGE_SUMMARY_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE},
+     s AS (SELECT DISTINCT customer_id FROM clean WHERE ingestion_date = DATE '2026-03-14'),
+     j AS (SELECT s.customer_id AS s_id, t.customer_id AS t_id
+           FROM s FULL OUTER JOIN customer_target t ON s.customer_id = t.customer_id)
+SELECT CAST(count_if(t_id IS NULL) AS BIGINT) AS inserted,
+       CAST(count_if(s_id IS NOT NULL AND t_id IS NOT NULL) AS BIGINT) AS updated,
+       CAST(count_if(s_id IS NULL) AS BIGINT) AS untouched,
+       count(*) AS result_rows
+FROM j
+"""
+
+
+def replayed_customer_versions_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingestion date: cleaned rows, and rows older than a version of the same key from an earlier date.
+
+    Such replays would overwrite newer data under the unconditional upsert;
+    the newer-only merge keeps them out. Versions are first reduced to one
+    row per (key, date), so a key with many versions stays small.
+    """
+    from pyspark.sql import Window
+    clean = clean_customers(customer_feed(spark, root))
+    per_key_date = clean.groupBy("customer_id", "ingestion_date").agg(F.max("updated_at").alias("_newest"))
+    earlier = Window.partitionBy("customer_id").orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
+    seen = per_key_date.withColumn("_seen_before", F.max("_newest").over(earlier)).drop("_newest")
+    joined = clean.join(seen, ["customer_id", "ingestion_date"])
+    return joined.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("updated_at") < F.col("_seen_before")).alias("replayed_rows"),
+        F.count_distinct(F.when(F.col("updated_at") < F.col("_seen_before"), F.col("customer_id")))
+         .alias("replayed_keys"))
+
+
+REPLAYED_CUSTOMER_VERSIONS_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE},
+     k AS (SELECT customer_id, ingestion_date, max(updated_at) AS newest FROM clean GROUP BY ALL),
+     s AS (SELECT customer_id, ingestion_date,
+                  max(newest) OVER (PARTITION BY customer_id ORDER BY ingestion_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before FROM k)
+SELECT c.ingestion_date, count(*) AS rows,
+       CAST(count_if(COALESCE(c.updated_at < s.seen_before, false)) AS BIGINT) AS replayed_rows,
+       count(DISTINCT CASE WHEN c.updated_at < s.seen_before THEN c.customer_id END) AS replayed_keys
+FROM clean c JOIN s USING (customer_id, ingestion_date)
+GROUP BY c.ingestion_date
+"""

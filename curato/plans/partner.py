@@ -75,3 +75,74 @@ def refine_partner_events_query(spark: SparkSession, root: str, run_date: str =
     lines = table(spark, root, "event_lines").filter(F.col("batch_date") == run_date_literal(run_date))
     refined, _ = refine_partner_job(spark, lines, new_work_dir(spark, f"partner-{run_date}"))
     return refined
+
+
+def partner_batch_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per partner batch: lines, quarantined lines by reason, usable lines and distinct usable event_ids.
+
+    Laws: lines = quarantined + usable_lines; usable_lines = distinct_event_ids + duplicates_removed.
+    One shuffle: lines are combined per (batch, event_id) before the per-batch totals.
+    """
+    from curato.plans.common import table
+    parsed = parse_partner_lines(table(spark, root, "event_lines", spread=True))
+    reasons = ("not_json_object", "bad_event_id", "bad_customer_id", "bad_timestamp")
+    per_id = parsed.groupBy("batch_date", "event_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("reason").isNull()).alias("_usable"),
+        *[F.count_if(F.col("reason") == r).alias(f"_{r}") for r in reasons])
+    per_batch = per_id.groupBy("batch_date").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        *[F.sum(f"_{r}").cast("long").alias(r) for r in reasons],
+        F.sum("_usable").cast("long").alias("usable_lines"),
+        F.count_if(F.col("_usable") > 0).alias("distinct_event_ids"))
+    quarantined = sum((F.col(r) for r in reasons[1:]), F.col(reasons[0]))
+    return per_batch.select(
+        "batch_date", "lines", quarantined.alias("quarantined"), *reasons, "usable_lines", "distinct_event_ids",
+        (F.col("usable_lines") - F.col("distinct_event_ids")).alias("duplicates_removed"))
+
+
+# DuckDB statement of the partner line rules: a JSON object; event_id a JSON
+# integer in the BIGINT range; customer_id a JSON integer or a string of
+# digits; event_timestamp a JSON number or a string in the accepted format.
+PARTNER_BATCH_RECONCILIATION_SQL = r"""
+WITH p AS (
+  SELECT batch_date,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS obj
+  FROM event_lines),
+v AS (
+  SELECT batch_date, obj,
+         CASE WHEN obj IS NULL THEN 'not_json_object'
+              WHEN json_type(obj, '$.event_id') IS DISTINCT FROM 'BIGINT'
+                   AND NOT (json_type(obj, '$.event_id') = 'UBIGINT'
+                            AND TRY_CAST(json_extract_string(obj, '$.event_id') AS BIGINT) IS NOT NULL)
+                THEN 'bad_event_id'
+              WHEN NOT (json_type(obj, '$.customer_id') IN ('BIGINT', 'UBIGINT')
+                        AND TRY_CAST(json_extract_string(obj, '$.customer_id') AS BIGINT) IS NOT NULL)
+                   AND NOT (json_type(obj, '$.customer_id') = 'VARCHAR'
+                            AND regexp_full_match(json_extract_string(obj, '$.customer_id'), '[0-9]+')
+                            AND TRY_CAST(json_extract_string(obj, '$.customer_id') AS BIGINT) IS NOT NULL)
+                THEN 'bad_customer_id'
+              WHEN json_type(obj, '$.event_timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN NULL
+              WHEN json_type(obj, '$.event_timestamp') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(obj, '$.event_timestamp'),
+                       '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+                   AND TRY_CAST(CASE WHEN regexp_matches(json_extract_string(obj, '$.event_timestamp'),
+                                                          '(Z|[+-]\d{2}:\d{2})$')
+                                     THEN json_extract_string(obj, '$.event_timestamp')
+                                     ELSE json_extract_string(obj, '$.event_timestamp') || 'Z' END
+                                AS TIMESTAMPTZ) IS NOT NULL THEN NULL
+              ELSE 'bad_timestamp' END AS reason
+  FROM p)
+SELECT batch_date, count(*) AS lines,
+       CAST(count_if(reason IS NOT NULL) AS BIGINT) AS quarantined,
+       CAST(count_if(reason = 'not_json_object') AS BIGINT) AS not_json_object,
+       CAST(count_if(reason = 'bad_event_id') AS BIGINT) AS bad_event_id,
+       CAST(count_if(reason = 'bad_customer_id') AS BIGINT) AS bad_customer_id,
+       CAST(count_if(reason = 'bad_timestamp') AS BIGINT) AS bad_timestamp,
+       CAST(count_if(reason IS NULL) AS BIGINT) AS usable_lines,
+       count(DISTINCT CASE WHEN reason IS NULL THEN CAST(json_extract_string(obj, '$.event_id') AS BIGINT) END)
+         AS distinct_event_ids,
+       CAST(count_if(reason IS NULL) - count(DISTINCT CASE WHEN reason IS NULL
+            THEN CAST(json_extract_string(obj, '$.event_id') AS BIGINT) END) AS BIGINT) AS duplicates_removed
+FROM v GROUP BY batch_date
+"""
