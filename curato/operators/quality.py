@@ -154,3 +154,21 @@ def share_drift(df: DataFrame, col: str, expected: DataFrame, expected_col: str,
     return joined.select(
         F.col(col), F.col("expected_share"), observed.alias("observed_share"),
         (F.abs(observed - F.col("expected_share")) <= F.lit(tolerance)).alias("passed"))
+
+
+def orphan_keys(child: DataFrame, child_key: Column, parent_keys: DataFrame, parent_col: str,
+                group_col: str, broadcast_max_rows: int = 1_000_000) -> DataFrame:
+    """Child key values with no parent, with their child row counts (NULL child keys are not judged).
+
+    The child side is first counted per key (combined map-side, so a hot key
+    becomes one row); the anti-join then sees one row per distinct key. The
+    parent keys are broadcast only when their count is within the bound.
+    """
+    from curato.operators.joins import bounded_broadcast
+    counts = (child.filter(F.col(group_col).isNotNull())
+              .groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("_child_key", child_key))
+    parents, _ = bounded_broadcast(parent_keys.select(F.col(parent_col).alias("_parent_key")).distinct(),
+                                   broadcast_max_rows)
+    return (counts.join(parents, F.col("_child_key") == F.col("_parent_key"), "left_anti")
+            .select(group_col, "rows"))

@@ -376,9 +376,8 @@ def expire_event_partitions_query(spark: SparkSession, root: str, as_of: str = "
     import datetime as dt
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=keep_days - 1)
     from curato.sources import fs
-    for value, folder in sinks.partition_folders(spark, path, "event_date").items():
-        if value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) < cutoff:
-            fs.delete_own(spark, folder)
+    for folder in sinks.expired_partitions(spark, path, "event_date", cutoff):
+        fs.delete_own(spark, folder)
     out = spark.read.schema("event_id bigint, customer_id bigint, event_type string, "
                             "event_timestamp timestamp, event_date date").parquet(path)
     return out
@@ -406,7 +405,7 @@ COMPACT_EVENT_FILES_SQL = "SELECT * FROM event_feed"
 
 def repartition_events_by_customer_query(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """Raw events hash-distributed by customer_id into ``n`` partitions, tagged with the partition."""
-    return (event_feed(spark, root).repartition(n, "customer_id")
+    return (sinks.repartition_by_key(event_feed(spark, root), n, ("customer_id",))
             .withColumn("partition_id", F.spark_partition_id().cast("int")))
 
 

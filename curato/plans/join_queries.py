@@ -124,3 +124,25 @@ EVENTS_WITH_TYPE_BROADCAST_SQL = """
 SELECT e.event_id, e.customer_id, e.event_type, e.batch_date, t.category, t.is_active
 FROM event_feed e JOIN event_types t ON e.event_type = t.event_type
 """
+
+
+def check_event_customer_integrity_query(spark: SparkSession, root: str) -> DataFrame:
+    """Customer numbers in raw events without a customer record, with their event rows.
+
+    Parent keys are the cleaned customer_id values of every raw customer
+    record; an event's customer n matches the key 'C' followed by n exactly.
+    """
+    from curato.operators.clean import clean_customers
+    from curato.operators.quality import orphan_keys
+    parents = clean_customers(table(spark, root, "customer_feed")).select("customer_id")
+    return orphan_keys(table(spark, root, "event_feed"), customer_key_from_number("customer_id"),
+                       parents, "customer_id", "customer_id")
+
+
+CHECK_EVENT_CUSTOMER_INTEGRITY_SQL = """
+WITH clean AS (SELECT DISTINCT trim(customer_id, ' ') AS k FROM customer_feed
+               WHERE trim(customer_id, ' ') IS NOT NULL AND trim(customer_id, ' ') <> '')
+SELECT customer_id, count(*) AS rows FROM event_feed
+WHERE customer_id IS NOT NULL AND 'C' || CAST(customer_id AS VARCHAR) NOT IN (SELECT k FROM clean)
+GROUP BY customer_id
+"""

@@ -101,6 +101,19 @@ def compact_files(df: DataFrame, path: str, partition_col: str, max_files: int)
     return path
 
 
+def repartition_by_key(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
+    """Hash-redistribute rows into ``n`` partitions so that equal keys (NULL included) sit together."""
+    return df.repartition(n, *keys)
+
+
+def expired_partitions(spark: SparkSession, path: str, col: str, oldest_kept) -> list[str]:
+    """Folders of a date-partitioned table older than ``oldest_kept`` (the NULL folder is kept)."""
+    import datetime as dt
+    keep = dt.date.fromisoformat(str(oldest_kept))
+    return [folder for value, folder in sorted(partition_folders(spark, path, col).items())
+            if value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) < keep]
+
+
 def partition_folders(spark: SparkSession, path: str, col: str) -> dict[str, str]:
     """Partition value -> folder for a table partitioned by ``col``."""
     out = {}
