@@ -161,7 +161,7 @@ def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.
 
 
 def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame, work: str,
-                       dates: Sequence[dt.date], now: Column) -> PublishResult:
+                       dates: Sequence[dt.date], now: Column, out: str | None = None) -> PublishResult:
     """Reprocess ingestion dates in one job; equal to running the daily job for each date in order."""
     refined = load_staging_dates(spark, feed, dates, f"{work}/refined", now)
     report = collect_report(customer_gate_report(refined, ("ingestion_date",)))
@@ -178,5 +178,5 @@ def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame,
         merged = upsert(target, source, CUSTOMER_MERGE, source_rows=stats["rows"])
     else:
         merged = curated(target)
-    out = f"{work}/curated"
+    out = out or f"{work}/curated"
     return PublishResult(_write_merged(spark, merged, out), report, bool(passed), out, failed)

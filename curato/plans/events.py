@@ -137,7 +137,7 @@ def run_events_daily(spark: SparkSession, raw: DataFrame, target: DataFrame, wor
 
 
 def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work: str,
-                    dates: Sequence[dt.date], as_of: Column, now: Column) -> PublishResult:
+                    dates: Sequence[dt.date], as_of: Column, now: Column, out: str | None = None) -> PublishResult:
     """Reprocess the run dates ``dates`` in one job; equal to running them one by one in order.
 
     Every date is refined into its own batch_date folder (event_date stays a
@@ -164,6 +164,6 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
         merged = upsert(target, latest, EVENT_MERGE, source_rows=stats["rows"])
     else:
         merged = curated_events(target)
-    out = f"{work}/curated"
+    out = out or f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
     return PublishResult(spark.read.parquet(out), report, bool(passed), out, failed)

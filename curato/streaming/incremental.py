@@ -78,59 +78,61 @@ def dedup_stream(spark: SparkSession, files: str, root: str, schema: T.StructTyp
 
 @dataclass
 class VersionedTable:
-    """Versions of a curated table under ``root/versions``; the initial table is ``initial``."""
+    """Versions of a curated table under ``root/versions``; the initial table is ``initial``.
+
+    A version folder is named by the micro-batch that wrote it and counts
+    only once its ``_SUCCESS`` marker exists.
+    """
 
     spark: SparkSession
     root: str
     initial: DataFrame
 
-    def _versions(self) -> list[tuple[int, int, str]]:
+    def _versions(self) -> list[tuple[int, str]]:
         out = []
         for path in fs.list_dirs(self.spark, f"{self.root}/versions"):
             name = path.rstrip("/").split("/")[-1]
             if name.startswith("v") and fs.exists(self.spark, f"{path}/_SUCCESS"):
-                b, i = name[1:].split("_")
-                out.append((int(b), int(i), path))
+                out.append((int(name[1:]), path))
         return sorted(out)
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as left by the last batch earlier than ``batch_id``."""
         earlier = [v for v in self._versions() if v[0] < batch_id]
-        return self.spark.read.parquet(earlier[-1][2]) if earlier else self.initial
+        return self.spark.read.parquet(earlier[-1][1]) if earlier else self.initial
 
     def current(self) -> DataFrame:
         versions = self._versions()
-        return self.spark.read.parquet(versions[-1][2]) if versions else self.initial
+        return self.spark.read.parquet(versions[-1][1]) if versions else self.initial
 
-    def write(self, df: DataFrame, batch_id: int, step: int) -> DataFrame:
-        path = f"{self.root}/versions/v{batch_id:012d}_{step:04d}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def path_for(self, batch_id: int) -> str:
+        return f"{self.root}/versions/v{batch_id:012d}"
 
 
-# A unit step: (spark, folder, batch_date, current table, unit work folder) ->
-# (new table or None when gated out, gate report rows).
-UnitStep = Callable[[SparkSession, str, object, DataFrame, str], tuple[DataFrame | None, list[dict]]]
+# Applies the completed folders of one micro-batch, in marker order, to the
+# current table: (spark, [(folder, batch_date)], current table, work folder,
+# output folder) -> gate report rows. It writes the new table to the output
+# folder (the current table unchanged when every folder fails its gate).
+BatchStep = Callable[[SparkSession, list, DataFrame, str, str], list[dict]]
 
 
-def publish_completed_folders(spark: SparkSession, markers: str, table: VersionedTable, step: UnitStep,
+def publish_completed_folders(spark: SparkSession, markers: str, table: VersionedTable, step: BatchStep,
                               checkpoint: str, work: str, max_files: int = 1) -> list[dict]:
     """Drain the marker stream, applying each completed folder once, in marker order.
 
-    Returns the gate report rows of this call (one entry per folder).
+    Each micro-batch takes up to ``max_files`` markers; its folders are gated
+    one by one and the passing ones applied in order, which equals applying
+    them one micro-batch each. Returns the report rows of this call.
     """
     log: list[dict] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        units = batch.orderBy("marker_at", "batch_date").collect()
+        units = [(r["folder"], r["batch_date"]) for r in batch.orderBy("marker_at", "batch_date").collect()]
+        if not units:
+            return
         current = table.before(batch_id)
-        for i, unit in enumerate(units):
-            unit_work = f"{work}/b{batch_id:012d}_{i:04d}"
-            result, report = step(spark, unit["folder"], unit["batch_date"], current, unit_work)
-            log.append({"batch_id": batch_id, "batch_date": unit["batch_date"],
-                        "published": result is not None, "report": report})
-            if result is not None:
-                current = table.write(result, batch_id, i)
+        report = step(spark, units, current, f"{work}/b{batch_id:012d}", table.path_for(batch_id))
+        log.append({"batch_id": batch_id, "folders": units, "report": report})
 
     stream = file_stream(spark, markers, MARKER_SCHEMA, max_files)
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -1,57 +1,45 @@
-"""Steps that apply one completed raw folder to a curated table (used by the folder stream)."""
+"""Steps that apply completed raw folders to a curated table (used by the folder stream).
+
+A micro-batch's folders are applied with the one-job backfill logic: every
+folder is refined and gated on its own, and the passing ones are applied in
+date order, which equals applying them one after another.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from curato.functions.time import run_date_literal
-from curato.operators.merge import require_unique_keys, upsert
-from curato.operators.quality import collect_report, customer_gate_report, event_gate_report, gate_passed
 from curato.plans import customers as cu
 from curato.plans import events as ev
-from pyspark.sql import types as T
-
 from curato.schemas import RAW_CUSTOMER, RAW_EVENT
 from curato.sources.json_files import scan_json_declared
+from curato.streaming.incremental import folder_date
 
 # Customer files carry the arrival sequence number besides the declared columns.
 CUSTOMER_FILE_SCHEMA = T.StructType(list(RAW_CUSTOMER.fields) + [T.StructField("seq", T.LongType())])
 
 
-def event_folder_step(root: str, as_of: Column, now: Column):
-    """Refine an event folder, run the five checks and upsert it when all pass."""
+def event_folders_step(root: str, as_of: Column, now: Column):
+    """Refine each event folder, run the five checks per folder and upsert the passing ones."""
 
-    def step(spark: SparkSession, folder: str, batch_date, current: DataFrame, work: str):
-        raw = (scan_json_declared(spark, folder, RAW_EVENT, root=root)
-               .withColumn("batch_date", run_date_literal(batch_date)))
-        refined = ev.refine_events_job(spark, raw, f"{work}/refined", now)
-        report = collect_report(event_gate_report(refined, as_of))
-        if not gate_passed(report):
-            return None, report
-        source = ev.curated_events(refined)
-        stats = require_unique_keys(source, "event_id")
-        return upsert(current, source, ev.EVENT_MERGE, source_rows=stats["rows"]), report
+    def step(spark: SparkSession, units: list, current: DataFrame, work: str, out: str) -> list[dict]:
+        raw = (scan_json_declared(spark, [f for f, _ in units], RAW_EVENT, root=root)
+               .withColumn("batch_date", folder_date()))
+        result = ev.backfill_events(spark, raw, current, work, [d for _, d in units], as_of, now, out=out)
+        return result.report
 
     return step
 
 
-def customer_folder_step(now: Column):
-    """Refine a customer folder (count guard included), gate it and upsert it when it passes."""
-
-    def step(spark: SparkSession, folder: str, batch_date, current: DataFrame, work: str):
-        batch = (spark.read.schema(CUSTOMER_FILE_SCHEMA).json(folder)
-                 .withColumn("ingestion_date", run_date_literal(batch_date)))
-        try:
-            refined, _ = cu.refine_customers_job(spark, batch, batch_date, f"{work}/refined", now)
-        except cu.GuardError:
-            return None, [{"check": "row_count", "observed": 0, "passed": False}]
-        report = collect_report(customer_gate_report(
-            refined.filter(F.col("ingestion_date") == run_date_literal(batch_date))))
-        if not gate_passed(report):
-            return None, report
-        source = cu.curated(refined)
-        stats = require_unique_keys(source, "customer_id")
-        return upsert(current, source, cu.CUSTOMER_MERGE, source_rows=stats["rows"]), report
+def customer_folders_step(now: Column):
+    """Refine each customer folder (an empty folder fails), gate it and upsert the passing ones."""
+
+    def step(spark: SparkSession, units: list, current: DataFrame, work: str, out: str) -> list[dict]:
+        batch = (spark.read.schema(CUSTOMER_FILE_SCHEMA).json([f for f, _ in units])
+                 .withColumn("ingestion_date", folder_date()))
+        result = cu.backfill_customers(spark, batch, current, work, [d for _, d in units], now, out=out)
+        return result.report
 
     return step

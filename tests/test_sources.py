@@ -109,10 +109,13 @@ def test_folder_stream_applies_each_folder_once(spark, tmp_path):
     table = incremental.VersionedTable(spark, f"{root}/curated", target)
     applied = []
 
-    def step(spark_, folder, batch_date, current, work):
-        applied.append(batch_date)
-        src = spark_.read.json(folder).select("k", "v")
-        return current.join(src, "k", "left_anti").unionByName(src), [{"check": "gate", "passed": True}]
+    def step(spark_, units, current, work, out):
+        for folder, batch_date in units:
+            applied.append(batch_date)
+            src = spark_.read.json(folder).select("k", "v")
+            current = current.join(src, "k", "left_anti").unionByName(src)
+        current.write.mode("overwrite").parquet(out)
+        return [{"check": "gate", "passed": True}]
 
     def add(day, rows, mtime):
         write_lines(f"{root}/raw/{day}/a.jsonl", [json.dumps(r) for r in rows])
