@@ -19,13 +19,32 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a derived side once into the shared checkpoint folder, cutting its lineage.
+
+    A size check and the join that follows then both read the stored rows
+    instead of recomputing, for example, a newest-version window over a
+    whole feed.
+    """
+    from curato.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True if ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """(df with a broadcast hint, True) when its size is proven small, else (df, False)."""
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                      derived: bool = False) -> tuple[DataFrame, bool]:
+    """(df with a broadcast hint, True) when its size is proven small, else (df, False).
+
+    ``derived`` marks a side computed by aggregations or windows; it is
+    materialized first so that checking its size does not compute it twice.
+    """
+    if derived:
+        df = materialize(df)
     if row_count_at_most(df, max_rows):
         return F.broadcast(df), True
     return df, False

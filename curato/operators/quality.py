@@ -169,6 +169,6 @@ def orphan_keys(child: DataFrame, child_key: Column, parent_keys: DataFrame, par
               .groupBy(group_col).agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("_child_key", child_key))
     parents, _ = bounded_broadcast(parent_keys.select(F.col(parent_col).alias("_parent_key")).distinct(),
-                                   broadcast_max_rows)
+                                   broadcast_max_rows, derived=True)
     return (counts.join(parents, F.col("_child_key") == F.col("_parent_key"), "left_anti")
             .select(group_col, "rows"))

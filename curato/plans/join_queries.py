@@ -39,7 +39,7 @@ def events_join_customers_query(spark: SparkSession, root: str,
     otherwise a shuffle join, where adaptive execution splits the hot
     customer's partition.
     """
-    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows)
+    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
     joined = events_with_key(spark, root).join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
     return joined.select(*EVENT_JOIN_COLUMNS)
 
@@ -71,7 +71,7 @@ def events_per_country_day_query(spark: SparkSession, root: str,
           .withColumn("event_date", utc_date(parse_event_time("event_timestamp")))
           .filter(F.col("event_date").isNotNull())
           .select("_ekey", "event_date", "event_id").distinct())
-    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows)
+    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
     joined = ev.join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
     return joined.groupBy("country", "event_date").agg(F.count_distinct("event_id").alias("events"))
 
@@ -94,7 +94,7 @@ def customer_event_counts_preaggregated_query(spark: SparkSession, root: str,
     per_customer = (table(spark, root, "event_feed").filter(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"),
                                                 F.count_distinct("event_id").alias("distinct_events")))
-    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows)
+    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
     joined = per_customer.join(customers, customer_key_from_number("customer_id") == F.col("_ckey"), "inner")
     return joined.select("customer_id", "events", "distinct_events", "country")
 

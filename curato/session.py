@@ -20,13 +20,35 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs on a cluster. The shuffle partition count is an
+# upper bound that adaptive execution coalesces toward the advisory size, so
+# small runs do not pay for thousands of tasks and large ones are not
+# starved; skewed partitions of joins and rebalanced writes are split;
+# streaming state lives in RocksDB instead of the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "curato", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the library's settings."""
+    """Create or reuse a session with the library's settings.
+
+    Without a local ``master`` the cluster settings apply as well.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra_conf or {})}.items():
+    cluster = {} if (master or "").startswith("local") else CLUSTER_CONF
+    for key, value in {**DEFAULT_CONF, **cluster, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
