@@ -83,6 +83,41 @@ def customer_gate_report(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _report(wide, by, CUSTOMER_CHECKS)
 
 
+def event_gate_with_key_stats(refined: DataFrame, as_of: Column) -> tuple[list[dict], dict[str, int]]:
+    """The one-batch event gate report plus the merge-key figures, from a single aggregation.
+
+    The key figures (rows, NULL event_ids, surplus rows of repeated ids) are
+    what an upsert needs to check its source, so the batch is not read again.
+    """
+    per_key = refined.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
+        F.count_if(F.col("event_timestamp") > as_of).alias("future_event"),
+        F.count_if(F.col("event_type").isNull()).alias("null_event_type"))
+    wide = per_key.agg(
+        F.sum("_rows").alias("row_count"),
+        *[F.sum(c).alias(c) for c in ("null_customer_id", "future_event", "null_event_type")],
+        F.count_if(F.col("_rows") > 1).alias("duplicate_event_id"),
+        F.sum(F.when(F.col("event_id").isNull(), F.col("_rows"))).alias("_null_keys"),
+        F.sum(F.when(F.col("_rows") > 1, F.col("_rows") - 1)).alias("_surplus"))
+    cols = list(EVENT_CHECKS) + ["_null_keys", "_surplus"]
+    values = wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]).collect()[0].asDict()
+    stats = {"rows": values["row_count"], "null_keys": values["_null_keys"], "repeated_rows": values["_surplus"]}
+    return report_rows(values, EVENT_CHECKS), stats
+
+
+def report_rows(values: dict, checks: Sequence[str]) -> list[dict]:
+    """Check rows (and the gate row) from observed values, by the same rules as the report DataFrame."""
+    rows = []
+    for c in checks:
+        observed = int(values.get(c) or 0)
+        rows.append({"check": c, "observed": observed,
+                     "passed": observed > 0 if c in _POSITIVE_CHECKS else observed == 0})
+    failed = sum(1 for r in rows if not r["passed"])
+    rows.append({"check": "gate", "observed": failed, "passed": failed == 0})
+    return rows
+
+
 def collect_report(report: DataFrame) -> list[dict]:
     """Bring a small check report to the driver."""
     return [r.asDict() for r in report.collect()]

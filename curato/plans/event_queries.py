@@ -481,7 +481,8 @@ def merge_events_query(spark: SparkSession, root: str, run_date: str = "2026-03-
     work = new_work_dir(spark, f"merge-events-{run_date}")
     refined = ev.refine_events_job(spark, raw_batch(spark, root, run_date), f"{work}/refined",
                                    F.current_timestamp())
-    return ev.merge_events(spark, refined, event_target(spark, root), f"{work}/curated")
+    merged, _ = ev.merge_events(spark, refined, event_target(spark, root), f"{work}/curated")
+    return merged
 
 
 def merge_change_summary_query(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

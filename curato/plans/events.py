@@ -12,6 +12,7 @@ backfill: refine every date of a range in one job, gate each date, and
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from curato.functions.time import parse_event_time, run_date_literal, utc_date
 from curato.operators.clean import filter_not_null
 from curato.operators.dedup import dedup_by_key, latest_per_key
-from curato.operators.merge import MergeSpec, require_unique_keys, upsert
+from curato.operators.merge import MergeSpec, SourceKeyError, require_unique_keys, upsert
 from curato.operators.quality import (QualityGateError, collect_report, event_gate_report,
-                                      gate_passed)
+                                      event_gate_with_key_stats, gate_passed)
 from curato.operators.validate import require_columns
 from curato.schemas import CURATED_EVENT_COLUMNS, REQUIRED_EVENT_COLUMNS
 from curato.sources.sinks import load_staging, write_partitioned
 
+log = logging.getLogger(__name__)
+
 EVENT_MERGE = MergeSpec(
     key="event_id",
     columns=CURATED_EVENT_COLUMNS,
@@ -105,13 +108,14 @@ def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, w
     """
     staging = load_staging(refined, f"{work}/staging")
     staged = spark.read.parquet(staging)
-    report = collect_report(event_gate_report(staged, as_of))
+    report, stats = event_gate_with_key_stats(staged, as_of)
     if not gate_passed(report):
         if raise_on_failure:
             raise QualityGateError(report)
         return PublishResult(target, report, False)
+    if stats["null_keys"] or stats["repeated_rows"]:
+        raise SourceKeyError(f"staged batch has {stats['null_keys']} NULL and {stats['repeated_rows']} repeated keys")
     source = curated_events(staged)
-    stats = require_unique_keys(source, EVENT_MERGE.key)
     merged = upsert(target, source, EVENT_MERGE, source_rows=stats["rows"])
     out = f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
@@ -121,12 +125,20 @@ def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, w
     return PublishResult(result, report, True, out)
 
 
-def merge_events(spark: SparkSession, source: DataFrame, target: DataFrame, path: str) -> DataFrame:
-    """Upsert a refined batch by event_id without a gate; reject NULL or repeated keys first."""
+def merge_events(spark: SparkSession, source: DataFrame, target: DataFrame,
+                 path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Upsert a refined batch by event_id without a gate; reject NULL or repeated keys first.
+
+    Returns the merged table and its inserted, updated, untouched and
+    result_rows counts.
+    """
+    from curato.operators.merge import merge_change_counts
     source = curated_events(source)
     stats = require_unique_keys(source, EVENT_MERGE.key)
+    counts = merge_change_counts(target, source, EVENT_MERGE.key).collect()[0].asDict()
     upsert(target, source, EVENT_MERGE, source_rows=stats["rows"]).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    log.info("merge into %s: %s", path, counts)
+    return spark.read.parquet(path), counts
 
 
 def run_events_daily(spark: SparkSession, raw: DataFrame, target: DataFrame, work: str,

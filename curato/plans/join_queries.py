@@ -64,14 +64,18 @@ def events_per_country_day_query(spark: SparkSession, root: str,
                                  max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Distinct events per customer country and UTC event date.
 
-    Events are first reduced to distinct (customer, date, event_id) — folding
-    resends and copies map-side — and only then joined to the customers.
+    With a broadcast customer side the events stream through the join
+    unshuffled and the distinct count deduplicates map-side. Otherwise the
+    events are first reduced to distinct (customer, date, event_id), folding
+    resends and copies before the join's shuffle.
     """
     ev = (events_with_key(spark, root).filter(F.col("event_id").isNotNull())
           .withColumn("event_date", utc_date(parse_event_time("event_timestamp")))
           .filter(F.col("event_date").isNotNull())
-          .select("_ekey", "event_date", "event_id").distinct())
-    customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
+          .select("_ekey", "event_date", "event_id"))
+    customers, broadcast = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
+    if not broadcast:
+        ev = ev.distinct()
     joined = ev.join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
     return joined.groupBy("country", "event_date").agg(F.count_distinct("event_id").alias("events"))
 

@@ -240,3 +240,17 @@ def test_schema_problems(spark):
                              T.StructField("event_type", T.StringType())])
     got = {tuple(r) for r in schema_problems(spark, actual, expected).collect()}
     assert got == {("customer_id", "BIGINT", "STRING", "type"), ("event_type", "STRING", None, "missing")}
+
+
+def test_single_pass_gate_matches_report_and_key_stats(spark):
+    as_of = "2024-01-30 00:00:00"
+    rows = [(1, 10, "a", ts(as_of)), (1, 10, "a", ts("2024-02-01 00:00:00")), (1, None, None, None),
+            (None, 1, "b", None), (None, 1, "b", None), (2, 3, "c", None)]
+    df = spark.createDataFrame(rows, "event_id long, customer_id long, event_type string, event_timestamp timestamp")
+    report, stats = quality.event_gate_with_key_stats(df, timestamp_literal(as_of))
+    assert report == quality.collect_report(quality.event_gate_report(df, timestamp_literal(as_of)))
+    assert stats == {"rows": 6, "null_keys": 2, "repeated_rows": 3}
+    empty = df.filter(F.lit(False))
+    report, stats = quality.event_gate_with_key_stats(empty, timestamp_literal(as_of))
+    assert [(r["check"], r["passed"]) for r in report][0] == ("row_count", False)
+    assert stats == {"rows": 0, "null_keys": 0, "repeated_rows": 0}

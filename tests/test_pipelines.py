@@ -235,3 +235,14 @@ def test_partner_lines_validation(spark):
     reasons = {r["line_no"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {3: "bad_event_id", 4: "bad_customer_id", 5: "bad_timestamp",
                        6: "not_json_object", 7: "not_json_object"}
+
+
+def test_merge_events_counts_and_rejects_bad_keys(spark, raw, target, tmp_path):
+    from curato.operators.merge import SourceKeyError
+    refined = ev.refine_events_job(spark, batch(raw, "2026-03-01"), str(tmp_path / "r"), now())
+    merged, counts = ev.merge_events(spark, refined, target, str(tmp_path / "m"))
+    assert counts == {"inserted": 2, "updated": 1, "untouched": 1, "result_rows": 4}
+    assert merged.count() == 4
+    with pytest.raises(SourceKeyError):
+        ev.merge_events(spark, refined.unionByName(refined), target, str(tmp_path / "m2"))
+    assert not (tmp_path / "m2").exists()
