@@ -72,16 +72,16 @@ def hot_keys(df: DataFrame, key: Column, min_share: float, max_keys: int = 1000)
             .select(F.col("_item.item").alias("_hot_key")))
 
 
-def join_salted(large: DataFrame, small: DataFrame, large_key: Column, small_key: Column,
-                n: int, how: str = "inner", min_share: float | None = None) -> DataFrame:
-    """Equi-join in which rows of hot keys of ``large`` are spread over ``n`` tasks.
+def salted_sides(large: DataFrame, small: DataFrame, large_key: Column, small_key: Column,
+                 n: int, min_share: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of a salted join, with join keys ``_jk``/``_sk`` and salts ``_salt_l``/``_salt_r``.
 
     A hot key is one with at least ``min_share`` of the large side's rows
-    (default ``1 / (4 n)``, so at most ``4 n`` keys qualify). Its large-side rows
-    get a salt in ``[0, n)`` from a hash of the row and its position; its
-    small-side rows are replicated ``n`` times. Other keys use salt 0 and are
-    not replicated. The result equals the plain join; no helper column is
-    returned.
+    (default ``1 / (4 n)``, so at most ``4 n`` keys qualify and the hot-key
+    list is small by construction). Its large-side rows get a salt in
+    ``[0, n)`` from a hash of the row and its position, so even exact copies
+    spread; its small-side rows are replicated ``n`` times. Other keys use
+    salt 0 and are not replicated.
     """
     share = min_share if min_share is not None else 1.0 / (4 * n)
     hot = F.broadcast(hot_keys(large, large_key, share))
@@ -95,9 +95,21 @@ def join_salted(large: DataFrame, small: DataFrame, large_key: Column, small_key
     rep = (small.withColumn("_sk", small_key)
            .join(hot, F.col("_sk").eqNullSafe(F.col("_hot_key")), "left")
            .withColumn("_salt_r", F.explode(F.when(F.col("_hot_key").isNotNull(),
-                                                 F.sequence(F.lit(0), F.lit(n - 1)))
-                                          .otherwise(F.array(F.lit(0)))))
+                                                   F.sequence(F.lit(0), F.lit(n - 1)))
+                                            .otherwise(F.array(F.lit(0)))))
            .drop("_hot_key"))
+    return big, rep
+
+
+def join_salted(large: DataFrame, small: DataFrame, large_key: Column, small_key: Column,
+                n: int, how: str = "inner", min_share: float | None = None) -> DataFrame:
+    """Equi-join in which the rows of each hot key of ``large`` are spread over ``n`` tasks.
+
+    The shuffle is on (key, salt), so a hot key's rows land in up to ``n``
+    partitions. The result equals the plain join; no helper column is
+    returned.
+    """
+    big, rep = salted_sides(large, small, large_key, small_key, n, min_share)
     cond = (F.col("_jk") == F.col("_sk")) & (F.col("_salt_l") == F.col("_salt_r"))
     return big.join(rep, cond, how).drop("_jk", "_sk", "_salt_l", "_salt_r")
 
