@@ -84,6 +84,7 @@ def salted_sides(large: DataFrame, small: DataFrame, large_key: Column, small_ke
     salt 0 and are not replicated.
     """
     share = min_share if min_share is not None else 1.0 / (4 * n)
+    # At most 1 / share keys can hold a share of the rows: bounded by construction.
     hot = F.broadcast(hot_keys(large, large_key, share))
     big = (large.withColumn("_jk", large_key)
            .join(hot, F.col("_jk").eqNullSafe(F.col("_hot_key")), "left")

@@ -347,6 +347,7 @@ def sort_curated_events_query(spark: SparkSession, root: str) -> DataFrame:
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    # One row per partition of the range sort: bounded by the partition count.
     numbered = (stable.join(F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))),
                             "_part")
                 .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
@@ -546,3 +547,39 @@ def backfill_events_query(spark: SparkSession, root: str, start: str = DEFAULT_S
     result = ev.backfill_events(spark, event_feed(spark, root, spread=True), event_target(spark, root), work,
                                 date_range(start, end), as_of_literal(as_of), F.current_timestamp())
     return result.table
+
+
+# White space to remove when normalising an event type: all of \s and the no-break space.
+TYPE_SPACE_PATTERN = r"[\s\x{00A0}]+"
+
+
+def normalised_event_type(c):
+    """Candidate canonical form of a raw event type: no white space, lower case, '-' as '_'."""
+    return F.regexp_replace(F.lower(F.regexp_replace(c, TYPE_SPACE_PATTERN, "")), "-", "_")
+
+
+def event_type_variants_query(spark: SparkSession, root: str) -> DataFrame:
+    """Raw event_type values that are not a known type, with the known type they normalise to.
+
+    One row per distinct non-NULL raw value absent from event_types: the
+    value, its row count, and canonical (NULL when no known type matches, as
+    for unknown values). Counting happens before the lookup, so the lookup
+    sees one row per distinct value.
+    """
+    types = table(spark, root, "event_types").select("event_type")
+    counts = quality.values_outside(event_feed(spark, root), "event_type", types, "event_type")
+    from curato.operators.joins import bounded_broadcast
+    canon, _ = bounded_broadcast(types.select(F.col("event_type").alias("canonical")), 10_000)
+    return (counts.withColumn("_norm", normalised_event_type(F.col("event_type")))
+            .join(canon, F.col("_norm") == F.col("canonical"), "left")
+            .select("event_type", "rows", "canonical"))
+
+
+EVENT_TYPE_VARIANTS_SQL = r"""
+WITH c AS (SELECT event_type, count(*) AS rows FROM event_feed
+           WHERE event_type IS NOT NULL AND event_type NOT IN (SELECT event_type FROM event_types)
+           GROUP BY event_type)
+SELECT c.event_type, c.rows, t.event_type AS canonical
+FROM c LEFT JOIN event_types t
+  ON replace(lower(regexp_replace(c.event_type, '[\s\x{00A0}]+', '', 'g')), '-', '_') = t.event_type
+"""
