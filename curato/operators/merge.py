@@ -130,17 +130,29 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
     return joined.select(*_merged_columns(spec, types, source_only_null=False))
 
 
-def merge_change_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def merge_change_counts(target: DataFrame, source: DataFrame, key: str,
+                        broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """One row: inserted, updated, untouched and result_rows of upserting ``source`` by ``key``.
 
-    An updated row counts even when its values do not change.
+    An updated row counts even when its values do not change. When the
+    source's distinct keys are proven few, the target's key column streams
+    through a broadcast join once (no target shuffle); otherwise the key
+    columns are full-outer joined.
     """
-    src = source.select(F.col(key).alias("_k")).distinct().withColumn("_s", F.lit(True))
-    tgt = target.select(F.col(key).alias("_k")).withColumn("_t", F.lit(True))
-    j = tgt.join(src, "_k", "full_outer")
-    counts = j.agg(
-        F.count_if(F.col("_s") & F.col("_t").isNull()).alias("inserted"),
-        F.count_if(F.col("_s") & F.col("_t")).alias("updated"),
-        F.count_if(F.col("_t") & F.col("_s").isNull()).alias("untouched"),
-    )
+    from curato.operators.joins import bounded_broadcast
+    src, small = bounded_broadcast(source.select(F.col(key).alias("_k")).distinct().withColumn("_s", F.lit(True)),
+                                   broadcast_max_rows, derived=True)
+    tgt = target.select(F.col(key).alias("_k"))
+    if small:
+        sides = tgt.join(src, "_k", "left").agg(
+            F.count(F.lit(1)).alias("_target_rows"), F.count_if(F.col("_s")).alias("updated"))
+        src_rows = src.agg(F.count(F.lit(1))).scalar()
+        counts = sides.select((src_rows - F.col("updated")).alias("inserted"), "updated",
+                              (F.col("_target_rows") - F.col("updated")).alias("untouched"))
+    else:
+        j = tgt.withColumn("_t", F.lit(True)).join(src, "_k", "full_outer")
+        counts = j.agg(
+            F.count_if(F.col("_s") & F.col("_t").isNull()).alias("inserted"),
+            F.count_if(F.col("_s") & F.col("_t")).alias("updated"),
+            F.count_if(F.col("_t") & F.col("_s").isNull()).alias("untouched"))
     return counts.withColumn("result_rows", F.col("inserted") + F.col("updated") + F.col("untouched"))

@@ -254,3 +254,11 @@ def test_single_pass_gate_matches_report_and_key_stats(spark):
     report, stats = quality.event_gate_with_key_stats(empty, timestamp_literal(as_of))
     assert [(r["check"], r["passed"]) for r in report][0] == ("row_count", False)
     assert stats == {"rows": 0, "null_keys": 0, "repeated_rows": 0}
+
+
+def test_merge_change_counts_both_strategies(spark):
+    target = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    source = spark.createDataFrame([(3,), (4,), (4,), (5,)], "id long")
+    for bound in (0, 100):
+        r = merge_change_counts(target, source, "id", broadcast_max_rows=bound).collect()[0]
+        assert (r["inserted"], r["updated"], r["untouched"], r["result_rows"]) == (2, 1, 2, 5)
