@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.time import run_date_literal
-from curato.operators.clean import clean_customers, filter_not_null
+from curato.operators.clean import add_audit_columns, clean_customers, filter_not_null
 from curato.operators.dedup import latest_per_key
 from curato.operators.merge import MergeSpec, require_unique_keys, upsert
 from curato.operators.quality import (QualityGateError, collect_report, customer_gate_report,
@@ -95,7 +95,7 @@ def refine_customers_basic(feed: DataFrame, now: Column) -> DataFrame:
     require_columns(feed, REQUIRED_CUSTOMER_COLUMNS)
     kept = filter_not_null(feed, ("customer_id",))
     tiebreak = ("seq",) if "seq" in feed.columns else ()
-    return latest_per_key(kept, ("customer_id",), "updated_at", tiebreak).withColumn("processed_at", now)
+    return add_audit_columns(latest_per_key(kept, ("customer_id",), "updated_at", tiebreak), now)
 
 
 def refine_customers_basic_job(spark: SparkSession, feed: DataFrame, path: str, now: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curato.functions.time import parse_event_time, run_date_literal, utc_date
-from curato.operators.clean import filter_not_null
+from curato.operators.clean import add_audit_columns, filter_not_null
 from curato.operators.dedup import dedup_by_key, latest_per_key
 from curato.operators.merge import MergeSpec, SourceKeyError, require_unique_keys, upsert
 from curato.operators.quality import (QualityGateError, collect_report, event_gate_report,
@@ -59,7 +59,7 @@ def refine_events(raw: DataFrame, now: Column, batch_cols: Sequence[str] = ()) -
     complete = filter_not_null(raw, ("event_id", "customer_id", "event_timestamp"))
     one_per_id = dedup_by_key(complete, (*batch_cols, "event_id"))
     parsed = one_per_id.withColumn("event_timestamp", parse_event_time("event_timestamp"))
-    return parsed.withColumns({"event_date": utc_date("event_timestamp"), "processed_at": now})
+    return add_audit_columns(parsed.withColumn("event_date", utc_date("event_timestamp")), now)
 
 
 def ordered(df: DataFrame, first: Sequence[str]) -> DataFrame:

@@ -94,12 +94,18 @@ GROUP BY c.country, e.event_date
 
 def customer_event_counts_preaggregated_query(spark: SparkSession, root: str,
                                               max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Events and distinct events per customer, counted before joining to the customers' country."""
-    per_customer = (table(spark, root, "event_feed").filter(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"),
-                                                F.count_distinct("event_id").alias("distinct_events")))
+    """Events and distinct events per customer, counted before joining to the customers' country.
+
+    The count runs per customer key first (combined map-side), so the hot
+    customer reaches the join as one row.
+    """
+    from curato.operators.joins import join_preaggregated
+    events = (table(spark, root, "event_feed").filter(F.col("customer_id").isNotNull())
+              .withColumn("_ekey", customer_key_from_number("customer_id")))
     customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
-    joined = per_customer.join(customers, customer_key_from_number("customer_id") == F.col("_ckey"), "inner")
+    aggs = [F.first("customer_id").alias("customer_id"),  # one customer_id per key
+            F.count(F.lit(1)).alias("events"), F.count_distinct("event_id").alias("distinct_events")]
+    joined = join_preaggregated(events, customers, "_ekey", aggs, dim_key="_ckey")
     return joined.select("customer_id", "events", "distinct_events", "country")
 
 
