@@ -145,3 +145,24 @@ def test_partner_stream_lines_and_quarantine(spark, tmp_path):
     assert q == {("raw/partner/2026-03-01/p.jsonl", 2): "not_json_object",
                  ("raw/partner/2026-03-01/p.jsonl", 3): "not_json_object",
                  ("raw/partner/2026-03-02/p.jsonl", 2): "bad_timestamp"}
+
+
+def test_empty_file_reports_every_required_column(spark, tmp_path):
+    (tmp_path / "empty.jsonl").write_text("")
+    with pytest.raises(MissingColumnsError) as err:
+        json_files.scan_json_inferred(spark, str(tmp_path / "empty.jsonl"),
+                                      ["event_type", "event_id", "customer_id", "event_timestamp"])
+    assert err.value.missing == ["customer_id", "event_id", "event_timestamp", "event_type"]
+
+
+def test_declared_customer_read_keeps_rows_with_bad_values(spark, tmp_path):
+    from curato.schemas import RAW_CUSTOMER
+    # Made-up customer records for this test.
+    write_lines(str(tmp_path / "c.jsonl"), ['{"customer_id": 7, "name": "a", "updated_at": "nope"}',
+                                           '{"customer_id": "C8", "updated_at": "2026-03-01T10:00:00Z"}',
+                                           "{broken"])
+    rows = spark.read.schema(RAW_CUSTOMER).json(str(tmp_path / "c.jsonl")).collect()
+    assert len(rows) == 3
+    assert (rows[0]["customer_id"], rows[0]["name"], rows[0]["updated_at"]) == ("7", "a", None)
+    assert rows[1]["updated_at"] == dt.datetime(2026, 3, 1, 10, 0)
+    assert all(v is None for v in rows[2])
