@@ -42,7 +42,8 @@ def events_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
     refined = ev.refine_events_job(spark, raw, f"{args.refined_root}/{args.run_date}", now)
     result = ev.publish_events(spark, refined, target, args.output, timestamp_literal(args.as_of),
                                raise_on_failure=True)
-    return {"published": result.published, "path": result.path, "report": result.report}
+    return {"published": result.published, "path": result.path, "report": result.report,
+            "changes": result.counts}
 
 
 def customers_daily(spark: SparkSession, args: argparse.Namespace) -> dict:

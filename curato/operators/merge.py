@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Largest source (rows) that an upsert broadcasts. A curated-table update row
@@ -99,13 +99,41 @@ def _merged_columns(spec: MergeSpec, types: dict[str, str], source_only_null: bo
     return out
 
 
+class MergeCounts:
+    """Inserted, updated and untouched rows of an upsert, observed while its result is written.
+
+    The counts come from the join's presence flags in the same pass that
+    produces the merged rows (Spark observations), so they cost no extra
+    scan. Read them with ``get()`` after the first action on the result.
+    """
+
+    def __init__(self) -> None:
+        self._kept = Observation("merge_kept")
+        self._new = Observation("merge_new")
+        self.broadcast = False
+
+    def get(self) -> dict[str, int]:
+        kept = self._kept.get
+        inserted = self._new.get["inserted"] if self.broadcast else kept["inserted"]
+        out = {"inserted": int(inserted or 0), "updated": int(kept["updated"] or 0),
+               "untouched": int(kept["untouched"] or 0)}
+        out["result_rows"] = out["inserted"] + out["updated"] + out["untouched"]
+        return out
+
+
+def _flags() -> tuple[Column, Column]:
+    return F.col("_t_present").isNotNull(), F.col("_s_present").isNotNull()
+
+
 def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
            source_rows: int | None = None,
-           broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+           broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+           counts: MergeCounts | None = None) -> DataFrame:
     """Apply ``source`` to ``target`` by ``spec.key`` and return the merged table.
 
     ``source`` must already have unique non-NULL keys (see
-    ``require_unique_keys``, which also yields ``source_rows``).
+    ``require_unique_keys``, which also yields ``source_rows``). With
+    ``counts``, the change counts are observed during the first action.
     """
     types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     src_cols = sorted({spec.key, *spec.update_cols, *spec.insert_cols}
@@ -116,17 +144,30 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
                       F.lit(True).alias("_s_present"))
     on = F.col(f"_t_{spec.key}") == F.col(f"_s_{spec.key}")
     if source_rows is not None and source_rows <= broadcast_max_rows:
-        kept = (t.join(F.broadcast(s), on, "left")
-                 .select(*_merged_columns(spec, types, source_only_null=True)))
+        kept_joined = t.join(F.broadcast(s), on, "left")
+        if counts is not None:
+            counts.broadcast = True
+            has_t, has_s = _flags()
+            kept_joined = kept_joined.observe(
+                counts._kept, F.lit(0).alias("inserted"), F.count_if(has_s).alias("updated"),
+                F.count_if(~has_s).alias("untouched"))
+        kept = kept_joined.select(*_merged_columns(spec, types, source_only_null=True))
         matched_keys = (target.select(F.col(spec.key).alias("_m_key"))
                         .join(F.broadcast(source.select(F.col(spec.key).alias("_k"))),
                               F.col("_m_key") == F.col("_k"), "left_semi"))
         new_rows = s.join(matched_keys, F.col(f"_s_{spec.key}") == F.col("_m_key"), "left_anti")
+        if counts is not None:
+            new_rows = new_rows.observe(counts._new, F.count(F.lit(1)).alias("inserted"))
         inserted = new_rows.select(*[
             (F.col(f"_s_{c}") if (c == spec.key or c in spec.insert_cols)
              else F.lit(None).cast(types[c])).alias(c) for c in spec.columns])
         return kept.unionByName(inserted)
     joined = t.join(s, on, "full_outer")
+    if counts is not None:
+        has_t, has_s = _flags()
+        joined = joined.observe(counts._kept, F.count_if(has_s & ~has_t).alias("inserted"),
+                                F.count_if(has_s & has_t).alias("updated"),
+                                F.count_if(has_t & ~has_s).alias("untouched"))
     return joined.select(*_merged_columns(spec, types, source_only_null=False))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from curato.functions.time import parse_event_time, run_date_literal, utc_date
 from curato.operators.clean import add_audit_columns, filter_not_null
 from curato.operators.dedup import dedup_by_key, latest_per_key
-from curato.operators.merge import MergeSpec, SourceKeyError, require_unique_keys, upsert
+from curato.operators.merge import MergeCounts, MergeSpec, SourceKeyError, require_unique_keys, upsert
 from curato.operators.quality import (QualityGateError, collect_report, event_gate_report,
                                       event_gate_with_key_stats, gate_passed)
 from curato.operators.validate import require_columns
@@ -92,6 +92,7 @@ class PublishResult:
     published: bool
     path: str | None = None
     failed_dates: list = field(default_factory=list)
+    counts: dict = field(default_factory=dict)
 
 
 def curated_events(df: DataFrame) -> DataFrame:
@@ -116,13 +117,14 @@ def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, w
     if stats["null_keys"] or stats["repeated_rows"]:
         raise SourceKeyError(f"staged batch has {stats['null_keys']} NULL and {stats['repeated_rows']} repeated keys")
     source = curated_events(staged)
-    merged = upsert(target, source, EVENT_MERGE, source_rows=stats["rows"])
+    observed = MergeCounts()
+    merged = upsert(target, source, EVENT_MERGE, source_rows=stats["rows"], counts=observed)
     out = f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
     result = spark.read.parquet(out)
     if result.isEmpty():
         raise EmptyTableError(f"curated table at {out} is empty after the merge")
-    return PublishResult(result, report, True, out)
+    return PublishResult(result, report, True, out, counts=observed.get())
 
 
 def merge_events(spark: SparkSession, source: DataFrame, target: DataFrame,
@@ -132,11 +134,12 @@ def merge_events(spark: SparkSession, source: DataFrame, target: DataFrame,
     Returns the merged table and its inserted, updated, untouched and
     result_rows counts.
     """
-    from curato.operators.merge import merge_change_counts
     source = curated_events(source)
     stats = require_unique_keys(source, EVENT_MERGE.key)
-    counts = merge_change_counts(target, source, EVENT_MERGE.key).collect()[0].asDict()
-    upsert(target, source, EVENT_MERGE, source_rows=stats["rows"]).write.mode("overwrite").parquet(path)
+    observed = MergeCounts()
+    upsert(target, source, EVENT_MERGE, source_rows=stats["rows"], counts=observed) \
+        .write.mode("overwrite").parquet(path)
+    counts = observed.get()
     log.info("merge into %s: %s", path, counts)
     return spark.read.parquet(path), counts
 

@@ -262,3 +262,14 @@ def test_merge_change_counts_both_strategies(spark):
     for bound in (0, 100):
         r = merge_change_counts(target, source, "id", broadcast_max_rows=bound).collect()[0]
         assert (r["inserted"], r["updated"], r["untouched"], r["result_rows"]) == (2, 1, 2, 5)
+
+
+@pytest.mark.parametrize("broadcast_rows", [None, 10])
+def test_upsert_observes_change_counts(spark, broadcast_rows):
+    from curato.operators.merge import MergeCounts
+    target = spark.createDataFrame([(1, "t1", "x"), (2, "t2", "y"), (4, "t4", "z")], "id long, a string, b string")
+    source = spark.createDataFrame([(2, None, "s2"), (3, "s3", None)], "id long, a string, b string")
+    counts = MergeCounts()
+    out = upsert(target, source, EVENT_SPEC, source_rows=broadcast_rows, counts=counts)
+    out.write.format("noop").mode("overwrite").save()
+    assert counts.get() == {"inserted": 1, "updated": 1, "untouched": 2, "result_rows": 4}
