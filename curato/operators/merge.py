@@ -78,24 +78,26 @@ def _source_wins(spec: MergeSpec) -> Column:
     return (s > t) | (t.isNull() & s.isNotNull())
 
 
-def _merged_columns(spec: MergeSpec, types: dict[str, str], source_only_null: bool) -> list[Column]:
-    """Output expressions over a joined frame with ``_t_*``/``_s_*`` columns and presence flags."""
+def _merged_columns(spec: MergeSpec, types: dict[str, str], with_new_keys: bool) -> list[Column]:
+    """Output expressions over a joined frame with ``_t_*``/``_s_*`` columns and presence flags.
+
+    A target-only row keeps its values; a matched row takes the update
+    columns from the source when the source wins; with ``with_new_keys`` a
+    source-only row takes the insert columns (others NULL).
+    """
     wins = _source_wins(spec)
     out = []
     for c in spec.columns:
         t_val = F.col(f"_t_{c}")
         if c == spec.key:
-            expr = F.coalesce(F.col(f"_s_{c}"), t_val)
-        else:
-            s_val = F.col(f"_s_{c}") if (c in spec.update_cols or c in spec.insert_cols) else None
-            matched = F.when(wins, s_val).otherwise(t_val) if c in spec.update_cols else t_val
-            inserted = F.col(f"_s_{c}") if c in spec.insert_cols else F.lit(None).cast(types[c])
-            expr = (F.when(F.col("_s_present").isNull(), t_val)
-                     .when(F.col("_t_present").isNull(), inserted)
-                     .otherwise(matched))
-            if source_only_null:
-                expr = F.when(F.col("_s_present").isNull(), t_val).otherwise(matched)
-        out.append(expr.alias(c))
+            out.append(F.coalesce(F.col(f"_s_{c}"), t_val).alias(c))
+            continue
+        matched = F.when(wins, F.col(f"_s_{c}")).otherwise(t_val) if c in spec.update_cols else t_val
+        expr = F.when(F.col("_s_present").isNull(), t_val)
+        if with_new_keys:
+            new = F.col(f"_s_{c}") if c in spec.insert_cols else F.lit(None).cast(types[c])
+            expr = expr.when(F.col("_t_present").isNull(), new)
+        out.append(expr.otherwise(matched).alias(c))
     return out
 
 
@@ -147,11 +149,11 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
         kept_joined = t.join(F.broadcast(s), on, "left")
         if counts is not None:
             counts.broadcast = True
-            has_t, has_s = _flags()
+            _, has_s = _flags()
             kept_joined = kept_joined.observe(
                 counts._kept, F.lit(0).alias("inserted"), F.count_if(has_s).alias("updated"),
                 F.count_if(~has_s).alias("untouched"))
-        kept = kept_joined.select(*_merged_columns(spec, types, source_only_null=True))
+        kept = kept_joined.select(*_merged_columns(spec, types, with_new_keys=False))
         matched_keys = (target.select(F.col(spec.key).alias("_m_key"))
                         .join(F.broadcast(source.select(F.col(spec.key).alias("_k"))),
                               F.col("_m_key") == F.col("_k"), "left_semi"))
@@ -168,7 +170,7 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
         joined = joined.observe(counts._kept, F.count_if(has_s & ~has_t).alias("inserted"),
                                 F.count_if(has_s & has_t).alias("updated"),
                                 F.count_if(has_t & ~has_s).alias("untouched"))
-    return joined.select(*_merged_columns(spec, types, source_only_null=False))
+    return joined.select(*_merged_columns(spec, types, with_new_keys=True))
 
 
 def merge_change_counts(target: DataFrame, source: DataFrame, key: str,
