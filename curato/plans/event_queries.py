@@ -583,3 +583,30 @@ SELECT c.event_type, c.rows, t.event_type AS canonical
 FROM c LEFT JOIN event_types t
   ON replace(lower(regexp_replace(c.event_type, '[\s\x{00A0}]+', '', 'g')), '-', '_') = t.event_type
 """
+
+
+def event_backfill_preview_query(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per batch date: would its refined batch pass the gate, which checks fail, and how many
+    curated rows would it insert and update if published on its own.
+
+    Every date is refined once; the gate figures and the key lookup against
+    the curated table both come from that one refined frame (the lookup
+    reads only the target's key column).
+    """
+    raw = event_feed(spark, root, spread=True)
+    refined = ev.refine_events(raw, F.current_timestamp(), ("batch_date",))
+    wide = quality.event_checks(refined, as_of_literal(as_of), ("batch_date",))
+    report = quality._report(raw.select("batch_date").distinct().join(wide, "batch_date", "left"),
+                             ("batch_date",), quality.EVENT_CHECKS)
+    verdict = report.groupBy("batch_date").agg(
+        F.max(F.when(F.col("check") == "gate", F.col("passed"))).alias("gate_passed"),
+        F.array_sort(F.collect_list(F.when(~F.col("passed") & (F.col("check") != "gate"), F.col("check"))))
+         .alias("failed_checks"))
+    in_target = event_target(spark, root).select("event_id", F.lit(True).alias("_in_target"))
+    changes = (refined.select("batch_date", "event_id").join(in_target, "event_id", "left")
+               .groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"),
+                                          F.count_if(F.col("_in_target").isNull()).alias("would_insert"),
+                                          F.count_if(F.col("_in_target")).alias("would_update")))
+    return (verdict.join(changes, "batch_date", "left")
+            .select("batch_date", "gate_passed", "failed_checks",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "would_insert", "would_update")]))

@@ -166,3 +166,18 @@ def test_partner_refine_equals_python_parse(spark, sf001):
     got = [r["event_id"] for r in out.collect()]
     assert len(got) == len(set(got))
     assert set(got) == usable
+
+
+def test_backfill_preview_agrees_with_gate_and_refine(spark, sf001):
+    # Compared on figures that do not depend on which version of a repeated id survives.
+    preview = {r["batch_date"]: r for r in eq.event_backfill_preview_query(spark, sf001).collect()}
+    gates = eq.event_quality_gate_all_dates_query(spark, sf001).collect()
+    assert len(preview) == 28
+    for g in gates:
+        p = preview[g["batch_date"]]
+        if g["check"] in ("row_count", "duplicate_event_id", "null_customer_id"):
+            assert (g["check"] in p["failed_checks"]) == (not g["passed"])
+        if g["check"] == "row_count":
+            assert p["rows"] == g["observed"] == p["would_insert"] + p["would_update"]
+        if g["check"] == "gate":
+            assert p["gate_passed"] == (len(p["failed_checks"]) == 0)
