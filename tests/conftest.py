@@ -29,11 +29,30 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view under its name."""
     import duckdb
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The small tables with NULLs, repeated rows and repeated keys, when present beside the scales."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)
