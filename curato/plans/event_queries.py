@@ -331,27 +331,30 @@ FROM event_target GROUP BY ALL
 def sort_curated_events_query(spark: SparkSession, root: str) -> DataFrame:
     """Curated events in one global order (event time, NULL first, then event_id) with positions.
 
-    The sort is range-partitioned. Positions come from per-partition row
-    counts (one small row per partition) turned into offsets, so no step
-    gathers the table into one task. The ordered table is written, so its
-    files read in order give rows in order.
+    The sort is range-partitioned, so partition ``p`` holds the ``p``-th slice
+    of the order and, after sorting within partitions, each row's generated
+    id carries its partition and its place inside it. That ranged table is
+    written once; positions are then each partition's offset (from one small
+    count per partition) plus the place inside it, with no step gathering the
+    table into one task. The ordered table is written so its files, read in
+    order, give rows in order.
     """
+    from pyspark.sql import Window
     work = new_work_dir(spark, "sorted-events")
     order = [F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc()]
-    ranged = (event_target(spark, root).repartitionByRange(*order)
-              .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()))
-    ranged.write.mode("overwrite").parquet(f"{work}/ranged")
+    row_id = F.monotonically_increasing_id()
+    ranged = (event_target(spark, root).repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_id", row_id)
+              .withColumns({"_part": F.shiftright("_id", 33),
+                            "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}))
+    ranged.drop("_id").write.mode("overwrite").parquet(f"{work}/ranged")
     stable = spark.read.parquet(f"{work}/ranged")
-    from pyspark.sql import Window
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     # One row per partition of the range sort: bounded by the partition count.
-    numbered = (stable.join(F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))),
-                            "_part")
-                .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-                .withColumn("position", (F.col("_offset") + F.col("_local")).cast("long")))
+    numbered = stable.join(F.broadcast(offsets), "_part").withColumn(
+        "position", (F.col("_offset") + F.col("_local") + 1).cast("long"))
     out = numbered.select("event_id", "customer_id", "event_type", "event_timestamp", "position")
     out.orderBy("position").write.mode("overwrite").parquet(f"{work}/sorted")
     return spark.read.parquet(f"{work}/sorted")
