@@ -2,6 +2,8 @@
 
     python -m curato.cli events-daily --raw-root R --refined-root F --target T --output O --run-date D
     python -m curato.cli customers-daily --raw-root R --refined-root F --staging S --target T --output O --run-date D
+    python -m curato.cli events-backfill --raw-root R --target T --output O --start D1 --end D2
+    python -m curato.cli customers-backfill --raw-root R --target T --output O --start D1 --end D2
 
 Raw batches are JSON Lines under ``<raw-root>/<run-date>/``. The curated
 table is read from ``--target`` and the new table is written to ``--output``
@@ -56,6 +58,49 @@ def customers_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"published": result.published, "path": result.path, "report": result.report}
 
 
+def _dated_folders(root: str, start: str, end: str) -> list[str]:
+    from curato.plans.common import date_range
+    return [f"{root.rstrip('/')}/{d}" for d in date_range(start, end)]
+
+
+def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
+    from curato.sources import fs
+    return [f for f in folders if fs.exists(spark, f)]
+
+
+def events_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Refine, gate and upsert a range of run dates in one job; failed dates are listed, not applied."""
+    from curato.plans.common import date_range
+    from curato.sources.json_files import scan_json_declared
+    from curato.streaming.incremental import folder_date
+    folders = _existing(spark, _dated_folders(args.raw_root, args.start, args.end))
+    if not folders:
+        raise cu.GuardError(f"no raw folders between {args.start} and {args.end}")
+    raw = scan_json_declared(spark, folders, RAW_EVENT, root=args.raw_root).withColumn("batch_date", folder_date())
+    result = ev.backfill_events(spark, raw, spark.read.parquet(args.target), f"{args.output}/work",
+                                date_range(args.start, args.end), timestamp_literal(args.as_of),
+                                F.current_timestamp(), out=f"{args.output}/curated")
+    return {"path": result.path, "failed_dates": result.failed_dates}
+
+
+def customers_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Refine, gate and upsert a range of ingestion dates in one job; failed dates are listed, not applied."""
+    from curato.plans.common import date_range
+    from curato.streaming.incremental import folder_date
+    folders = _existing(spark, _dated_folders(args.raw_root, args.start, args.end))
+    if not folders:
+        raise cu.GuardError(f"no raw folders between {args.start} and {args.end}")
+    raw = spark.read.schema(CUSTOMER_FEED).json(folders).withColumn("ingestion_date", folder_date())
+    result = cu.backfill_customers(spark, raw, spark.read.parquet(args.target), f"{args.output}/work",
+                                   date_range(args.start, args.end), F.current_timestamp(),
+                                   out=f"{args.output}/curated")
+    return {"path": result.path, "failed_dates": result.failed_dates}
+
+
+JOBS = {"events-daily": events_daily, "customers-daily": customers_daily,
+        "events-backfill": events_backfill, "customers-backfill": customers_backfill}
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="curato")
     sub = p.add_subparsers(dest="job", required=True)
@@ -69,23 +114,31 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--as-of", default=None)
         if name == "customers-daily":
             s.add_argument("--staging", required=True)
+    for name in ("events-backfill", "customers-backfill"):
+        s = sub.add_parser(name)
+        s.add_argument("--raw-root", required=True)
+        s.add_argument("--target", required=True)
+        s.add_argument("--output", required=True)
+        s.add_argument("--start", required=True)
+        s.add_argument("--end", required=True)
+        s.add_argument("--as-of", default=None)
     return p
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
+    last_date = getattr(args, "run_date", None) or args.end
     if args.as_of is None:
         import datetime as dt
-        args.as_of = str(dt.date.fromisoformat(args.run_date) + dt.timedelta(days=1)) + " 00:00:00"
+        args.as_of = str(dt.date.fromisoformat(last_date) + dt.timedelta(days=1)) + " 00:00:00"
     session = spark or build_session(f"curato-{args.job}")
     try:
-        job = events_daily if args.job == "events-daily" else customers_daily
-        outcome = job(session, args)
+        outcome = JOBS[args.job](session, args)
     except FAILURES as err:
-        log.error("%s %s failed: %s", args.job, args.run_date, err)
-        print(json.dumps({"job": args.job, "run_date": args.run_date, "error": str(err)}, default=str))
+        log.error("%s %s failed: %s", args.job, last_date, err)
+        print(json.dumps({"job": args.job, "date": last_date, "error": str(err)}, default=str))
         return 1
-    print(json.dumps({"job": args.job, "run_date": args.run_date, **outcome}, default=str))
+    print(json.dumps({"job": args.job, "date": last_date, **outcome}, default=str))
     return 0
 
 

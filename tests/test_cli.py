@@ -47,3 +47,24 @@ def test_customers_daily_guard_failure_exits_1(spark, tmp_path):
     assert cli.main(base + ["--output", f"{root}/out2", "--run-date", "2026-03-02"], spark) == 0
     got = sorted((r["customer_id"], r["country"]) for r in spark.read.parquet(f"{root}/out2/curated").collect())
     assert got == [("C1", "US"), ("C2", None)]
+
+
+def test_events_backfill_skips_failing_dates(spark, tmp_path, capsys):
+    root = str(tmp_path)
+    target = f"{root}/curated/v0"
+    spark.createDataFrame([(1, 10, "stale", None)],
+                          "event_id long, customer_id long, event_type string, event_timestamp timestamp") \
+        .write.parquet(target)
+    write_lines(f"{root}/raw/2026-03-01/a.jsonl", [
+        {"event_id": 1, "customer_id": 10, "event_type": "click", "event_timestamp": "2026-03-01 10:00:00"}])
+    write_lines(f"{root}/raw/2026-03-02/a.jsonl", [
+        {"event_id": 2, "customer_id": 11, "event_timestamp": "2026-03-02 10:00:00"}])
+    write_lines(f"{root}/raw/2026-03-03/a.jsonl", [
+        {"event_id": 1, "customer_id": 10, "event_type": "logout", "event_timestamp": "2026-03-03 10:00:00"}])
+    args = ["events-backfill", "--raw-root", f"{root}/raw", "--target", target, "--output", f"{root}/bf",
+            "--start", "2026-03-01", "--end", "2026-03-03"]
+    assert cli.main(args, spark) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["failed_dates"] == ["2026-03-02"]
+    got = sorted((r["event_id"], r["event_type"]) for r in spark.read.parquet(f"{root}/bf/curated").collect())
+    assert got == [(1, "logout")]
