@@ -4,6 +4,8 @@
     python -m curato.cli customers-daily --raw-root R --refined-root F --staging S --target T --output O --run-date D
     python -m curato.cli events-backfill --raw-root R --target T --output O --start D1 --end D2
     python -m curato.cli customers-backfill --raw-root R --target T --output O --start D1 --end D2
+    python -m curato.cli events-incremental --raw-root R --markers M --target T --state S
+    python -m curato.cli customers-incremental --raw-root R --markers M --target T --state S
 
 Raw batches are JSON Lines under ``<raw-root>/<run-date>/``. The curated
 table is read from ``--target`` and the new table is written to ``--output``
@@ -97,8 +99,31 @@ def customers_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"path": result.path, "failed_dates": result.failed_dates}
 
 
+def _incremental(spark: SparkSession, args: argparse.Namespace, step) -> dict:
+    from curato.streaming import incremental
+    table = incremental.VersionedTable(spark, f"{args.state}/curated", spark.read.parquet(args.target))
+    log_rows = incremental.publish_completed_folders(spark, args.markers, table, step, f"{args.state}/checkpoint",
+                                                     f"{args.state}/work", max_files=args.folders_per_batch)
+    failed = [r for entry in log_rows for r in entry["report"] if r["check"] == "gate" and not r["passed"]]
+    return {"micro_batches": len(log_rows), "failed_folders": len(failed), "state": args.state}
+
+
+def events_incremental(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Apply every newly completed event folder once, resuming from the state folder's checkpoint."""
+    from curato.streaming import units
+    as_of = timestamp_literal(args.as_of) if args.as_of else F.current_timestamp()
+    return _incremental(spark, args, units.event_folders_step(args.raw_root, as_of, F.current_timestamp()))
+
+
+def customers_incremental(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Apply every newly completed customer folder once, resuming from the state folder's checkpoint."""
+    from curato.streaming import units
+    return _incremental(spark, args, units.customer_folders_step(F.current_timestamp()))
+
+
 JOBS = {"events-daily": events_daily, "customers-daily": customers_daily,
-        "events-backfill": events_backfill, "customers-backfill": customers_backfill}
+        "events-backfill": events_backfill, "customers-backfill": customers_backfill,
+        "events-incremental": events_incremental, "customers-incremental": customers_incremental}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -122,13 +147,21 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--start", required=True)
         s.add_argument("--end", required=True)
         s.add_argument("--as-of", default=None)
+    for name in ("events-incremental", "customers-incremental"):
+        s = sub.add_parser(name)
+        s.add_argument("--raw-root", required=True)
+        s.add_argument("--markers", required=True)
+        s.add_argument("--target", required=True, help="curated table before the first micro-batch")
+        s.add_argument("--state", required=True, help="checkpoint, table versions and work folders")
+        s.add_argument("--folders-per-batch", type=int, default=1)
+        s.add_argument("--as-of", default=None)
     return p
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
-    last_date = getattr(args, "run_date", None) or args.end
-    if args.as_of is None:
+    last_date = getattr(args, "run_date", None) or getattr(args, "end", None)
+    if args.as_of is None and last_date is not None:
         import datetime as dt
         args.as_of = str(dt.date.fromisoformat(last_date) + dt.timedelta(days=1)) + " 00:00:00"
     session = spark or build_session(f"curato-{args.job}")

@@ -2,13 +2,15 @@
 
 * ``dedup_stream``: a file stream of raw events, deduplicated on event_id with
   state kept for the whole stream (RocksDB state store), appended to Parquet.
-* ``publish_completed_folders``: a file stream over completion markers. Each
-  marker names a dated folder; ``foreachBatch`` reads that whole folder with
-  the declared schema (files that landed after the marker included), refines,
-  gates and upserts it. Every micro-batch writes a new table version whose
-  name carries the batch id, built from the last version of an earlier batch,
-  so a replayed batch after a failure rebuilds the same version and a folder
-  is never applied twice.
+* ``publish_completed_folders``: a file stream over completion markers, small
+  JSON files (folder, batch_date, marker_at) that an upstream writes when a
+  dated folder is complete. ``foreachBatch`` reads the micro-batch's whole
+  folders with the declared schema (files that landed after the marker
+  included) and applies them in marker order: each folder is refined and
+  gated on its own, and the passing ones are upserted. Every micro-batch
+  writes a new table version whose name carries the batch id, built from the
+  last version of an earlier batch, so a replayed batch after a failure
+  rebuilds the same version and a folder is never applied twice.
 * ``partner_streams``: the partner channel's files as a stream of lines,
   split into a deduplicated refined sink and a quarantine sink.
 

@@ -68,3 +68,32 @@ def test_events_backfill_skips_failing_dates(spark, tmp_path, capsys):
     assert out["failed_dates"] == ["2026-03-02"]
     got = sorted((r["event_id"], r["event_type"]) for r in spark.read.parquet(f"{root}/bf/curated").collect())
     assert got == [(1, "logout")]
+
+
+def test_events_incremental_resumes(spark, tmp_path, capsys):
+    root = str(tmp_path)
+    target = f"{root}/curated/v0"
+    spark.createDataFrame([(1, 10, "stale", None)],
+                          "event_id long, customer_id long, event_type string, event_timestamp timestamp") \
+        .write.parquet(target)
+
+    def complete(day, rows, mtime):
+        write_lines(f"{root}/raw/{day}/a.jsonl", rows)
+        write_lines(f"{root}/markers/{day}.json", [{"folder": f"{root}/raw/{day}", "batch_date": day,
+                                                   "marker_at": f"{day}T05:00:00+00:00"}])
+        os.utime(f"{root}/markers/{day}.json", (mtime, mtime))
+
+    args = ["events-incremental", "--raw-root", f"{root}/raw", "--markers", f"{root}/markers",
+            "--target", target, "--state", f"{root}/state", "--as-of", "2026-03-29 00:00:00"]
+    complete("2026-03-01", [{"event_id": 1, "customer_id": 10, "event_type": "click",
+                             "event_timestamp": "2026-03-01 10:00:00"}], 1000)
+    assert cli.main(args, spark) == 0
+    complete("2026-03-02", [{"event_id": 2, "customer_id": 11, "event_type": "login",
+                             "event_timestamp": "2026-03-02 10:00:00"}], 2000)
+    assert cli.main(args, spark) == 0
+    assert cli.main(args, spark) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["micro_batches"] == 0
+    from curato.streaming.incremental import VersionedTable
+    table = VersionedTable(spark, f"{root}/state/curated", spark.read.parquet(target)).current()
+    assert sorted((r["event_id"], r["event_type"]) for r in table.collect()) == [(1, "click"), (2, "login")]
