@@ -1,5 +1,7 @@
 """Physical properties the jobs promise: broadcasts, pruning, spreading and file layout."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from curato.functions.text import customer_key_from_number
@@ -71,3 +73,15 @@ def test_sorted_events_files_read_in_order(spark, sf001):
         positions += pq.read_table(f.replace("file:", ""), columns=["position"]).column(0).to_pylist()
     assert positions == list(range(1, len(positions) + 1))
     assert sinks.count_files(spark, f.rsplit("/", 1)[0]) >= 1
+
+
+def test_staging_date_selection_prunes_partitions(spark, sf001, tmp_path):
+    from curato.plans import customers as cu
+    from curato.plans.common import date_range
+    feed = spark.read.parquet(f"{sf001}/customer_feed.parquet")
+    staging = cu.load_staging_dates(spark, feed, date_range("2026-03-01", "2026-03-05"), str(tmp_path / "stg"),
+                                    F.current_timestamp())
+    one = staging.filter(F.col("ingestion_date") == F.lit("2026-03-03").cast("date"))
+    plan = plan_of(one)
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan
+    assert {r[0] for r in one.select("ingestion_date").distinct().collect()} == {dt.date(2026, 3, 3)}
