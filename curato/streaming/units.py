@@ -8,7 +8,6 @@ date order, which equals applying them one after another.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.plans import customers as cu
