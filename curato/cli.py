@@ -57,7 +57,7 @@ def customers_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
     target = spark.read.parquet(args.target)
     result = cu.run_customers_daily(spark, raw, args.run_date, args.staging, target, args.output,
                                     F.current_timestamp(), raise_on_failure=True)
-    return {"published": result.published, "path": result.path, "report": result.report}
+    return {"published": result.published, "path": result.path, "report": result.report, "counts": result.counts}
 
 
 def _dated_folders(root: str, start: str, end: str) -> list[str]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ from curato.plans.events import PublishResult
 from curato.schemas import CURATED_CUSTOMER_COLUMNS, REQUIRED_CUSTOMER_COLUMNS
 from curato.sources.sinks import load_staging_date, write_by_country
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_MERGE = MergeSpec(
     key="customer_id", columns=CURATED_CUSTOMER_COLUMNS,
     update_cols=("name", "email", "updated_at"), insert_cols=("name", "email", "updated_at"))
@@ -84,6 +87,7 @@ def refine_customers_job(spark: SparkSession, batch: DataFrame, run_date, path:
                          now: Column) -> tuple[DataFrame, tuple[int, int]]:
     """Refine one ingestion date, guard the counts, write by country and read back."""
     counts = guard_counts(batch)
+    log.info("refine_customers %s: input rows %d, output rows %d", run_date, counts[0], counts[1])
     if counts[0] == 0 or counts[1] == 0:
         raise GuardError(f"refine_customers {run_date}: input rows {counts[0]}, output rows {counts[1]}")
     write_by_country(refine_customers(batch, run_date, now), path)
@@ -139,10 +143,12 @@ def run_customers_daily(spark: SparkSession, batch: DataFrame, run_date, staging
                         target: DataFrame, work: str, now: Column,
                         raise_on_failure: bool = True) -> PublishResult:
     """Refine one date, load it into staging (replacing that date only), gate it and publish it."""
-    refined, _ = refine_customers_job(spark, batch, run_date, f"{work}/refined", now)
+    refined, counts = refine_customers_job(spark, batch, run_date, f"{work}/refined", now)
     load_staging_date(refined, staging_path, "ingestion_date")
     staging = spark.read.schema(REFINED_CUSTOMER_SCHEMA).parquet(staging_path)
-    return publish_customers(spark, staging, run_date, target, work, raise_on_failure)
+    result = publish_customers(spark, staging, run_date, target, work, raise_on_failure)
+    result.counts = {"input_rows": counts[0], "refined_rows": counts[1], **result.counts}
+    return result
 
 
 def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.date], path: str,
