@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a derived side once into the shared checkpoint folder, cutting its lineage.
+def materialize(df: DataFrame, name: str = "side") -> DataFrame:
+    """Compute a derived side once into a Parquet folder under the shared checkpoint folder.
 
     A size check and the join that follows then both read the stored rows
     instead of recomputing, for example, a newest-version window over a
-    whole feed.
+    whole feed; the row count comes from Parquet metadata. (A reliable RDD
+    checkpoint would compute the plan twice, once to count and once to save.)
     """
-    from curato.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from curato.session import new_work_dir
+    path = f"{new_work_dir(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
