@@ -166,3 +166,18 @@ def test_declared_customer_read_keeps_rows_with_bad_values(spark, tmp_path):
     assert (rows[0]["customer_id"], rows[0]["name"], rows[0]["updated_at"]) == ("7", "a", None)
     assert rows[1]["updated_at"] == dt.datetime(2026, 3, 1, 10, 0)
     assert all(v is None for v in rows[2])
+
+
+def test_partner_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
+    root = str(tmp_path)
+    args = (f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c")
+    # Made-up partner lines for this test.
+    write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl", [ev(1), ev(2), "{broken"], mtime=1_000)
+    incremental.partner_streams(spark, *args)
+    write_lines(f"{root}/raw/partner/2026-03-05/p.jsonl", [ev(2), ev(3), ""], mtime=2_000)
+    incremental.partner_streams(spark, *args)
+    incremental.partner_streams(spark, *args)
+    refined = sorted(r["event_id"] for r in spark.read.parquet(f"{root}/r").collect())
+    assert refined == [1, 2, 3]
+    quarantined = sorted((r["file_path"][-20:], r["line_no"]) for r in spark.read.parquet(f"{root}/q").collect())
+    assert len(quarantined) == 2
