@@ -151,7 +151,7 @@ def partner_lines_stream(spark: SparkSession, files: str, root: str, max_files:
     """
     texts = file_stream(spark, files, T.StructType([T.StructField("value", T.StringType())]), max_files,
                         fmt="text", options={"wholetext": "true"})
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return (texts.withColumns({"file_path": relative_path(root), "batch_date": folder_date()})
             .select("file_path", "batch_date", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
             .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "batch_date", "line"))
