@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # Accepted shape of an event time: date, 'T' or space, time, optional
 # fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+# (\z is the very end of the text: a trailing line break does not match.)
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

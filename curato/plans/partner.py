@@ -31,7 +31,7 @@ def parse_partner_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     is_object = F.json_object_keys(F.col(line_col)).isNotNull()
     cid_text, cid_num = text["customer_id"], num["customer_id"]
     customer_id = F.when(cid_num.isNotNull(), cid_num).when(
-        cid_text.rlike(r"^[0-9]+$"), cid_text.try_cast("bigint"))
+        cid_text.rlike(r"^[0-9]+\z"), cid_text.try_cast("bigint"))
     ts_num, ts_text = num["event_timestamp"], text["event_timestamp"]
     event_time = F.when(ts_num.isNotNull(), F.timestamp_micros(F.round(ts_num * 1_000_000).cast("bigint"))) \
                   .otherwise(parse_event_time(ts_text))

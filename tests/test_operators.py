@@ -58,7 +58,7 @@ def test_clean_customers_sample_row_and_blank_keys(spark):
 def test_parse_event_time_formats_and_offsets(spark):
     vals = ["2024-01-01T23:30:00-05:00", "2026-03-28 23:55:38", "2026-03-11T01:59:03.948Z",
             "2026-03-01T15:27:37+01:00", "", "nope", "2026-02-30 10:00:00", "2026-03-01", None,
-            "2026-03-01 10:00:00 UTC"]
+            "2026-03-01 10:00:00 UTC", "2026-03-01T10:00:00Z\n", " 2026-03-01 10:00:00"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     out = df.select(parse_event_time("s").alias("t")).select("t", utc_date("t").alias("d")).collect()
     assert out[0]["d"] == dt.date(2024, 1, 2)
