@@ -74,7 +74,10 @@ def write_refined_events(refined: DataFrame, path: str, extra_partitions: Sequen
 
 
 def read_refined_events(spark: SparkSession, path: str) -> DataFrame:
-    return ordered(spark.read.parquet(path), REFINED_EVENT_COLUMNS)
+    """Read a refined batch; date partition columns stay DATE even when every value is NULL."""
+    df = spark.read.parquet(path)
+    df = df.withColumns({c: F.col(c).cast("date") for c in ("event_date", "batch_date") if c in df.columns})
+    return ordered(df, REFINED_EVENT_COLUMNS)
 
 
 def refine_events_job(spark: SparkSession, raw: DataFrame, path: str, now: Column) -> DataFrame:

@@ -63,8 +63,8 @@ def refine_partner_job(spark: SparkSession, lines: DataFrame, path: str) -> tupl
     refined, quarantine = refine_partner_lines(lines)
     refined.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/refined")
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    return (spark.read.parquet(f"{path}/refined").select(*REFINED_PARTNER_COLUMNS),
-            spark.read.parquet(f"{path}/quarantine"))
+    refined_back = spark.read.parquet(f"{path}/refined").withColumn("event_date", F.col("event_date").cast("date"))
+    return refined_back.select(*REFINED_PARTNER_COLUMNS), spark.read.parquet(f"{path}/quarantine")
 
 
 def refine_partner_events_query(spark: SparkSession, root: str, run_date: str = "2026-03-14") -> DataFrame:

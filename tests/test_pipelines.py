@@ -246,3 +246,10 @@ def test_merge_events_counts_and_rejects_bad_keys(spark, raw, target, tmp_path):
     with pytest.raises(SourceKeyError):
         ev.merge_events(spark, refined.unionByName(refined), target, str(tmp_path / "m2"))
     assert not (tmp_path / "m2").exists()
+
+
+def test_refined_batch_with_only_unparsable_times_keeps_date_type(spark, tmp_path):
+    raw = spark.createDataFrame([raw_row(9, 1, "click", "nope", "2026-03-09")], RAW)
+    out = ev.refine_events_job(spark, raw, str(tmp_path / "r"), now())
+    assert dict(out.dtypes)["event_date"] == "date"
+    assert out.collect()[0]["event_date"] is None
