@@ -161,7 +161,9 @@ def test_country_partition_round_trip(spark, feed, tmp_path):
 
 def test_basic_job_keeps_untrimmed_keys(spark, feed, tmp_path):
     out = cu.refine_customers_basic_job(spark, feed, str(tmp_path / "b"), now())
-    assert sorted(r["customer_id"] for r in out.collect()) == sorted([" C1 ", "C1", "C2", "  ", "C3"])
+    got = {r["customer_id"]: r for r in out.collect()}
+    assert sorted(got) == sorted([" C1 ", "C1", "C2", "  ", "C3"])
+    assert got[" C1 "]["country"] == " us" and got["C3"]["country"] == "01" and got["C2"]["country"] is None
 
 
 def test_customer_backfill_equals_daily_replay(spark, feed, cust_target, tmp_path):
