@@ -73,14 +73,23 @@ NULL_COUNTS_PER_COLUMN_SQL = " UNION ALL ".join(
 
 
 def duplicate_event_ids_query(spark: SparkSession, root: str) -> DataFrame:
-    """event_id values (NULL as one group) seen more than once, with batches and versions."""
+    """event_id values (NULL as one group) seen more than once, with batches and versions.
+
+    Two narrow aggregations instead of one with two distinct counts: rows and
+    batches come from (event_id, batch_date) counts (a two-column scan), and
+    versions from distinct (event_id, version) pairs. Both end hash-partitioned
+    by event_id, so the NULL-safe join between them needs no further shuffle.
+    """
     df = event_feed(spark, root)
     version = F.struct("customer_id", "event_type", "event_timestamp", "payload")
-    return (df.groupBy("event_id").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct("batch_date").alias("batches"),
-                F.count_distinct(version).alias("versions"))
-            .filter(F.col("rows") > 1))
+    by_batch = (df.groupBy("event_id", "batch_date").agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("event_id").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("batches"))
+                .filter(F.col("rows") > 1).alias("b"))
+    by_version = (df.select("event_id", version.alias("_v")).distinct()
+                  .groupBy("event_id").agg(F.count(F.lit(1)).alias("versions")).alias("v"))
+    joined = by_batch.join(by_version, F.col("b.event_id").eqNullSafe(F.col("v.event_id")))
+    return joined.select(F.col("b.event_id").alias("event_id"), F.col("rows").cast("long").alias("rows"),
+                         "batches", "versions")
 
 
 DUPLICATE_EVENT_IDS_SQL = """
