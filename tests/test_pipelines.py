@@ -217,7 +217,7 @@ def test_clustered_files_are_sorted(spark, tmp_path):
 
 
 def test_partner_lines_validation(spark):
-    # Made-up partner channel lines for this test.
+    # Made-up partner channel lines for this test, some deliberately broken.
     lines = [
         '{"event_id": 1, "customer_id": 7, "event_type": "click", "event_timestamp": "2026-03-01 10:00:00"}',
         '{"event_id": 2, "customer_id": "8", "event_timestamp": 1772359200}',

@@ -34,6 +34,7 @@ def test_inferred_scan_reports_missing_columns(spark, tmp_path):
 
 
 def test_inferred_scan_keeps_corrupt_lines(spark, tmp_path):
+    # Made-up event lines for this test, one deliberately broken.
     write_lines(str(tmp_path / "a.jsonl"), [ev(1), "{broken", "", '{"event_id": 2, "customer_id": "7"}'])
     df = json_files.scan_json_inferred(spark, str(tmp_path / "a.jsonl"))
     rows = df.collect()
@@ -44,6 +45,7 @@ def test_inferred_scan_keeps_corrupt_lines(spark, tmp_path):
 
 def test_declared_scan_types_and_file_path(spark, tmp_path):
     root = str(tmp_path)
+    # Made-up partner lines for this test, with wrong types and a deliberately broken line.
     write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl",
                 ['{"event_id": 5, "customer_id": 7, "event_type": "x", "event_timestamp": 1772359200, "extra": 1}',
                  '{"event_id": "five", "customer_id": "7"}', "{broken", "   "])
@@ -134,7 +136,7 @@ def test_folder_stream_applies_each_folder_once(spark, tmp_path):
 
 def test_partner_stream_lines_and_quarantine(spark, tmp_path):
     root = str(tmp_path)
-    # Made-up partner lines for this test.
+    # Made-up partner lines for this test, one deliberately broken.
     write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl", [ev(1), "{broken", "", ev(2)], mtime=1_000)
     write_lines(f"{root}/raw/partner/2026-03-02/p.jsonl", [ev(2), ev(3, ts="nope")], mtime=2_000)
     incremental.partner_streams(spark, f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c")
@@ -157,7 +159,7 @@ def test_empty_file_reports_every_required_column(spark, tmp_path):
 
 def test_declared_customer_read_keeps_rows_with_bad_values(spark, tmp_path):
     from curato.schemas import RAW_CUSTOMER
-    # Made-up customer records for this test.
+    # Made-up customer records for this test, one deliberately broken.
     write_lines(str(tmp_path / "c.jsonl"), ['{"customer_id": 7, "name": "a", "updated_at": "nope"}',
                                            '{"customer_id": "C8", "updated_at": "2026-03-01T10:00:00Z"}',
                                            "{broken"])
@@ -171,7 +173,7 @@ def test_declared_customer_read_keeps_rows_with_bad_values(spark, tmp_path):
 def test_partner_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     root = str(tmp_path)
     args = (f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c")
-    # Made-up partner lines for this test.
+    # Made-up partner lines for this test, one deliberately broken.
     write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl", [ev(1), ev(2), "{broken"], mtime=1_000)
     incremental.partner_streams(spark, *args)
     write_lines(f"{root}/raw/partner/2026-03-05/p.jsonl", [ev(2), ev(3), ""], mtime=2_000)
