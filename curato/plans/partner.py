@@ -146,3 +146,22 @@ SELECT batch_date, count(*) AS lines,
             THEN CAST(json_extract_string(obj, '$.event_id') AS BIGINT) END) AS BIGINT) AS duplicates_removed
 FROM v GROUP BY batch_date
 """
+
+
+def publish_partner_events_query(spark: SparkSession, root: str, run_date: str = "2026-03-14",
+                                 as_of: str = "2026-03-29 00:00:00") -> DataFrame:
+    """Refine one day of partner lines and publish the usable events into the curated events.
+
+    The refined partner batch goes through the same staging, five checks and
+    upsert by event_id as the main channel's batch; on a failed check the
+    curated table is returned unchanged.
+    """
+    from curato.functions.time import run_date_literal, timestamp_literal
+    from curato.plans import events as ev
+    from curato.plans.common import table
+    from curato.session import new_work_dir
+    work = new_work_dir(spark, f"partner-publish-{run_date}")
+    lines = table(spark, root, "event_lines").filter(F.col("batch_date") == run_date_literal(run_date))
+    refined, _ = refine_partner_job(spark, lines, work)
+    result = ev.publish_events(spark, refined, table(spark, root, "event_target"), work, timestamp_literal(as_of))
+    return result.table

@@ -181,3 +181,17 @@ def test_backfill_preview_agrees_with_gate_and_refine(spark, sf001):
             assert p["rows"] == g["observed"] == p["would_insert"] + p["would_update"]
         if g["check"] == "gate":
             assert p["gate_passed"] == (len(p["failed_checks"]) == 0)
+
+
+def test_publish_partner_events_follows_its_gate(spark, sf001):
+    from curato.functions.time import timestamp_literal
+    from curato.operators.quality import collect_report, event_gate_report, gate_passed
+    out = partner.publish_partner_events_query(spark, sf001)
+    target = spark.read.parquet(f"{sf001}/event_target.parquet")
+    refined = partner.refine_partner_events_query(spark, sf001)
+    passed = gate_passed(collect_report(event_gate_report(refined, timestamp_literal("2026-03-29 00:00:00"))))
+    if passed:
+        keys = target.select("event_id").union(refined.select("event_id")).distinct()
+        assert out.count() == keys.count() == out.select("event_id").distinct().count()
+    else:
+        assert out.exceptAll(target).count() == 0 and target.exceptAll(out).count() == 0

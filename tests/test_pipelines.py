@@ -255,3 +255,18 @@ def test_refined_batch_with_only_unparsable_times_keeps_date_type(spark, tmp_pat
     out = ev.refine_events_job(spark, raw, str(tmp_path / "r"), now())
     assert dict(out.dtypes)["event_date"] == "date"
     assert out.collect()[0]["event_date"] is None
+
+
+def test_partner_batch_publishes_through_event_gate(spark, target, tmp_path):
+    # Made-up partner channel lines for this test.
+    lines = ['{"event_id": 1, "customer_id": "10", "event_type": "click", "event_timestamp": "2026-03-01 10:00:00"}',
+             '{"event_id": 5, "customer_id": 12, "event_type": "login", "event_timestamp": 1772359200}',
+             '{"event_id": 5, "customer_id": 12, "event_type": "login", "event_timestamp": 1772359200}']
+    df = spark.createDataFrame([("p", i + 1, line) for i, line in enumerate(lines)],
+                               "file_path string, line_no int, line string")
+    refined, _ = partner.refine_partner_job(spark, df, str(tmp_path / "p"))
+    res = ev.publish_events(spark, refined, target, str(tmp_path / "w"), as_of())
+    assert res.published
+    got = {r["event_id"]: (r["customer_id"], r["event_type"]) for r in res.table.collect()}
+    assert got == {1: (10, "click"), 5: (12, "login"), 100: (1, "click")}
+    assert res.counts == {"inserted": 1, "updated": 1, "untouched": 1, "result_rows": 3}
