@@ -79,3 +79,19 @@ def test_latest_per_key_matches_model(spark, rows):
         if k not in best or rank > best[k][0]:
             best[k] = (rank, (k, u, seq))
     assert got == sorted(v[1] for v in best.values())
+
+
+text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("aBcß É\t @.-")), max_size=6))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(text, text, text, text), max_size=12))
+def test_cleaning_is_idempotent_and_keeps_key_case(spark, rows):
+    from curato.operators.clean import clean_customers
+    df = spark.createDataFrame([(*r, None) for r in rows],
+                               "customer_id string, name string, email string, country string, updated_at timestamp")
+    once = clean_customers(df)
+    twice = clean_customers(once)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    expected_keys = sorted(k.strip(" ") for k, *_ in rows if k is not None and k.strip(" ") != "")
+    assert sorted(r["customer_id"] for r in once.collect()) == expected_keys
