@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 
 # Row bound under which a side may be broadcast.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# Bound on the stored (compressed Parquet) size of a materialized side to broadcast.
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def materialize_at(df: DataFrame, name: str = "side") -> tuple[DataFrame, str]:
+    """As ``materialize``, also returning the folder written."""
+    from curato.session import new_work_dir
+    path = f"{new_work_dir(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), path
 
 
 def materialize(df: DataFrame, name: str = "side") -> DataFrame:
@@ -27,10 +37,7 @@ def materialize(df: DataFrame, name: str = "side") -> DataFrame:
     whole feed; the row count comes from Parquet metadata. (A reliable RDD
     checkpoint would compute the plan twice, once to count and once to save.)
     """
-    from curato.session import new_work_dir
-    path = f"{new_work_dir(df.sparkSession, name)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize_at(df, name)[0]
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -39,14 +46,19 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                      derived: bool = False) -> tuple[DataFrame, bool]:
+                      derived: bool = False,
+                      max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
     """(df with a broadcast hint, True) when its size is proven small, else (df, False).
 
     ``derived`` marks a side computed by aggregations or windows; it is
-    materialized first so that checking its size does not compute it twice.
+    materialized first so that checking its size does not compute it twice,
+    and then its stored bytes are bounded as well as its rows.
     """
     if derived:
-        df = materialize(df)
+        from curato.sources import fs
+        df, path = materialize_at(df)
+        if fs.total_bytes(df.sparkSession, path) > max_bytes:
+            return df, False
     if row_count_at_most(df, max_rows):
         return F.broadcast(df), True
     return df, False

@@ -38,3 +38,9 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never a caller's input)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (all files, recursively)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())

@@ -273,3 +273,18 @@ def test_upsert_observes_change_counts(spark, broadcast_rows):
     out = upsert(target, source, EVENT_SPEC, source_rows=broadcast_rows, counts=counts)
     out.write.format("noop").mode("overwrite").save()
     assert counts.get() == {"inserted": 1, "updated": 1, "untouched": 2, "result_rows": 4}
+
+
+def test_bounded_broadcast_checks_rows_and_stored_bytes(spark):
+    from curato.operators.joins import bounded_broadcast
+    small = spark.range(10).withColumn("v", F.lit("x"))
+    _, ok = bounded_broadcast(small, max_rows=10)
+    assert ok
+    _, ok = bounded_broadcast(small, max_rows=9)
+    assert not ok
+    wide = spark.range(2000).withColumn("v", F.repeat(F.col("id").cast("string"), 200))
+    _, ok = bounded_broadcast(wide.groupBy("id").agg(F.max("v").alias("v")), max_rows=10_000, derived=True,
+                              max_bytes=1024)
+    assert not ok
+    side, ok = bounded_broadcast(small.groupBy("id").count(), max_rows=100, derived=True)
+    assert ok and side.count() == 10
