@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # Largest source (rows) that an upsert broadcasts. A curated-table update row
 # is a handful of columns, so this keeps the broadcast well under 100 MB.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# When the source's stored size is known, it must also stay under this bound.
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 class SourceKeyError(ValueError):
@@ -130,12 +132,16 @@ def _flags() -> tuple[Column, Column]:
 def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
            source_rows: int | None = None,
            broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-           counts: MergeCounts | None = None) -> DataFrame:
+           counts: MergeCounts | None = None,
+           source_bytes: int | None = None,
+           broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Apply ``source`` to ``target`` by ``spec.key`` and return the merged table.
 
     ``source`` must already have unique non-NULL keys (see
-    ``require_unique_keys``, which also yields ``source_rows``). With
-    ``counts``, the change counts are observed during the first action.
+    ``require_unique_keys``, which also yields ``source_rows``). The source
+    is broadcast only when its row count, and its stored size when given as
+    ``source_bytes``, are within the bounds. With ``counts``, the change
+    counts are observed during the first action.
     """
     types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     src_cols = sorted({spec.key, *spec.update_cols, *spec.insert_cols}
@@ -145,7 +151,9 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in src_cols],
                       F.lit(True).alias("_s_present"))
     on = F.col(f"_t_{spec.key}") == F.col(f"_s_{spec.key}")
-    if source_rows is not None and source_rows <= broadcast_max_rows:
+    small = (source_rows is not None and source_rows <= broadcast_max_rows
+             and (source_bytes is None or source_bytes <= broadcast_max_bytes))
+    if small:
         kept_joined = t.join(F.broadcast(s), on, "left")
         if counts is not None:
             counts.broadcast = True
