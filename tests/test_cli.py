@@ -97,3 +97,23 @@ def test_events_incremental_resumes(spark, tmp_path, capsys):
     from curato.streaming.incremental import VersionedTable
     table = VersionedTable(spark, f"{root}/state/curated", spark.read.parquet(target)).current()
     assert sorted((r["event_id"], r["event_type"]) for r in table.collect()) == [(1, "click"), (2, "login")]
+
+
+def test_customers_backfill_applies_dates_in_order(spark, tmp_path, capsys):
+    root = str(tmp_path)
+    target = f"{root}/curated/v0"
+    spark.createDataFrame([("C1", "a", None, "US", None)],
+                          "customer_id string, name string, email string, country string, updated_at timestamp") \
+        .write.parquet(target)
+    write_lines(f"{root}/raw/2026-03-01/a.jsonl", [
+        {"customer_id": " C1 ", "name": "first", "updated_at": "2026-03-01T00:00:00Z", "seq": 1},
+        {"customer_id": "C2", "name": "new", "seq": 2}])
+    write_lines(f"{root}/raw/2026-03-03/a.jsonl", [
+        {"customer_id": "C1", "name": "older but later", "updated_at": "2025-01-01T00:00:00Z", "seq": 3}])
+    args = ["customers-backfill", "--raw-root", f"{root}/raw", "--target", target, "--output", f"{root}/bf",
+            "--start", "2026-03-01", "--end", "2026-03-03"]
+    assert cli.main(args, spark) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["failed_dates"] == ["2026-03-02"]
+    got = {r["customer_id"]: (r["name"], r["country"]) for r in spark.read.parquet(f"{root}/bf/curated").collect()}
+    assert got == {"C1": ("older but later", "US"), "C2": ("new", None)}
