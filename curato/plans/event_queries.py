@@ -622,3 +622,26 @@ def event_backfill_preview_query(spark: SparkSession, root: str, as_of: str = DE
     return (verdict.join(changes, "batch_date", "left")
             .select("batch_date", "gate_passed", "failed_checks",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "would_insert", "would_update")]))
+
+
+def event_merge_value_changes_query(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Of the curated rows a publish of ``run_date`` would update, how many change value, per column.
+
+    An upsert counts a matched key as updated even when the source repeats
+    the target's values (a resend); this report separates real changes.
+    NULLs compare as equal. The refined batch is broadcast when its stored
+    size is proven small, so the curated table streams through unshuffled.
+    """
+    from curato.operators.joins import bounded_broadcast
+    cols = ("customer_id", "event_type", "event_timestamp")
+    source = refined_batch_view(spark, root, run_date).select(
+        "event_id", *[F.col(c).alias(f"_s_{c}") for c in cols])
+    source, _ = bounded_broadcast(source, derived=True)
+    matched = event_target(spark, root).join(source, "event_id", "inner")
+    differs = {c: ~F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols}
+    any_change = differs["customer_id"] | differs["event_type"] | differs["event_timestamp"]
+    return matched.agg(
+        F.count(F.lit(1)).alias("updated_keys"),
+        F.count_if(any_change).alias("changed_rows"),
+        F.count_if(~any_change).alias("unchanged_rows"),
+        *[F.count_if(differs[c]).alias(f"changed_{c}") for c in cols])

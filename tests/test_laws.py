@@ -195,3 +195,14 @@ def test_publish_partner_events_follows_its_gate(spark, sf001):
         assert out.count() == keys.count() == out.select("event_id").distinct().count()
     else:
         assert out.exceptAll(target).count() == 0 and target.exceptAll(out).count() == 0
+
+
+def test_merge_value_changes_partition_the_updated_keys(spark, sf001):
+    out = eq.event_merge_value_changes_query(spark, sf001).collect()[0]
+    summary = eq.merge_change_summary_query(spark, sf001).collect()[0]
+    assert out["updated_keys"] == summary["updated"]
+    assert out["changed_rows"] + out["unchanged_rows"] == out["updated_keys"]
+    for c in ("changed_customer_id", "changed_event_type", "changed_event_timestamp"):
+        assert 0 <= out[c] <= out["changed_rows"]
+    assert max(out["changed_customer_id"], out["changed_event_type"], out["changed_event_timestamp"]) \
+        <= out["changed_rows"] <= out["changed_customer_id"] + out["changed_event_type"] + out["changed_event_timestamp"]
