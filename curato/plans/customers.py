@@ -127,8 +127,9 @@ def publish_customers(spark: SparkSession, staging: DataFrame, run_date, target:
             raise QualityGateError(report)
         return PublishResult(target, report, False)
     source = batch.select("customer_id", "name", "email", "country", "updated_at")
-    stats = require_unique_keys(source, "customer_id")
-    merged = upsert(target, source, spec, source_rows=stats["rows"])
+    # A passing gate has proven the keys non-NULL and unique; its row count sizes the merge.
+    rows = next(r["observed"] for r in report if r["check"] == "row_count")
+    merged = upsert(target, source, spec, source_rows=rows)
     out = f"{work}/curated"
     return PublishResult(_write_merged(spark, merged, out), report, True, out)
 
