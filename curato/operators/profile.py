@@ -61,10 +61,14 @@ def approx_quantiles_per_group(df: DataFrame, by: Sequence[str], value: Column,
     """Row count and approximate quantiles of ``value`` per group.
 
     Each quantile is a value of the group whose rank is within
-    ``n / accuracy`` of the exact rank. Rows with a NULL value are skipped.
+    ``n / accuracy`` of the exact rank. Rows with a NULL value are skipped by
+    the aggregates themselves (no filter before them, which the optimizer
+    would push below any redistribution and so evaluate ``value`` twice); a
+    group with no value at all gives no row.
     """
-    v = df.select(*by, value.alias("_v")).filter(F.col("_v").isNotNull())
+    v = df.select(*by, value.alias("_v"))
     agg = v.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("_v").alias("n"),
         F.percentile_approx("_v", list(quantiles), accuracy).alias("_q"))
-    return agg.select(*by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(quantiles))])
+    return (agg.filter(F.col("n") > 0)
+            .select(*by, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(quantiles))]))

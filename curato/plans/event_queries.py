@@ -175,10 +175,12 @@ def approx_event_lag_quantiles_query(spark: SparkSession, root: str) -> DataFram
 
 def late_arrival_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Rows per batch date by days between the event's own UTC date and the batch date."""
+    # Unparsable times fall in a NULL lag group whose count of times is 0; dropping it after the
+    # aggregation keeps the parse from being duplicated below the input spread.
     df = event_feed(spark, root, spread=True).withColumn("_ts", parse_event_time("event_timestamp"))
-    return (df.filter(F.col("_ts").isNotNull())
-              .withColumn("lag_days", F.datediff("batch_date", utc_date("_ts")).cast("int"))
-              .groupBy("batch_date", "lag_days").agg(F.count(F.lit(1)).alias("rows")))
+    counted = (df.withColumn("lag_days", F.datediff("batch_date", utc_date("_ts")).cast("int"))
+               .groupBy("batch_date", "lag_days").agg(F.count("_ts").alias("rows")))
+    return counted.filter(F.col("rows") > 0)
 
 
 LATE_ARRIVAL_REPORT_SQL = f"""
