@@ -69,15 +69,18 @@ def events_per_country_day_query(spark: SparkSession, root: str,
     events are first reduced to distinct (customer, date, event_id), folding
     resends and copies before the join's shuffle.
     """
+    # Rows without a parsable time are dropped after the aggregation (their group counts 0),
+    # not by a filter that the optimizer would push into the scan, parsing every time twice.
     ev = (events_with_key(spark, root).filter(F.col("event_id").isNotNull())
           .withColumn("event_date", utc_date(parse_event_time("event_timestamp")))
-          .filter(F.col("event_date").isNotNull())
           .select("_ekey", "event_date", "event_id"))
     customers, broadcast = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
     if not broadcast:
         ev = ev.distinct()
     joined = ev.join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
-    return joined.groupBy("country", "event_date").agg(F.count_distinct("event_id").alias("events"))
+    dated_id = F.when(F.col("event_date").isNotNull(), F.col("event_id"))
+    counted = joined.groupBy("country", "event_date").agg(F.count_distinct(dated_id).alias("events"))
+    return counted.filter(F.col("events") > 0)
 
 
 EVENTS_PER_COUNTRY_DAY_SQL = f"""
