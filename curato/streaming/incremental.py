@@ -41,8 +41,13 @@ MARKER_SCHEMA = T.StructType([
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap (set before a stateful query first starts)."""
+    """Keep large streaming state off the JVM heap (set before a stateful query first starts).
+
+    Changelog checkpointing uploads only the changed keys at each commit
+    instead of state snapshots.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int,
