@@ -212,10 +212,8 @@ def refine_customers_basic_query(spark: SparkSession, root: str, now=None) -> Da
 
 def _staging_through(spark: SparkSession, root: str, run_date: str, work: str) -> DataFrame:
     """A staging table holding the refined output of every ingestion date up to ``run_date``."""
-    feed = customer_feed(spark, root)
-    dates = [r[0] for r in feed.select("ingestion_date").distinct().collect()
-             if str(r[0]) <= str(run_date)]
-    return cu.load_staging_dates(spark, feed, sorted(dates), f"{work}/staging", F.current_timestamp())
+    through = F.col("ingestion_date") <= run_date_literal(run_date)
+    return cu.load_staging_dates(spark, customer_feed(spark, root), through, f"{work}/staging", F.current_timestamp())
 
 
 def customer_quality_gate_query(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

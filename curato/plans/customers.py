@@ -153,15 +153,18 @@ def run_customers_daily(spark: SparkSession, batch: DataFrame, run_date, staging
     return result
 
 
-def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.date], path: str,
+def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.date] | Column, path: str,
                        now: Column) -> DataFrame:
     """Refine several ingestion dates in one job into a staging table partitioned by date.
 
+    ``dates`` is a list of dates or a predicate on ``ingestion_date``.
     Staging is read one date at a time, so the date is its only partition
     column; a date's rows are spread over several files by adaptive
     rebalancing rather than written by one task.
     """
-    in_range = feed.filter(F.col("ingestion_date").isin(*[run_date_literal(d) for d in dates]))
+    chosen = dates if isinstance(dates, Column) else F.col("ingestion_date").isin(
+        *[run_date_literal(d) for d in dates])
+    in_range = feed.filter(chosen)
     refined = refine_customers(in_range, None, now, by=("ingestion_date",))
     (refined.hint("rebalance", "ingestion_date").write.mode("overwrite")
      .partitionBy("ingestion_date").parquet(path))
