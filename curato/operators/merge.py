@@ -207,3 +207,25 @@ def merge_change_counts(target: DataFrame, source: DataFrame, key: str,
             F.count_if(F.col("_s") & F.col("_t")).alias("updated"),
             F.count_if(F.col("_t") & F.col("_s").isNull()).alias("untouched"))
     return counts.withColumn("result_rows", F.col("inserted") + F.col("updated") + F.col("untouched"))
+
+
+def table_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row comparing two versions of a keyed table: inserted, deleted, changed and unchanged keys.
+
+    A key in both versions is changed when any of ``columns`` differs, NULLs
+    comparing as equal. Both versions are shuffled once on the key.
+    """
+    o = old.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_o_{c}") for c in columns],
+                   F.lit(True).alias("_in_old"))
+    n = new.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_n_{c}") for c in columns],
+                   F.lit(True).alias("_in_new"))
+    j = o.join(n, "_k", "full_outer")
+    both = F.col("_in_old").isNotNull() & F.col("_in_new").isNotNull()
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | ~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}"))
+    return j.agg(
+        F.count_if(F.col("_in_old").isNull()).alias("inserted"),
+        F.count_if(F.col("_in_new").isNull()).alias("deleted"),
+        F.count_if(both & differs).alias("changed"),
+        F.count_if(both & ~differs).alias("unchanged"))

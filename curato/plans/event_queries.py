@@ -647,3 +647,16 @@ def event_merge_value_changes_query(spark: SparkSession, root: str, run_date: st
         F.count_if(any_change).alias("changed_rows"),
         F.count_if(~any_change).alias("unchanged_rows"),
         *[F.count_if(differs[c]).alias(f"changed_{c}") for c in cols])
+
+
+def event_publish_diff_query(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Difference between the curated events before and after publishing ``run_date``.
+
+    Inserted, deleted (always 0 for an upsert), changed and unchanged keys; a
+    publish held back by its gate shows no change.
+    """
+    from curato.operators.merge import table_diff
+    before = event_target(spark, root)
+    after = publish_events_query(spark, root, run_date, as_of)
+    return table_diff(before, after, "event_id", ("customer_id", "event_type", "event_timestamp"))

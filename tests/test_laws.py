@@ -206,3 +206,16 @@ def test_merge_value_changes_partition_the_updated_keys(spark, sf001):
         assert 0 <= out[c] <= out["changed_rows"]
     assert max(out["changed_customer_id"], out["changed_event_type"], out["changed_event_timestamp"]) \
         <= out["changed_rows"] <= out["changed_customer_id"] + out["changed_event_type"] + out["changed_event_timestamp"]
+
+
+def test_publish_diff_agrees_with_change_summary(spark, sf001):
+    diff = eq.event_publish_diff_query(spark, sf001).collect()[0]
+    summary = eq.merge_change_summary_query(spark, sf001).collect()[0]
+    target_rows = spark.read.parquet(f"{sf001}/event_target.parquet").count()
+    assert diff["deleted"] == 0
+    if diff["inserted"] or diff["changed"]:
+        assert diff["inserted"] == summary["inserted"]
+        assert diff["changed"] + diff["unchanged"] == target_rows
+        assert diff["changed"] <= summary["updated"]
+    else:
+        assert diff["unchanged"] == target_rows

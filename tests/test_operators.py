@@ -288,3 +288,11 @@ def test_bounded_broadcast_checks_rows_and_stored_bytes(spark):
     assert not ok
     side, ok = bounded_broadcast(small.groupBy("id").count(), max_rows=100, derived=True)
     assert ok and side.count() == 10
+
+
+def test_table_diff_counts(spark):
+    from curato.operators.merge import table_diff
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, "c", "y")], "id long, a string, b string")
+    new = spark.createDataFrame([(1, "a", None), (2, "b", "z"), (4, "d", None)], "id long, a string, b string")
+    r = table_diff(old, new, "id", ("a", "b")).collect()[0]
+    assert (r["inserted"], r["deleted"], r["changed"], r["unchanged"]) == (1, 1, 1, 1)

@@ -270,3 +270,13 @@ def test_partner_batch_publishes_through_event_gate(spark, target, tmp_path):
     got = {r["event_id"]: (r["customer_id"], r["event_type"]) for r in res.table.collect()}
     assert got == {1: (10, "click"), 5: (12, "login"), 100: (1, "click")}
     assert res.counts == {"inserted": 1, "updated": 1, "untouched": 1, "result_rows": 3}
+
+
+def test_republishing_a_batch_changes_nothing(spark, raw, target, tmp_path):
+    from curato.operators.merge import table_diff
+    refined = ev.refine_events_job(spark, batch(raw, "2026-03-01"), str(tmp_path / "r"), now())
+    once = ev.publish_events(spark, refined, target, str(tmp_path / "w1"), as_of()).table
+    twice = ev.publish_events(spark, refined, once, str(tmp_path / "w2"), as_of()).table
+    r = table_diff(once, twice, "event_id", ("customer_id", "event_type", "event_timestamp")).collect()[0]
+    assert (r["inserted"], r["deleted"], r["changed"]) == (0, 0, 0)
+    assert r["unchanged"] == once.count()
