@@ -135,10 +135,10 @@ v AS (
   FROM p)
 SELECT batch_date, count(*) AS lines,
        CAST(count_if(reason IS NOT NULL) AS BIGINT) AS quarantined,
-       CAST(count_if(reason = 'not_json_object') AS BIGINT) AS not_json_object,
-       CAST(count_if(reason = 'bad_event_id') AS BIGINT) AS bad_event_id,
-       CAST(count_if(reason = 'bad_customer_id') AS BIGINT) AS bad_customer_id,
-       CAST(count_if(reason = 'bad_timestamp') AS BIGINT) AS bad_timestamp,
+       CAST(count_if(COALESCE(reason = 'not_json_object', false)) AS BIGINT) AS not_json_object,
+       CAST(count_if(COALESCE(reason = 'bad_event_id', false)) AS BIGINT) AS bad_event_id,
+       CAST(count_if(COALESCE(reason = 'bad_customer_id', false)) AS BIGINT) AS bad_customer_id,
+       CAST(count_if(COALESCE(reason = 'bad_timestamp', false)) AS BIGINT) AS bad_timestamp,
        CAST(count_if(reason IS NULL) AS BIGINT) AS usable_lines,
        count(DISTINCT CASE WHEN reason IS NULL THEN CAST(json_extract_string(obj, '$.event_id') AS BIGINT) END)
          AS distinct_event_ids,
