@@ -44,6 +44,16 @@ def duck_sf001(sf001):
     return duck_views(sf001)
 
 
+@pytest.fixture(scope="session")
+def sf0001():
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def duck_sf0001(sf0001):
+    return duck_views(sf0001)
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     """The small tables with NULLs, repeated rows and repeated keys, when present beside the scales."""
