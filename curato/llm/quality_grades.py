@@ -21,7 +21,7 @@ from curato.llm import text_arrays
 from curato.llm.work import ship_package, stored
 
 # Hashed features; rated documents to learn from at most; passes over them; documents for each update; learning rate.
-FEATURES, TRAINING_ROWS, PASSES, BATCH, RATE = 1 << 17, 10_000, 4, 32, 0.5
+FEATURES, TRAINING_ROWS, PASSES, BATCH, RATE = 1 << 17, 5_000, 8, 32, 0.5
 LONGEST, REPEATED = 4, 0
 
 

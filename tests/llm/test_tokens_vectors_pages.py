@@ -80,7 +80,7 @@ def page(title, paragraphs, extra=""):
     return (f"<html><head><title>{title}</title><style>p{{}}</style></head><body class=page><header><p>Site name</p></header>"
             f"<nav><ul><li><a href='/a'>Home</a><li><a>News</a></ul></nav>{extra}"
             f"<div class='content'><h1>{title}</h1>" + "".join(f"<p>{p}" for p in paragraphs) +
-            "<p>Read more on our site</p></div><div id='comments'><p>First!</p></div><form>Name <input></form>"
+            "<div>Read more on our site</div></div><div id='comments'><p>First!</p></div><form>Name <input></form>"
             "<script>if (a < b) x('</p>')</script><footer>&copy; 2020</footer></body></html>")
 
 
