@@ -123,15 +123,19 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
     repeats = lines.join(first.where("n > 1").select("line", "first"), "line").where(
         F.struct("doc_id", "place") != F.col("first"))
-    places = repeats.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
+    places = repeats.groupBy(F.col("doc_id").alias("later_id"), F.col("first.doc_id").alias("first_id")).agg(
         F.collect_list(F.struct("place", F.col("first.place").alias("first_place"))).alias("places"))
-    sources = places.join(texts.select(F.col("doc_id").alias("first_id"), "text"), "first_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("text", "places")).alias("sources"))
+    # Both joins below take the same columns and rows of the texts, so Spark shuffles these once.
+    keyed = docs.where(F.col(id_col).isNotNull())
+    first = keyed.select(id_col, text_col)
+    sources = places.join(first, places["first_id"] == first[id_col]).groupBy("later_id").agg(
+        F.collect_list(F.struct(first[text_col].alias("text"), "places")).alias("sources"))
+    rows = keyed.join(sources, keyed[id_col] == sources["later_id"], "left")
     others = [f for f in docs.schema.fields if f.name != text_col]
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.struct(*[f"`{f.name}`" for f in others]).alias("others"),
-                       F.col(text_col).alias("text")).join(sources, "doc_id", "left")
     kind = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in others)
-    cut = rows.select("others", "text", "sources").mapInArrow(
-        _cut_batches, f"others struct<{kind}>, text string, removed_words long, removed_runs long")
-    return cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns],
-                      "removed_words", "removed_runs")
+    cut = rows.select(F.struct(*[keyed[f"`{f.name}`"] for f in others]).alias("others"), keyed[text_col].alias("text"), "sources") \
+        .mapInArrow(_cut_batches, f"others struct<{kind}>, text string, removed_words long, removed_runs long")
+    cut = cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns],
+                     "removed_words", "removed_runs")
+    nothing = F.lit(0).cast("long")
+    return cut.union(docs.where(F.col(id_col).isNull()).withColumns({"removed_words": nothing, "removed_runs": nothing}))
