@@ -78,29 +78,30 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others, texts, sources = batch.columns
         out, removed, count = [], [], []
         for i in range(len(texts)):
-            matched = sources[i].as_py() or []
-            found = text_arrays.words(texts[i:i + 1]) if matched else None
-            runs = []
-            for source in matched:
-                other = text_arrays.words(pa.array([source["text"]]))
-                runs += shared_runs(found.hashes, other.hashes, [(p["place"], p["first_place"]) for p in source["places"]])
+            matched, runs = sources[i].as_py() or [], []
+            if matched:
+                found = text_arrays.words(pa.array([texts[i].as_py(), *(source["text"] for source in matched)]))
+                own, *others_words = np.split(found.hashes, found.first[1:-1])
+                for source, other in zip(matched, others_words):
+                    runs += shared_runs(own, other, [(p["place"], p["first_place"]) for p in source["places"]])
             if not runs:
                 out.append(texts[i].as_py())
                 removed.append(0)
                 count.append(0)
                 continue
-            change = np.zeros(len(found.hashes) + 1, np.int64)
+            change = np.zeros(len(own) + 1, np.int64)
             for start, stop in runs:
                 change[start] += 1
                 change[stop] -= 1
             gone = np.cumsum(change)[:-1] > 0
             # A word goes with the white space after it.
-            edges = np.append(found.starts, len(found.data))
-            kept = np.ones(len(found.data), bool)
+            size = found.offsets[1]
+            edges = np.append(found.starts[:len(own)], size)
+            kept = np.ones(size, bool)
             turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
             for start, stop in turns:
                 kept[edges[start]:edges[stop]] = False
-            out.append(found.data[kept].tobytes().decode())
+            out.append(found.data[:size][kept].tobytes().decode())
             removed.append(int(gone.sum()))
             count.append(len(turns))
         yield pa.RecordBatch.from_arrays([others, pa.array(out, pa.string()), pa.array(removed, pa.int64()),
@@ -121,7 +122,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     lines = stored(texts.where("doc_id is not null and text is not null").mapInArrow(
         _fingerprint_batches, "line long, doc_id long, place int"), "lines")
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    repeats = lines.join(first.where("n > 1").select("line", "first"), "line").where(
+    # As a table of its own, so that Spark can split a line that very many documents hold over several tasks.
+    first = stored(first.where("n > 1").select("line", "first"), "first-lines")
+    repeats = lines.join(first, "line").where(
         F.struct("doc_id", "place") != F.col("first"))
     places = repeats.groupBy(F.col("doc_id").alias("later_id"), F.col("first.doc_id").alias("first_id")).agg(
         F.collect_list(F.struct("place", F.col("first.place").alias("first_place"))).alias("places"))
