@@ -29,9 +29,9 @@ from curato.operators.quality import QualityGateError
 from curato.operators.validate import MissingColumnsError
 from curato.plans import customers as cu
 from curato.plans import events as ev
-from curato.schemas import CUSTOMER_FEED, RAW_EVENT
+from curato.schemas import CUSTOMER_FEED, RAW_EVENT, REQUIRED_EVENT_COLUMNS
 from curato.session import build_session
-from curato.sources.json_files import scan_run_date
+from curato.sources.json_files import scan_json_inferred, scan_run_date
 
 log = logging.getLogger("curato")
 
@@ -39,6 +39,8 @@ FAILURES = (QualityGateError, MissingColumnsError, SourceKeyError, cu.GuardError
 
 
 def events_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
+    # A declared schema fills missing columns with NULL, so the files' own columns are checked first.
+    scan_json_inferred(spark, f"{args.raw_root}/{args.run_date}", REQUIRED_EVENT_COLUMNS)
     raw = scan_run_date(spark, args.raw_root, args.run_date, RAW_EVENT, relative_to=args.raw_root) \
         .withColumn("batch_date", run_date_literal(args.run_date))
     target = spark.read.parquet(args.target)

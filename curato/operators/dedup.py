@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key; which one is open.
+    """Keep one whole row per key: the greatest by its other columns, compared in their order.
 
-    Uses Spark's deduplication aggregate, which combines map-side before the
-    shuffle, so a resend storm on one key shrinks to one row per task first.
+    The choice depends on the rows alone, not on how they are partitioned, so
+    a backfill keeps the same rows as the daily runs it stands for. The
+    aggregate combines map-side before the shuffle, so a resend storm on one
+    key shrinks to one row per task first.
     """
-    return df.dropDuplicates(list(keys))
+    rest = [f for f in df.schema.fields if f.name not in keys]
+    if not rest:
+        return df.distinct()
+    row = F.struct(*[F.col(f"`{f.name}`") for f in rest])
+    # Maps have no order of their own.
+    has_map = any("map<" in f.dataType.simpleString() for f in rest)
+    best = F.max_by(row, F.to_json(row)) if has_map else F.max(row)
+    chosen = df.groupBy(*keys).agg(best.alias("_row"))
+    return chosen.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

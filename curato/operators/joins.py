@@ -41,8 +41,8 @@ def materialize(df: DataFrame, name: str = "side") -> DataFrame:
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True if ``df`` has at most ``max_rows`` rows; counted in the tasks, for stored tables from their metadata."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
@@ -71,16 +71,16 @@ def join_dimension(large: DataFrame, dim: DataFrame, on, how: str = "inner",
     return large.join(side, on, how)
 
 
-def hot_keys(df: DataFrame, key: Column, min_share: float, max_keys: int = 1000) -> DataFrame:
+def hot_keys(df: DataFrame, key: Column, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, found in one pass with a frequent-items sketch.
 
     At most ``1 / min_share`` keys can qualify, so the result is small by
     construction and safe to broadcast.
     """
-    k = min(max_keys, int(1 / min_share) + 1)
+    k = int(1 / min_share) + 1
     summary = df.select(key.alias("_hk")).agg(
         F.count(F.lit(1)).alias("_total"),
-        F.expr(f"approx_top_k(_hk, {k}, 100000)").alias("_top"))
+        F.expr(f"approx_top_k(_hk, {k}, {max(100_000, 10 * k)})").alias("_top"))
     return (summary.select("_total", F.explode("_top").alias("_item"))
             .filter(F.col("_item.count") >= F.col("_total") * F.lit(min_share))
             .select(F.col("_item.item").alias("_hot_key")))
@@ -93,8 +93,8 @@ def salted_sides(large: DataFrame, small: DataFrame, large_key: Column, small_ke
     A hot key is one with at least ``min_share`` of the large side's rows
     (default ``1 / (4 n)``, so at most ``4 n`` keys qualify and the hot-key
     list is small by construction). Its large-side rows get a salt in
-    ``[0, n)`` from a hash of the row and its position, so even exact copies
-    spread; its small-side rows are replicated ``n`` times. Other keys use
+    ``[0, n)`` from its position, so even exact copies spread and no other
+    column is read; its small-side rows are replicated ``n`` times. Other keys use
     salt 0 and are not replicated.
     """
     share = min_share if min_share is not None else 1.0 / (4 * n)
@@ -104,8 +104,7 @@ def salted_sides(large: DataFrame, small: DataFrame, large_key: Column, small_ke
            .join(hot, F.col("_jk").eqNullSafe(F.col("_hot_key")), "left")
            .withColumn("_salt_l", F.when(
                F.col("_hot_key").isNotNull(),
-               F.pmod(F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in large.columns]),
-                      F.lit(n))).otherwise(F.lit(0)).cast("int"))
+               F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n))).otherwise(F.lit(0)).cast("int"))
            .drop("_hot_key"))
     rep = (small.withColumn("_sk", small_key)
            .join(hot, F.col("_sk").eqNullSafe(F.col("_hot_key")), "left")

@@ -37,13 +37,16 @@ def quarantine_split(df: DataFrame, rules: Mapping[str, Column],
 
 def write_split(df: DataFrame, rules: Mapping[str, Column], path: str,
                 col: str = "failed_rules", extra_partitions: tuple[str, ...] = (),
-                drop: tuple[str, ...] = ()) -> tuple[str, str]:
+                drop: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Write valid and quarantined rows in one pass, to ``path/route=valid`` and ``path/route=quarantine``.
 
-    Returns the two folder paths. Both sides come from a single scan of the
-    input; the quarantine keeps each raw row with its broken-rule names.
+    Returns both sides as read back; a side without rows is empty. Both come
+    from a single scan of the input; the quarantine keeps each raw row with its
+    broken-rule names.
     """
     tagged = tag_rules(df, rules, col).drop(*drop).withColumn(
         ROUTE_COL, F.when(F.size(col) > 0, F.lit("quarantine")).otherwise(F.lit("valid")))
     (tagged.write.mode("overwrite").partitionBy(ROUTE_COL, *extra_partitions).parquet(path))
-    return f"{path}/{ROUTE_COL}=valid", f"{path}/{ROUTE_COL}=quarantine"
+    written = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    valid = written.filter(F.col(ROUTE_COL) == "valid").drop(ROUTE_COL, col)
+    return valid, written.filter(F.col(ROUTE_COL) == "quarantine").drop(ROUTE_COL)

@@ -173,7 +173,7 @@ def quarantine_customers_query(spark: SparkSession, root: str) -> DataFrame:
     with_code = feed.join(codes, F.upper(strip_spaces("country")) == F.col("_code"), "left")
     work = new_work_dir(spark, "customer-quarantine")
     _, quarantine = write_split(with_code, customer_rules(), f"{work}/split", drop=("_code",))
-    return spark.read.parquet(quarantine).select(*FEED_COLUMNS, "failed_rules")
+    return quarantine.select(*FEED_COLUMNS, "failed_rules")
 
 
 QUARANTINE_CUSTOMERS_SQL = """

@@ -442,7 +442,7 @@ def quarantine_events_query(spark: SparkSession, root: str) -> DataFrame:
     """Raw events that break a row rule, with the rule names; valid rows are written beside them."""
     work = new_work_dir(spark, "event-quarantine")
     _, quarantine = write_split(event_feed(spark, root, spread=True), event_rules(), f"{work}/split")
-    return spark.read.parquet(quarantine).select(*EVENT_FEED_COLUMNS, "failed_rules")
+    return quarantine.select(*EVENT_FEED_COLUMNS, "failed_rules")
 
 
 QUARANTINE_EVENTS_SQL = f"""
@@ -547,9 +547,8 @@ def run_events_daily_quarantined_query(spark: SparkSession, root: str, run_date:
     as_of_col = as_of_literal(as_of)
     rules = {"null_event_type": F.col("event_type").isNull(),
              "future_event": F.col("event_timestamp") > as_of_col}
-    valid_path, _ = write_split(refined.withColumn("run_date", run_date_literal(run_date)), rules,
-                                f"{work}/split")
-    valid = spark.read.parquet(valid_path)
+    valid, _ = write_split(refined.withColumn("run_date", run_date_literal(run_date)), rules,
+                           f"{work}/split")
     result = ev.publish_events(spark, valid, event_target(spark, root), work, as_of_col)
     return result.table
 

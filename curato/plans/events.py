@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curato.functions.time import parse_event_time, run_date_literal, utc_date
 from curato.operators.clean import add_audit_columns, filter_not_null
@@ -74,17 +75,16 @@ def write_refined_events(refined: DataFrame, path: str, extra_partitions: Sequen
     return write_partitioned(refined, path, (*extra_partitions, "event_date"))
 
 
-def read_refined_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read a refined batch; date partition columns stay DATE even when every value is NULL."""
-    df = spark.read.parquet(path)
-    df = df.withColumns({c: F.col(c).cast("date") for c in ("event_date", "batch_date") if c in df.columns})
-    return ordered(df, REFINED_EVENT_COLUMNS)
+def read_refined_events(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a refined batch written with ``schema``; a batch without rows has no files and is empty."""
+    return ordered(spark.read.schema(schema).parquet(path), REFINED_EVENT_COLUMNS)
 
 
 def refine_events_job(spark: SparkSession, raw: DataFrame, path: str, now: Column) -> DataFrame:
     """Refine one run date's raw batch, write it to ``path`` and return the written table."""
-    write_refined_events(refine_events(raw, now), path)
-    return read_refined_events(spark, path)
+    refined = refine_events(raw, now)
+    write_refined_events(refined, path)
+    return read_refined_events(spark, path, refined.schema)
 
 
 @dataclass
@@ -112,7 +112,7 @@ def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, w
     gate the result is ``target`` unchanged (or ``QualityGateError``).
     """
     staging = load_staging(refined, f"{work}/staging")
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(refined.schema).parquet(staging)
     report, stats = event_gate_with_key_stats(staged, as_of)
     if not gate_passed(report):
         if raise_on_failure:
@@ -168,9 +168,9 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
     """
     lit_dates = [run_date_literal(d) for d in dates]
     in_range = raw.filter(F.col("batch_date").isin(*lit_dates))
-    refined_path = write_partitioned(refine_events(in_range, now, ("batch_date",)),
-                                     f"{work}/refined", ("batch_date",))
-    refined = read_refined_events(spark, refined_path)
+    refined = refine_events(in_range, now, ("batch_date",))
+    refined_path = write_partitioned(refined, f"{work}/refined", ("batch_date",))
+    refined = read_refined_events(spark, refined_path, refined.schema)
     report = collect_report(event_gate_report(refined, as_of, ("batch_date",)))
     passed = {r["batch_date"] for r in report if r["check"] == "gate" and r["passed"]}
     failed = sorted(set(dates) - passed)

@@ -31,6 +31,12 @@ def events_with_key(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("_ekey", customer_key_from_number("customer_id")))
 
 
+def customer_events(spark: SparkSession, root: str) -> DataFrame:
+    """The joined columns of events that carry a customer number; negative numbers stand for no customer."""
+    columns = [c for c in EVENT_JOIN_COLUMNS if c != "country"]
+    return events_with_key(spark, root).filter(F.col("customer_id") >= 0).select(*columns, "_ekey")
+
+
 def events_join_customers_query(spark: SparkSession, root: str,
                                 max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Every raw event of a known customer with that customer's country.
@@ -40,7 +46,7 @@ def events_join_customers_query(spark: SparkSession, root: str,
     customer's partition.
     """
     customers, _ = bounded_broadcast(customer_countries(spark, root), max_broadcast_rows, derived=True)
-    joined = events_with_key(spark, root).join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
+    joined = customer_events(spark, root).join(customers, F.col("_ekey") == F.col("_ckey"), "inner")
     return joined.select(*EVENT_JOIN_COLUMNS)
 
 
@@ -48,6 +54,7 @@ EVENTS_JOIN_CUSTOMERS_SQL = f"""
 WITH {CURRENT_CUSTOMERS_CTE}
 SELECT e.event_id, e.customer_id, e.event_type, e.batch_date, c.country
 FROM event_feed e JOIN current c ON 'C' || CAST(e.customer_id AS VARCHAR) = c.customer_id
+WHERE e.customer_id >= 0
 """
 
 EVENTS_JOIN_CUSTOMERS_SALTED_SQL = EVENTS_JOIN_CUSTOMERS_SQL
@@ -55,7 +62,7 @@ EVENTS_JOIN_CUSTOMERS_SALTED_SQL = EVENTS_JOIN_CUSTOMERS_SQL
 
 def events_join_customers_salted_query(spark: SparkSession, root: str, n: int = 32) -> DataFrame:
     """The same join as a shuffle join in which each hot customer's events are spread over ``n`` tasks."""
-    joined = join_salted(events_with_key(spark, root), customer_countries(spark, root),
+    joined = join_salted(customer_events(spark, root), customer_countries(spark, root),
                          F.col("_ekey"), F.col("_ckey"), n)
     return joined.select(*EVENT_JOIN_COLUMNS)
 

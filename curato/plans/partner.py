@@ -28,12 +28,16 @@ def parse_partner_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse lines and add the typed values plus ``reason`` (NULL for a usable line)."""
     text = F.from_json(F.col(line_col), PARTNER_TEXT_SCHEMA)
     num = F.from_json(F.col(line_col), PARTNER_NUMBER_SCHEMA)
-    is_object = F.json_object_keys(F.col(line_col)).isNotNull()
+    # As the only element of an array, so that text after the object is noticed.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), "array<string>")) == 1
+    is_object = F.json_object_keys(F.col(line_col)).isNotNull() & F.coalesce(alone, F.lit(False))
     cid_text, cid_num = text["customer_id"], num["customer_id"]
     customer_id = F.when(cid_num.isNotNull(), cid_num).when(
         cid_text.rlike(r"^[0-9]+\z"), cid_text.try_cast("bigint"))
     ts_num, ts_text = num["event_timestamp"], text["event_timestamp"]
-    event_time = F.when(ts_num.isNotNull(), F.timestamp_micros(F.round(ts_num * 1_000_000).cast("bigint"))) \
+    # Numbers outside the years 1 to 9999, and NaN, are no times.
+    seconds = F.when(ts_num.between(-62_135_596_800, 253_402_300_799), ts_num)
+    event_time = F.when(ts_num.isNotNull(), F.timestamp_micros(F.round(seconds * 1_000_000).try_cast("bigint"))) \
                   .otherwise(parse_event_time(ts_text))
     parsed = lines.withColumns({
         "_obj": is_object, "event_id": text["event_id"], "customer_id": customer_id,
@@ -63,8 +67,8 @@ def refine_partner_job(spark: SparkSession, lines: DataFrame, path: str) -> tupl
     refined, quarantine = refine_partner_lines(lines)
     refined.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/refined")
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    refined_back = spark.read.parquet(f"{path}/refined").withColumn("event_date", F.col("event_date").cast("date"))
-    return refined_back.select(*REFINED_PARTNER_COLUMNS), spark.read.parquet(f"{path}/quarantine")
+    refined_back = spark.read.schema(refined.schema).parquet(f"{path}/refined")
+    return refined_back.select(*REFINED_PARTNER_COLUMNS), spark.read.schema(quarantine.schema).parquet(f"{path}/quarantine")
 
 
 def refine_partner_events_query(spark: SparkSession, root: str, run_date: str = "2026-03-14") -> DataFrame:

@@ -56,7 +56,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files)
               .option("latestFirst", "false")
-              .option("maxFileAge", "3650d"))
+              .option("maxFileAge", "365000d"))  # however old a file is when it lands, it counts
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)

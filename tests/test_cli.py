@@ -22,7 +22,10 @@ def test_events_daily_publishes_and_fails_cleanly(spark, tmp_path):
         {"event_id": 1, "customer_id": 10, "event_type": "click", "event_timestamp": "2026-03-01 10:00:00"},
         {"event_id": 2, "customer_id": 11, "event_type": "login", "event_timestamp": "2026-03-01T10:00:00Z"}])
     write_lines(f"{root}/raw/2026-03-02/a.jsonl", [
-        {"event_id": 3, "customer_id": 12, "event_timestamp": "2026-03-02 10:00:00"}])
+        {"event_id": 3, "customer_id": 12, "event_timestamp": "2026-03-02 10:00:00"},
+        {"event_id": 4, "customer_id": 12, "event_type": "login", "event_timestamp": "2026-03-02 10:00:00"}])
+    write_lines(f"{root}/raw/2026-03-03/a.jsonl", [
+        {"event_id": 5, "customer_id": 12, "event_timestamp": "2026-03-03 10:00:00"}])
     args = ["events-daily", "--raw-root", f"{root}/raw", "--refined-root", f"{root}/refined", "--target", target]
     assert cli.main(args + ["--output", f"{root}/curated/v1", "--run-date", "2026-03-01"], spark) == 0
     got = sorted((r["event_id"], r["event_type"]) for r in spark.read.parquet(f"{root}/curated/v1/curated").collect())
@@ -30,6 +33,9 @@ def test_events_daily_publishes_and_fails_cleanly(spark, tmp_path):
     assert cli.main(args + ["--output", f"{root}/curated/v2", "--run-date", "2026-03-02"], spark) == 1
     assert not os.path.exists(f"{root}/curated/v2/curated")
     assert os.path.exists(f"{root}/refined/2026-03-02")
+    # A batch in which no event has a required column is refused before it is refined.
+    assert cli.main(args + ["--output", f"{root}/curated/v3", "--run-date", "2026-03-03"], spark) == 1
+    assert not os.path.exists(f"{root}/refined/2026-03-03")
     assert [r["event_type"] for r in spark.read.parquet(target).collect()] == ["stale"]
 
 
