@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curato.llm import text_arrays
-from curato.llm.work import ship_package, stored
+from curato.llm.work import bounded_sample, ship_package, stored
 
 # Hashed features; rated documents to learn from at most; passes over them; documents for each update; learning rate.
 FEATURES, TRAINING_ROWS, PASSES, BATCH, RATE = 1 << 17, 5_000, 8, 32, 0.5
@@ -106,8 +106,8 @@ def quality_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", t
     learns from it.
     """
     ship_package(docs.sparkSession)
-    sample = ratings.where(F.col(grade_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(grade_col).cast("long").alias("grade")).orderBy(F.xxhash64("id"), "id", "grade").limit(rows)
+    sample = bounded_sample(ratings.where(F.col(grade_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(grade_col).cast("long").alias("grade")), rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return stored(texts.join(F.broadcast(sample), "id").orderBy("id", "text").select("text", "grade").coalesce(1).mapInArrow(
         _train_batches, "weights array<float>, thresholds array<double>, levels array<long>"), "quality-model")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curato.llm import text_arrays
-from curato.llm.work import ship_package, stored
+from curato.llm.work import bounded_sample, ship_package, stored
 
 # Hashed features; labelled documents to learn from at most; passes over them; documents for each update.
 FEATURES, TRAINING_ROWS, PASSES, BATCH = 1 << 20, 20_000, 8, 16
@@ -92,8 +92,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     Labels other than 0 and 1 are left out. The sample depends on the ids alone, and one task learns from it.
     """
     ship_package(docs.sparkSession)
-    sample = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id", "label").limit(rows)
+    sample = bounded_sample(labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")), rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return stored(texts.join(F.broadcast(sample), "id").orderBy("id", "text").select("text", "label").coalesce(1).mapInArrow(
         _train_batches, "feature long, weight double"), "toxicity-model")

@@ -7,6 +7,7 @@ import tempfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curato.session import new_work_dir
 from curato.sources.fs import delete_own
@@ -48,3 +49,13 @@ def ship_package(spark: SparkSession) -> None:
                                       package.parent, package.name)
         spark.sparkContext.addPyFile(archive)
         _shipped.add(app)
+
+
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """Up to ``rows`` rows of ``df``, chosen by a hash of their values in its first column.
+
+    Rows that cannot be among them are left out before the sort, so the sort stays small for any table.
+    """
+    draw = F.xxhash64(df.columns[0])
+    share = min(1.0, 2 * rows / max(1, df.count()))
+    return df.where(draw.cast("double") <= 2.0**64 * share - 2.0**63).orderBy(draw, *df.columns).limit(rows)
