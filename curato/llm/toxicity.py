@@ -20,9 +20,7 @@ from curato.llm.work import bounded_sample, ship_package, stored
 # Hashed features; labelled documents to learn from at most; passes over them; documents for each update.
 FEATURES, TRAINING_ROWS, PASSES, BATCH = 1 << 20, 20_000, 8, 16
 # Learning rate, its smoothing, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 5.0, 0.1
-# Toxic documents are few; each counts as several others.
-TOXIC_WEIGHT = 4.0
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 5.0, 0.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +60,7 @@ def train(texts: list[tuple[np.ndarray, int]]) -> np.ndarray:
             used, place = np.unique(at, return_inverse=True)
             w = weights(used)
             score = 1 / (1 + np.exp(-np.clip(np.bincount(owner, w[place]), -30, 30)))
-            label = np.array([y for _, y in part])
-            error = (score - label) * np.where(label == 1, TOXIC_WEIGHT, 1.0)
-            gradient = np.bincount(place, error[owner])
+            gradient = np.bincount(place, (score - [y for _, y in part])[owner])
             rate = (np.sqrt(n[used] + gradient ** 2) - np.sqrt(n[used])) / ALPHA
             z[used] += gradient - rate * w
             n[used] += gradient ** 2
