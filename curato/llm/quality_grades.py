@@ -109,7 +109,7 @@ def quality_model(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", t
     sample = bounded_sample(ratings.where(F.col(grade_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(grade_col).cast("long").alias("grade")), rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return stored(texts.join(F.broadcast(sample), "id").orderBy("id", "text").select("text", "grade").coalesce(1).mapInArrow(
+    return stored(texts.join(F.broadcast(sample), "id").orderBy("id", F.xxhash64("text")).select("text", "grade").coalesce(1).mapInArrow(
         _train_batches, "weights array<float>, thresholds array<double>, levels array<long>"), "quality-model")
 
 

@@ -91,7 +91,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = bounded_sample(labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")), rows)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return stored(texts.join(F.broadcast(sample), "id").orderBy("id", "text").select("text", "label").coalesce(1).mapInArrow(
+    return stored(texts.join(F.broadcast(sample), "id").orderBy("id", F.xxhash64("text")).select("text", "label").coalesce(1).mapInArrow(
         _train_batches, "feature long, weight double"), "toxicity-model")
 
 
