@@ -3,7 +3,8 @@
 A passage seldom starts where a line does, so a line here is any stretch of ``LINE`` words. The smallest hash in every
 window of lines is a fingerprint; two documents that share ``MIN_WORDS`` words in a row always share one. Each
 fingerprint is joined with the first document and place that holds it, and the match is extended both ways as far as
-the words agree. Runs of ``MIN_WORDS`` words or more are deleted, and their first occurrence stays.
+the words agree. Where that first holder does not share the whole window, a later document may: such windows are joined
+among themselves, whole. Runs of ``MIN_WORDS`` words or more are deleted, and their first occurrence stays.
 """
 
 from __future__ import annotations
@@ -56,58 +57,105 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                  pa.array((at - found.first[owner]).astype(np.int32))], names=["line", "doc_id", "place"])
 
 
-def shared_runs(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Runs of at least ``MIN_WORDS`` words around matching places of two texts, as word positions in the first."""
-    runs: dict[int, list[tuple[int, int]]] = {}
-    for at, other in places:
-        shift = at - other
-        if any(a <= at < b for a, b in runs.get(shift, ())):
-            continue
-        low, high = max(0, shift), min(len(words), len(others) + shift)
-        differ = np.flatnonzero(words[low:high] != others[low - shift:high - shift]) + low
-        next_one = np.searchsorted(differ, at)
-        start = differ[next_one - 1] + 1 if next_one else low
-        stop = differ[next_one] if next_one < len(differ) else high
-        if stop - start >= MIN_WORDS:
-            runs.setdefault(shift, []).append((int(start), int(stop)))
-    return [run for found in runs.values() for run in found]
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two stretches have in common from their beginning."""
+    n, done, step = min(len(a), len(b)), 0, 64
+    while done < n:
+        differ = np.flatnonzero(a[done:min(n, done + step)] != b[done:min(n, done + step)])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = done + step, step * 2
+    return n
+
+
+def shared_stretches(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """For each pair of matching places of two texts, the place in the first and the words around it that agree."""
+    found, last = [], {}
+    for at, other in sorted(places):
+        start, stop = last.get(at - other, (0, 0))
+        if not start <= at < stop:
+            start = at - _agreeing(words[:at][::-1], others[:other][::-1])
+            stop = at + _agreeing(words[at:], others[other:])
+            last[at - other] = start, stop
+        found.append((at, start, stop))
+    return found
+
+
+def unsettled_windows(words: np.ndarray, stretches: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Windows of ``MIN_WORDS`` words, as hash and place, that the first holder of their fingerprint does not hold."""
+    reach = MIN_WORDS - LINE
+    last = len(words) - MIN_WORDS
+    around = [(at, max(0, at - reach), min(at, last), start, stop) for at, start, stop in stretches]
+    around = [x for x in around if x[1] <= x[2] and not (x[3] <= x[1] and x[2] + MIN_WORDS <= x[4])]
+    if not around:
+        return []
+    lines, windows = text_arrays.chained(words, LINE), text_arrays.chained(words, MIN_WORDS).view(np.int64)
+    lowest = _slide(lines, reach + 1, np.minimum)
+    out: dict[int, int] = {}
+    for at, low, high, start, stop in around:
+        places = np.arange(low, high + 1)
+        open_ones = (lowest[places] == lines[at]) & ~((places >= start) & (places + MIN_WORDS <= stop))
+        out.update((int(place), int(windows[place])) for place in places[open_ones])
+    return [(window, place) for place, window in out.items()]
+
+
+def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, hashes, texts, sources = batch.columns
+        runs, unsettled = [], []
+        for i in range(len(texts)):
+            matched = sources[i].as_py()
+            found = text_arrays.words(pa.array([texts[i].as_py(), *(source["text"] for source in matched)]))
+            own, *others = np.split(found.hashes, found.first[1:-1])
+            # A row that repeats another's id has its own words, so places beyond them are the other's.
+            stretches = [x for source, other in zip(matched, others) for x in shared_stretches(own, other, [
+                (p["place"], p["first_place"]) for p in source["places"]
+                if p["place"] + LINE <= len(own) and p["first_place"] + LINE <= len(other)])]
+            runs.append([{"start": a, "stop": b} for a, b in sorted({x[1:] for x in stretches}) if b - a >= MIN_WORDS])
+            unsettled.append([{"window": w, "place": p} for w, p in unsettled_windows(own, stretches)])
+        yield pa.RecordBatch.from_arrays(
+            [ids, hashes, pa.array(runs, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))),
+             pa.array(unsettled, pa.list_(pa.struct({"window": pa.int64(), "place": pa.int32()})))],
+            names=["doc_id", "text_hash", "runs", "unsettled"])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        others, texts, sources = batch.columns
+        others, texts, runs = batch.columns
         out, removed, count = [], [], []
         for i in range(len(texts)):
-            matched, runs = sources[i].as_py() or [], []
-            if matched:
-                found = text_arrays.words(pa.array([texts[i].as_py(), *(source["text"] for source in matched)]))
-                own, *others_words = np.split(found.hashes, found.first[1:-1])
-                for source, other in zip(matched, others_words):
-                    runs += shared_runs(own, other, [(p["place"], p["first_place"]) for p in source["places"]])
-            if not runs:
+            if not runs[i].is_valid:
                 out.append(texts[i].as_py())
                 removed.append(0)
                 count.append(0)
                 continue
-            change = np.zeros(len(own) + 1, np.int64)
-            for start, stop in runs:
-                change[start] += 1
-                change[stop] -= 1
+            found = text_arrays.words(texts.slice(i, 1))
+            change = np.zeros(len(found.hashes) + 1, np.int64)
+            for part in runs[i].as_py():
+                change[part["start"]] += 1
+                change[part["stop"]] -= 1
             gone = np.cumsum(change)[:-1] > 0
             # A word goes with the white space after it.
-            size = found.offsets[1]
-            edges = np.append(found.starts[:len(own)], size)
-            kept = np.ones(size, bool)
+            edges = np.append(found.starts, len(found.data))
+            kept = np.ones(len(found.data), bool)
             turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
             for start, stop in turns:
                 kept[edges[start]:edges[stop]] = False
-            out.append(found.data[:size][kept].tobytes().decode())
+            out.append(found.data[kept].tobytes().decode())
             removed.append(int(gone.sum()))
             count.append(len(turns))
         yield pa.RecordBatch.from_arrays([others, pa.array(out, pa.string()), pa.array(removed, pa.int64()),
                                           pa.array(count, pa.int64())], names=["others", "text", "removed_words", "removed_runs"])
 
 
+def _later_holders(held: DataFrame, key: str, place: list[str], name: str) -> DataFrame:
+    """Rows whose ``key`` an earlier place holds too, with that place as ``first``."""
+    first = held.groupBy(key).agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("n"))
+    # As a table of its own, so that Spark can split a key that very many documents hold over several tasks.
+    first = stored(first.where("n > 1").select(key, "first"), name)
+    return held.join(first, key).where(F.struct(*place) != F.col("first"))
+
+
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with later repeats cut from their texts, plus ``removed_words`` and ``removed_runs``.
 
@@ -119,25 +167,30 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ship_package(docs.sparkSession)
     docs = docs.drop("removed_words", "removed_runs")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    lines = stored(texts.where("doc_id is not null and text is not null").mapInArrow(
-        _fingerprint_batches, "line long, doc_id long, place int"), "lines")
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    # As a table of its own, so that Spark can split a line that very many documents hold over several tasks.
-    first = stored(first.where("n > 1").select("line", "first"), "first-lines")
-    repeats = lines.join(first, "line").where(
-        F.struct("doc_id", "place") != F.col("first"))
-    places = repeats.groupBy(F.col("doc_id").alias("later_id"), F.col("first.doc_id").alias("first_id")).agg(
+    texts = texts.where("doc_id is not null and text is not null")
+    lines = stored(texts.mapInArrow(_fingerprint_batches, "line long, doc_id long, place int"), "lines")
+    places = _later_holders(lines, "line", ["doc_id", "place"], "first-lines").groupBy(
+        F.col("doc_id").alias("later_id"), F.col("first.doc_id").alias("first_id")).agg(
         F.collect_list(F.struct("place", F.col("first.place").alias("first_place"))).alias("places"))
     # Both joins below take the same columns and rows of the texts, so Spark shuffles these once.
-    keyed = docs.where(F.col(id_col).isNotNull())
-    first = keyed.select(id_col, text_col)
-    sources = places.join(first, places["first_id"] == first[id_col]).groupBy("later_id").agg(
-        F.collect_list(F.struct(first[text_col].alias("text"), "places")).alias("sources"))
-    rows = keyed.join(sources, keyed[id_col] == sources["later_id"], "left")
+    sources = places.join(texts, places["first_id"] == texts["doc_id"]).groupBy("later_id").agg(
+        F.collect_list(F.struct("text", "places")).alias("sources"))
+    matches = stored(texts.join(sources, texts["doc_id"] == sources["later_id"]).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "text", "sources").mapInArrow(
+        _match_batches, "doc_id long, text_hash long, runs array<struct<start int, stop int>>, "
+                        "unsettled array<struct<window long, place int>>"), "matches")
+    windows = matches.select("doc_id", "text_hash", F.inline("unsettled"))
+    late = _later_holders(windows, "window", ["doc_id", "text_hash", "place"], "first-windows")
+    runs = matches.select("doc_id", "text_hash", F.inline("runs")).union(
+        late.select("doc_id", "text_hash", "place", F.col("place") + MIN_WORDS)).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("start", "stop")).alias("runs"))
     others = [f for f in docs.schema.fields if f.name != text_col]
     kind = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in others)
-    cut = rows.select(F.struct(*[keyed[f"`{f.name}`"] for f in others]).alias("others"), keyed[text_col].alias("text"), "sources") \
-        .mapInArrow(_cut_batches, f"others struct<{kind}>, text string, removed_words long, removed_runs long")
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.struct(*[F.col(f"`{f.name}`") for f in others]).alias("others"), F.col(text_col).alias("text"),
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    cut = rows.join(runs, ["doc_id", "text_hash"], "left").select("others", "text", "runs").mapInArrow(
+        _cut_batches, f"others struct<{kind}>, text string, removed_words long, removed_runs long")
     cut = cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns],
                      "removed_words", "removed_runs")
     nothing = F.lit(0).cast("long")

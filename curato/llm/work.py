@@ -28,7 +28,14 @@ def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """As ``stored``, with the folder, for callers that drop the table when a newer one replaces it."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    # Once the table is written, nothing reads the shuffles that led to it.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path), path
 
 

@@ -119,6 +119,18 @@ def test_repeated_passages_equals_brute_force(spark):
     assert len(found[44].text.split()) == 0 and found[44].removed_runs == 1
 
 
+def test_passage_is_cut_where_the_first_holder_of_its_words_shares_too_few(spark):
+    rng = random.Random(5)
+    words = text_of(rng, 160).split()
+    broken = [w if i % 45 else "other" for i, w in enumerate(words)]
+    rows = [(1, " ".join(broken)), (2, "one " + " ".join(words)), (3, " ".join(words[20:150]) + " three"),
+            (4, " ".join(broken[:44] + words[44:])), (5, " ".join(words[:60])), (5, " ".join(words[30:90]))]
+    found = repeated_passages.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    left = {i: n for i, n in repeated_words(rows).items() if i != 5}
+    assert {r.doc_id: r.removed_words for r in found if r.doc_id != 5} == left
+    assert [r.text for r in found if r.doc_id == 5] == ["", ""]
+
+
 def test_rows_without_id_keep_their_text(spark):
     text = text_of(random.Random(3), 90)
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text)], SCHEMA)
