@@ -20,6 +20,8 @@ from curato.llm import text_arrays
 from curato.llm.work import ship_package, stored
 
 MIN_WORDS, LINE = 50, 20
+# Words compared at once on either side of all places; longer matches are then followed one by one.
+NEAR = 64
 
 
 def _slide(x: np.ndarray, width: int, smaller: Callable) -> np.ndarray:
@@ -34,7 +36,7 @@ def _slide(x: np.ndarray, width: int, smaller: Callable) -> np.ndarray:
 def fingerprints(found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions (over all texts) of the smallest line in each window."""
     window = MIN_WORDS - LINE + 1
-    lines = text_arrays.chained(found.hashes, LINE)
+    lines = text_arrays.rolled(found.hashes, LINE)
     if len(lines) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     lowest = _slide(lines, window, np.minimum)
@@ -68,35 +70,55 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
-def shared_stretches(words: np.ndarray, others: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def _near(words: np.ndarray, others: np.ndarray, at: np.ndarray, other: np.ndarray, step: int) -> np.ndarray:
+    """How many of the next ``NEAR`` words agree from each pair of places on, forwards or backwards."""
+    ahead = np.arange(NEAR) * step
+    i, j = at[:, None] + ahead, other[:, None] + ahead
+    same = (i >= 0) & (i < len(words)) & (j >= 0) & (j < len(others))
+    same[same] = words[i[same]] == others[j[same]]
+    return np.where(same.all(1), NEAR, same.argmin(1))
+
+
+def shared_stretches(words: np.ndarray, others: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each pair of matching places of two texts, the place in the first and the words around it that agree."""
-    found, last = [], {}
-    for at, other in sorted(places):
-        start, stop = last.get(at - other, (0, 0))
-        if not start <= at < stop:
-            start = at - _agreeing(words[:at][::-1], others[:other][::-1])
-            stop = at + _agreeing(words[at:], others[other:])
-            last[at - other] = start, stop
-        found.append((at, start, stop))
-    return found
-
-
-def unsettled_windows(words: np.ndarray, stretches: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Windows of ``MIN_WORDS`` words, as hash and place, that the first holder of their fingerprint does not hold."""
-    reach = MIN_WORDS - LINE
-    last = len(words) - MIN_WORDS
-    around = [(at, max(0, at - reach), min(at, last), start, stop) for at, start, stop in stretches]
-    around = [x for x in around if x[1] <= x[2] and not (x[3] <= x[1] and x[2] + MIN_WORDS <= x[4])]
-    if not around:
-        return []
-    lines, windows = text_arrays.chained(words, LINE), text_arrays.chained(words, MIN_WORDS).view(np.int64)
+    out = []
+    for k in range(0, len(at), 4096):
+        here, there = at[k:k + 4096], other[k:k + 4096]
+        before, after = _near(words, others, here - 1, there - 1, -1), _near(words, others, here, there, 1)
+        start, stop, last = here - before, here + after, {}
+        for i in np.flatnonzero((before == NEAR) | (after == NEAR)):
+            x, y = int(here[i]), int(there[i])
+            low, high = last.get(x - y, (0, 0))
+            if not low <= x < high:
+                low, high = x - _agreeing(words[:x][::-1], others[:y][::-1]), x + _agreeing(words[x:], others[y:])
+                last[x - y] = low, high
+            start[i], stop[i] = low, high
+        out.append(np.stack([here, start, stop], 1))
+    return np.concatenate(out) if out else np.zeros((0, 3), np.int64)
+
+
+def unsettled_windows(words: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of ``MIN_WORDS`` words, as hashes and places, that the first holder of their fingerprint does not hold."""
+    at, start, stop = stretches.T
+    reach, last = MIN_WORDS - LINE, len(words) - MIN_WORDS
+    part = (start > np.maximum(0, at - reach)) | (stop < np.minimum(at, last) + MIN_WORDS)
+    if last < 0 or not part.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at, start, stop = (x[part, None] for x in (at, start, stop))
+    lines = text_arrays.rolled(words, LINE)
     lowest = _slide(lines, reach + 1, np.minimum)
-    out: dict[int, int] = {}
-    for at, low, high, start, stop in around:
-        places = np.arange(low, high + 1)
-        open_ones = (lowest[places] == lines[at]) & ~((places >= start) & (places + MIN_WORDS <= stop))
-        out.update((int(place), int(windows[place])) for place in places[open_ones])
-    return [(window, place) for place, window in out.items()]
+    place = at - np.arange(reach + 1)
+    unsettled = (place >= 0) & (place <= last) & ~((place >= start) & (place + MIN_WORDS <= stop))
+    unsettled &= lowest[np.clip(place, 0, last)] == lines[at]
+    places = np.unique(place[unsettled])
+    return text_arrays.rolled(words, MIN_WORDS)[places].view(np.int64), places
+
+
+def _lists(rows: list[tuple[np.ndarray, np.ndarray]], names: list[str], types: list[pa.DataType]) -> pa.Array:
+    """One list of structs for each pair of arrays."""
+    ends = np.cumsum([0, *(len(row[0]) for row in rows)])
+    columns = [pa.array(np.concatenate([row[i] for row in rows])).cast(kind) for i, kind in enumerate(types)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))
 
 
 def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,19 +126,24 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ids, hashes, texts, sources = batch.columns
         runs, unsettled = [], []
         for i in range(len(texts)):
-            matched = sources[i].as_py()
-            found = text_arrays.words(pa.array([texts[i].as_py(), *(source["text"] for source in matched)]))
+            matched = sources[i].values
+            found = text_arrays.words(pa.concat_arrays([texts.slice(i, 1), matched.field("text")]))
             own, *others = np.split(found.hashes, found.first[1:-1])
-            # A row that repeats another's id has its own words, so places beyond them are the other's.
-            stretches = [x for source, other in zip(matched, others) for x in shared_stretches(own, other, [
-                (p["place"], p["first_place"]) for p in source["places"]
-                if p["place"] + LINE <= len(own) and p["first_place"] + LINE <= len(other)])]
-            runs.append([{"start": a, "stop": b} for a, b in sorted({x[1:] for x in stretches}) if b - a >= MIN_WORDS])
-            unsettled.append([{"window": w, "place": p} for w, p in unsettled_windows(own, stretches)])
-        yield pa.RecordBatch.from_arrays(
-            [ids, hashes, pa.array(runs, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))),
-             pa.array(unsettled, pa.list_(pa.struct({"window": pa.int64(), "place": pa.int32()})))],
-            names=["doc_id", "text_hash", "runs", "unsettled"])
+            stretches = []
+            for places, other in zip(matched.field("places"), others):
+                at, there = (places.values.field(name).to_numpy().astype(np.int64) for name in ("place", "first_place"))
+                # Where rows share an id, some places belong to the other row's words.
+                inside = (at + LINE <= len(own)) & (there + LINE <= len(other))
+                stretches.append(shared_stretches(own, other, at[inside], there[inside]))
+            stretches = np.concatenate(stretches)
+            found_runs = np.unique(stretches[stretches[:, 2] - stretches[:, 1] >= MIN_WORDS, 1:], axis=0)
+            runs.append((found_runs[:, 0], found_runs[:, 1]))
+            unsettled.append(unsettled_windows(own, stretches))
+        if len(texts):
+            yield pa.RecordBatch.from_arrays(
+                [ids, hashes, _lists(runs, ["start", "stop"], [pa.int32()] * 2),
+                 _lists(unsettled, ["window", "place"], [pa.int64(), pa.int32()])],
+                names=["doc_id", "text_hash", "runs", "unsettled"])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,14 +78,19 @@ def groups(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         start = stop
 
 
-def _running(data: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Running sums from which ``_between`` takes the hash of any stretch of bytes."""
+def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
     global _powers
-    if len(_powers[0]) <= len(data):
-        _powers = tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), b, np.uint64)]))
+    if len(_powers[0]) <= n:
+        _powers = tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, b, np.uint64)]))
                         for b in (_BASE, pow(_BASE, -1, 2**64)))
+    return _powers
+
+
+def _running(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Running sums from which ``_between`` takes the hash of any stretch of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * _powers[0][:len(data)], out=sums[1:])
+    np.cumsum(table[data] * _powers_up_to(len(data))[0][:len(data)], out=sums[1:])
     return sums
 
 
@@ -154,6 +159,15 @@ def chained(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def rolled(hashes: np.ndarray, length: int) -> np.ndarray:
+    """As ``chained``, with other values and a cost that does not grow with ``length``."""
+    powers = _powers_up_to(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[0][:len(hashes)], out=sums[1:])
+    starts = np.arange(max(0, len(hashes) - length + 1))
+    return _between(sums, starts, starts + length)
+
+
 def shingles(found: Words, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Texts and hashes of all runs of ``length`` words; a text with fewer words gives its whole sequence.
 
