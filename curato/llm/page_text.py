@@ -6,8 +6,9 @@ result is the host's wrapper, a regular expression without alternatives such as
 Each slot also counts its pages and text and knows whether its text ever changes. Partial wrappers of
 many tasks align in the same way, so no task sees all pages of a large host.
 
-The wrapper then tells which slots hold the article: not those of menus, adverts, forms and the like, nor those with the
-same text on every page; of the rest, those in an article element or else in the element with the most text.
+The wrapper then tells which of the slots that a page fills hold its article: not those of menus, adverts, forms and the
+like, nor those with the same text on every page; of the rest, those in an article element or else in the element with the
+most text. As this is settled for each page, a host's pages may differ in their layout.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ _SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
                 "th": {"td", "th"}, "option": {"option"}}
 _NOT_TEXT = frozenset("nav footer aside form menu button dialog fieldset option".split())
 _ARTICLE = frozenset("article main articlebody".split())
+# Words that, beside one of these in a class name, id or role, tell of a list of articles.
+_LISTS = frozenset("archive card cards feed grid index item items list lists preview previews teaser teasers".split())
 # Words in class names, ids and roles that mark what stands beside the article.
 _BESIDE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                     "footer login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
@@ -141,12 +144,18 @@ def align(wrapper: list, items: list) -> list:
     return out
 
 
+def _holds_article(block: str) -> bool:
+    """Whether a block of a path is an article element or named as one."""
+    name, *words = block.split(".")
+    return name in _ARTICLE or not _ARTICLE.isdisjoint(words) and _LISTS.isdisjoint(words)
+
+
 def _beside(path: str) -> bool:
     """Whether a slot stands in a menu, advert, form or the like."""
     inside = False
     for part in path.split("/"):
         name, *words = part.split(".")
-        inside = inside or name in _ARTICLE or not _ARTICLE.isdisjoint(words)
+        inside = inside or _holds_article(part)
         frame = name in ("html", "body", "main", "article")
         if name in _NOT_TEXT or not frame and not _BESIDE.isdisjoint(words) or not inside and "header" in (name, *words):
             return True
@@ -154,20 +163,21 @@ def _beside(path: str) -> bool:
 
 
 def article(wrapper: list) -> list[list]:
-    """The slots of a wrapper that hold the article."""
-    slots = [slot for item in wrapper for slot in item[0] if not _beside(slot[0])]
-    inside = [s for s in slots if any(not _ARTICLE.isdisjoint(part.split(".")) for part in s[0].split("/"))]
+    """The slots that hold the article of the page whose blocks the wrapper names."""
+    slots = [slot for item in wrapper for slot in item[0] if slot[4] and not _beside(slot[0])]
+    inside = [s for s in slots if any(_holds_article(part) for part in s[0].split("/"))]
     changing = [s for s in inside or slots if s[3] is None or s[1] < FIXED_PAGES]
     slots = changing or inside or slots
     if inside:
         return slots
-    around: dict[str, int] = {}
-    for path, _, size, *_ in slots:
+    # A slot weighs as much as its usual text, however many pages have it.
+    around: dict[str, float] = {}
+    for path, pages, size, *_ in slots:
         parts = path.split("/")
         for depth in range(len(parts)):
             prefix = "/".join(parts[:depth]) + "/" * (depth > 0)
-            around[prefix] = around.get(prefix, 0) + size
-    wanted = MOST_TEXT * sum(s[2] for s in slots)
+            around[prefix] = around.get(prefix, 0) + size / pages
+    wanted = MOST_TEXT * around.get("", 0)
     best = max((prefix for prefix, size in around.items() if size >= wanted), key=len, default="")
     return [s for s in slots if s[0].startswith(best)]
 

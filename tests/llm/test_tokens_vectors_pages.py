@@ -99,6 +99,20 @@ def test_main_text_without_what_stands_beside_it(spark):
     assert page_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_pages_of_one_host_may_differ_in_layout(spark):
+    # Made up for the test.
+    def text(i):
+        return f"Story {i} tells of {i * 7} boats that left the harbour of town {i * 3} in the morning."
+    layouts = {"marked": "<body><article><p>{}</p></article></body>", "other": "<body><div class=story><p>{}</p></div></body>",
+               "listed": "<body><div class=article-list><p>More {}</p></div><div class=story><p>{}</p></div></body>",
+               "content": "<body><div class=content><p>{}</p></div></body>"}
+    kinds = [("a", "marked")] * 12 + [("a", "other")] * 3 + [("b", "content")] * 12 + [("b", "other")] * 2 + [("c", "listed")] * 3
+    rows = [(i, f"http://{host}.example/{i}", layouts[kind].format(*[i] * (kind == "listed"), text(i)))
+            for i, (host, kind) in enumerate(kinds)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: text(i) for i in range(len(kinds))}
+
+
 def test_streams_align_to_one_wrapper():
     a, b = (page_text.stream([(p, p) for p in paths.split()]) for paths in ("nav li li li h1 p p foot", "li li h1 p foot end"))
     wrapper = page_text.align(a, b)
