@@ -3,12 +3,12 @@
 A page is a stream of text slots, each named by the block elements around it. Streams of a host are aligned one after
 the other: slots in a row that repeat become repeated groups, and slots that some pages lack become optional. The
 result is the host's wrapper, a regular expression without alternatives such as ``nav/li+ article/h1 article/p+ footer?``.
-Each slot also counts its pages and text and knows whether its text ever changes. Partial wrappers of
+Each slot also counts its pages and text and knows whether its text ever changes between different pages. Partial wrappers of
 many tasks align in the same way, so no task sees all pages of a large host.
 
 The wrapper then tells which of the slots that a page fills hold its article: not those of menus, adverts, forms and the
-like, nor those with the same text on every page; of the rest, those in an article element or else in the element with the
-most text. As this is settled for each page, a host's pages may differ in their layout.
+like; of the rest, those in an article element, or else in the element with the most text, without what is the same on
+every page. As this is settled for each page, a host's pages may differ in their layout.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from curato.llm.work import ship_package, stored
 
-# Streams a task holds before it passes them on; slots that one repeated group may span; pages that must agree on a text
+# Streams a task holds before it passes them on; slots that one repeated group may span; different pages that must agree on a text
 # before it counts as part of the layout; share of the text that marks the element around an article.
 HELD_STREAMS, LONGEST_GROUP, FIXED_PAGES, MOST_TEXT = 10_000, 4, 5, 0.6
 
@@ -88,12 +88,14 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-# A wrapper is a list of items [slots, optional, repeated], a slot is [path, pages, characters, checksum, blocks]. The
-# checksum is None once texts differ. Blocks are the numbers of a page's own blocks, while it is being read.
+# A wrapper is a list of items [slots, optional, repeated], a slot is [path, pages, characters, checksum, blocks, prints].
+# The checksum is None once texts differ. Blocks are the numbers of a page's own blocks, while it is being read. Prints are
+# checksums of whole pages, of which copies have the same: the smallest FIXED_PAGES, as more need not be told apart.
 
 
 def _merge(slots: list, more: list, same_page: bool = False) -> list:
-    return [[a[0], max(a[1], b[1]) if same_page else a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else None, a[4] + b[4]]
+    return [[a[0], max(a[1], b[1]) if same_page else a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else None, a[4] + b[4],
+             a[5] if a[5] == b[5] else sorted({*a[5], *b[5]})[:FIXED_PAGES]]
             for a, b in zip(slots, more, strict=True)]
 
 
@@ -104,7 +106,8 @@ def shape(items: list) -> tuple:
 
 def stream(found: list[tuple[str, str]]) -> list:
     """A page's blocks as a wrapper of its own, with neighbours that repeat joined to groups, short groups first."""
-    items = [[[[path, 1, len(text), zlib.crc32(text.encode("utf-8", "replace")), [i]]], False, False]
+    whole = zlib.crc32("\n".join(text for _, text in found).encode("utf-8", "replace"))
+    items = [[[[path, 1, len(text), zlib.crc32(text.encode("utf-8", "replace")), [i], [whole]]], False, False]
              for i, (path, text) in enumerate(found)]
     for width in range(1, LONGEST_GROUP + 1):
         joined, i = [], 0
@@ -166,10 +169,9 @@ def article(wrapper: list) -> list[list]:
     """The slots that hold the article of the page whose blocks the wrapper names."""
     slots = [slot for item in wrapper for slot in item[0] if slot[4] and not _beside(slot[0])]
     inside = [s for s in slots if any(_holds_article(part) for part in s[0].split("/"))]
-    changing = [s for s in inside or slots if s[3] is None or s[1] < FIXED_PAGES]
-    slots = changing or inside or slots
     if inside:
-        return slots
+        return inside
+    slots = [s for s in slots if s[3] is None or len(s[5]) < FIXED_PAGES] or slots
     # A slot weighs as much as its usual text, however many pages have it.
     around: dict[str, float] = {}
     for path, pages, size, *_ in slots:
@@ -190,7 +192,7 @@ def main_text(page: str, wrapper: list) -> str:
 
 
 def _without_blocks(items: list) -> str:
-    return json.dumps([[[[*slot[:4], []] for slot in item[0]], *item[1:]] for item in items])
+    return json.dumps([[[[*slot[:4], [], slot[5]] for slot in item[0]], *item[1:]] for item in items])
 
 
 def _stream_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

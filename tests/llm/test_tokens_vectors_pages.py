@@ -113,6 +113,18 @@ def test_pages_of_one_host_may_differ_in_layout(spark):
     assert {r.page_id: r.text for r in found} == {i: text(i) for i in range(len(kinds))}
 
 
+def test_fixed_text_of_an_article_stays(spark):
+    # Made up for the test.
+    pages = [f"<article><h1>Cake {i}</h1><h2>Ingredients</h2><p>{i} eggs and milk</p></article>" for i in range(12)]
+    rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)]
+    rows += [(20 + i, "http://b.example/", f"<div><p>News {i} of the town</p></div>") for i in range(9)]
+    rows += [(30 + i, "http://b.example/", "<div><p>A speech</p><blockquote>We shall see</blockquote></div>") for i in range(9)]
+    found = {r.page_id: r.text for r in page_text.page_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(12)] == [f"Cake {i}\nIngredients\n{i} eggs and milk" for i in range(12)]
+    assert {found[30 + i] for i in range(9)} == {"A speech\nWe shall see"}
+
+
 def test_streams_align_to_one_wrapper():
     a, b = (page_text.stream([(p, p) for p in paths.split()]) for paths in ("nav li li li h1 p p foot", "li li h1 p foot end"))
     wrapper = page_text.align(a, b)
