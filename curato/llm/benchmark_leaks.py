@@ -2,8 +2,9 @@
 
 Texts become templates: signs are dropped, and numbers, capitalised words and units turn into typed placeholders.
 Five-word blocks of the documents are joined with all five-word windows of the items, which finds any nine
-words in a row that agree. For the pairs found, all windows are compared: an item has leaked if the document
-holds enough of its windows and each of its names and numbers was replaced by the same value throughout.
+words in a row that agree. For the pairs found, all windows are compared: an item has leaked if some place of the
+document holds enough of its windows and there each of its names and numbers was replaced by the same value throughout.
+So several versions of an item in one document do not hide each other.
 
 Everything is DataFrame operations; texts never leave the JVM.
 """
@@ -44,6 +45,17 @@ def _windows(words: str) -> Column:
         i.alias("at"), F.array_join(F.slice(words, i + 1, WINDOW), " ").alias("window")))
 
 
+def _places() -> Column:
+    """The places of a document that a match counts for, by where the item would begin.
+
+    Words put in or left out move that point, so there are also stretches as long as the item, each overlapping the next
+    by half, and the whole document for items in scattered parts.
+    """
+    start, length = F.col("doc_at") - F.col("at"), F.col("n") + WINDOW - 1
+    points = (start, F.floor(start / length), F.floor(start / length + 0.5), F.lit(0))
+    return F.array(*[F.struct(F.lit(i).alias("kind"), x.cast("long").alias("point")) for i, x in enumerate(points)])
+
+
 def _with_words(df: DataFrame) -> DataFrame:
     """Templates and original words of ``text``, as arrays of equal length with at least one window."""
     df = df.withColumn("plain", plain(F.col("text")))
@@ -55,8 +67,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and item that leaked into it: ``doc_id``, ``item_id``, ``contained``, ``consistent``.
 
-    ``contained`` is the share of the item's five-word windows that the document holds, ``consistent`` the share of its
-    names, numbers and units whose replacement is the usual one for that value (1 if it has none). Items of fewer than
+    ``contained`` is the share of the item's five-word windows that a place of the document holds, ``consistent`` the share
+    of its names, numbers and units whose replacement there is the usual one for that value (1 if it has none), both for the
+    most consistent place. Items of fewer than
     nine words are too short to tell and never match. NULL and short texts match nothing, nor do rows without id; rows
     that repeat an id are one document. Empty tables give an empty result; other columns are ignored.
     """
@@ -71,17 +84,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     suspects = _with_words(texts.join(pairs.select("doc_id").distinct(), "doc_id")).select(
         "doc_id", F.col("words").alias("doc_words"), F.explode(_windows("marked")).alias("x"))
-    held = suspects.select("doc_id", "x.window", F.slice("doc_words", F.col("x.at") + 1, WINDOW).alias("new")).join(pairs, "doc_id")
+    held = suspects.select("doc_id", "x.window", F.col("x.at").alias("doc_at"),
+                           F.slice("doc_words", F.col("x.at") + 1, WINDOW).alias("new")).join(pairs, "doc_id")
     own = items.select("item_id", "marked", "words", F.size("windows").alias("n"), F.explode("windows").alias("x")).select(
         "item_id", "n", "x.at", "x.window", F.slice("marked", F.col("x.at") + 1, WINDOW).alias("marked"),
         F.slice("words", F.col("x.at") + 1, WINDOW).alias("old"))
     matched = stored(held.join(own, ["item_id", "window"]), "matches")
-    contained = matched.groupBy("doc_id", "item_id").agg((F.count_distinct("at") / F.first("n")).alias("contained"))
-    slots = matched.select("doc_id", "item_id", "at", F.posexplode(F.arrays_zip("marked", "old", "new"))).where(
+    placed, place = matched.withColumn("place", F.explode(_places())), ["doc_id", "item_id", "place"]
+    contained = placed.groupBy(place).agg((F.count_distinct("at") / F.first("n")).alias("contained")).where(
+        F.col("contained") >= CONTAINED)
+    slots = placed.join(contained, place, "left_semi").select(*place, "at", F.posexplode(F.arrays_zip("marked", "old", "new"))).where(
         F.col("col.marked").isin("#", "@", "%")).select(
-        "doc_id", "item_id", (F.col("at") + F.col("pos")).alias("slot"), "col.old", "col.new").distinct()
-    usual = slots.groupBy("doc_id", "item_id", "old", "new").count().groupBy("doc_id", "item_id", "old").agg(
+        *place, (F.col("at") + F.col("pos")).alias("slot"), "col.old", "col.new").distinct()
+    usual = slots.groupBy(*place, "old", "new").count().groupBy(*place, "old").agg(
         F.max("count").alias("usual"), F.sum("count").alias("n"))
-    consistent = usual.groupBy("doc_id", "item_id").agg((F.sum("usual") / F.sum("n")).alias("consistent"))
-    return contained.where(F.col("contained") >= CONTAINED).join(consistent, ["doc_id", "item_id"], "left").fillna(
-        1.0, ["consistent"]).where(F.col("consistent") >= CONSISTENT)
+    consistent = usual.groupBy(place).agg((F.sum("usual") / F.sum("n")).alias("consistent"))
+    leaks = contained.join(consistent, place, "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= CONSISTENT)
+    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("consistent", "contained")).alias("best")).select(
+        "doc_id", "item_id", "best.contained", "best.consistent")

@@ -171,6 +171,18 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert got[(101, 1)] == 1.0
 
 
+def leaks(spark, docs, items):
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_versions_of_an_item_do_not_hide_each_other(spark):
+    # Made up for the test.
+    sheet = "{} has {} red apples and gives {} of them away, so how many apples does {} still have after {} days?"
+    versions = [sheet.format(a, 10 + i, 3 + i, a, 20 + i) for i, a in enumerate(["Anna", "Boris", "Carla", "Dave"])]
+    assert leaks(spark, [(1, "\n".join(versions)), (2, "\n".join(versions[1:]))], [(1, versions[0])]) == {(1, 1), (2, 1)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     bad = ["blarg", "snork", "grumf"]  # made up for the test
