@@ -1,6 +1,7 @@
 """Benchmark items found in documents, also where their numbers, names or units were changed.
 
-Texts become templates: signs are dropped, and numbers, capitalised words and units turn into typed placeholders.
+Texts become templates: signs are dropped, and numbers, names and units turn into typed placeholders. A number with its
+separators is one word, and so are capitalised words in a row, so that a value may be longer than the one it replaces.
 Five-word blocks of the documents are joined with all five-word windows of the items, which finds any nine
 words in a row that agree. For the pairs found, all windows are compared: an item has leaked if some place of the
 document holds enough of its windows and there each of its names and numbers was replaced by the same value throughout.
@@ -26,15 +27,22 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg t ton t
          "months year years cent cents dollar dollars euro euros percent degree degrees mph kmh w kw v").split()
 
 
+# Stands within a word for what parts the digits of a number or the words of a name.
+JOINT = "\x1f"
+_JOINTS = (r"(?<=\p{N})[.,:/'\u2019\u00a0\u2009\u202f](?=\p{N})"
+           r"|[\s'\u2019-]{1,2}(?=\p{Lu})(?<=(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]{0,40}[\s'\u2019-]{1,2})")
+
+
 def plain(text: Column) -> Column:
-    """Letters and digits of a text, one space before each word."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+    """Letters and digits of a text, one space before each word; numbers and names are one word each."""
+    joined = F.regexp_replace(text, _JOINTS, JOINT)
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(joined, rf"[^\p{{L}}\p{{N}}{JOINT}]+", " ")))
 
 
 def template(words: Column) -> Column:
-    """Plain words with ``#`` for numbers, ``@`` for capitalised words and ``%`` for units after numbers."""
-    numbers = F.regexp_replace(words, r"\p{N}[\p{L}\p{N}]*", "#")
-    names = F.regexp_replace(numbers, r" \p{Lu}[\p{L}#]*", " @")
+    """Plain words with ``#`` for numbers, ``@`` for names and ``%`` for units after numbers."""
+    numbers = F.regexp_replace(words, rf"\p{{N}}[\p{{L}}\p{{N}}{JOINT}]*", "#")
+    names = F.regexp_replace(numbers, r" \p{Lu}[^ ]*", " @")
     return F.regexp_replace(names, f"# (?:{'|'.join(UNITS)})(?= |$)", "# %")
 
 

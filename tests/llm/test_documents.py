@@ -183,6 +183,14 @@ def test_versions_of_an_item_do_not_hide_each_other(spark):
     assert leaks(spark, [(1, "\n".join(versions)), (2, "\n".join(versions[1:]))], [(1, versions[0])]) == {(1, 1), (2, 1)}
 
 
+def test_values_of_several_words_replace_shorter_ones(spark):
+    # Made up for the test.
+    item = "a train leaves Boston with 900 people and the same number gets off later on"
+    docs = [(1, item.replace("900", "1,200")), (2, item.replace("Boston", "New York")),
+            (3, item.replace("Boston", "Baden-Baden").replace("900", "3.5"))]
+    assert leaks(spark, docs, [(1, item)]) == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     bad = ["blarg", "snork", "grumf"]  # made up for the test
