@@ -2,8 +2,8 @@
 
 Texts become templates: signs are dropped, and numbers, names and units turn into typed placeholders. A number with its
 separators is one word, and so are capitalised words in a row, so that a value may be longer than the one it replaces.
-Five-word blocks of the documents are joined with all five-word windows of the items, which finds any nine
-words in a row that agree. For the pairs found, all windows are compared: an item has leaked if some place of the
+All five-word windows of the documents are joined with those of the items that hold enough plain words to start from.
+Items with too few of these, such as sums or headings in capitals, are looked up by their original words instead. For the pairs found, all windows are compared: an item has leaked if some place of the
 document holds enough of its windows and there each of its names and numbers was replaced by the same value throughout.
 So several versions of an item in one document do not hide each other.
 
@@ -22,6 +22,8 @@ WINDOW = 5
 CONTAINED, CONSISTENT = 0.8, 0.75
 # Windows with fewer plain words than this say too little to start from.
 PLAIN_WORDS = 3
+# Items of fewer words are too short to tell.
+SHORTEST = 9
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg t ton tons ounce ounces pound pounds ml l litre "
          "litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month "
          "months year years cent cents dollar dollars euro euros percent degree degrees mph kmh w kw v").split()
@@ -53,6 +55,26 @@ def _windows(words: str) -> Column:
         i.alias("at"), F.array_join(F.slice(words, i + 1, WINDOW), " ").alias("window")))
 
 
+def _all_windows(words: Column) -> Column:
+    """Every run of ``WINDOW`` words of a text with a space before each word, as such texts."""
+    return F.regexp_extract_all(words, F.lit(rf"(?=((?: [^ ]+){{{WINDOW}}}))"), F.lit(1))
+
+
+def _literal(text: Column) -> Column:
+    """Letters and digits of a text, one space before each word, and nothing joined."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+
+
+def _literal_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold enough of an item's windows in their original words."""
+    own = items.select("item_id", F.array_distinct(_all_windows(_literal(F.col("text")))).alias("windows")).select(
+        "item_id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
+    held = texts.select("doc_id", F.explode(_all_windows(_literal(F.col("text")))).alias("window"))
+    return held.join(F.broadcast(own), "window").groupBy("doc_id", "item_id").agg(
+        (F.count_distinct("window") / F.first("n")).alias("contained"), F.lit(1.0).alias("consistent")).where(
+        F.col("contained") >= CONTAINED)
+
+
 def _places() -> Column:
     """The places of a document that a match counts for, by where the item would begin.
 
@@ -81,13 +103,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     nine words are too short to tell and never match. NULL and short texts match nothing, nor do rows without id; rows
     that repeat an id are one document. Empty tables give an empty result; other columns are ignored.
     """
-    items = stored(_with_words(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where(
-        "item_id is not null")).where(F.size("marked") >= 2 * WINDOW - 1).withColumn("windows", _windows("marked")), "items")
-    known = items.select("item_id", F.explode("windows.window").alias("window")).where(
-        F.size(F.filter(F.split("window", " "), lambda w: ~w.isin("#", "@", "%"))) >= PLAIN_WORDS).distinct()
+    asked = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null").where(
+        F.size(F.split(F.ltrim(_literal(F.col("text"))), " ")) >= SHORTEST)
+    items = stored(_with_words(asked).withColumn("windows", _windows("marked")), "items")
+    known = items.select("item_id", F.size("windows").alias("n"), F.explode("windows").alias("x")).where(
+        F.size(F.filter(F.split("x.window", " "), lambda w: ~w.isin("#", "@", "%"))) >= PLAIN_WORDS)
+    # A document may lack some windows of an item; where these could be all there is to start from, the original words help.
+    certain = known.groupBy("item_id").agg(F.count("*").alias("starts"), F.first("n").alias("n")).where(
+        F.col("starts") > (1 - CONTAINED) * F.col("n"))
+    known = known.select("item_id", F.concat(F.lit(" "), "x.window").alias("window")).distinct()
+    literal = stored(asked.join(certain, "item_id", "left_anti"), "literal-items")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    blocks = F.regexp_extract_all(template(plain(F.col("text"))), F.lit(rf"(?: [^ ]+){{{WINDOW}}}"), F.lit(0))
-    found = texts.select("doc_id", F.explode(blocks).alias("window")).select("doc_id", F.ltrim("window").alias("window"))
+    found = texts.select("doc_id", F.explode(_all_windows(template(plain(F.col("text"))))).alias("window"))
     pairs = stored(found.join(known, "window").select("doc_id", "item_id").distinct(), "candidates")
 
     suspects = _with_words(texts.join(pairs.select("doc_id").distinct(), "doc_id")).select(
@@ -108,5 +135,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         F.max("count").alias("usual"), F.sum("count").alias("n"))
     consistent = usual.groupBy(place).agg((F.sum("usual") / F.sum("n")).alias("consistent"))
     leaks = contained.join(consistent, place, "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= CONSISTENT)
+    leaks = leaks.drop("place")
+    if not literal.isEmpty():
+        leaks = leaks.unionByName(_literal_leaks(texts, literal))
     return leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("consistent", "contained")).alias("best")).select(
         "doc_id", "item_id", "best.contained", "best.consistent")

@@ -191,6 +191,17 @@ def test_values_of_several_words_replace_shorter_ones(spark):
     assert leaks(spark, docs, [(1, item)]) == {(1, 1), (2, 1), (3, 1)}
 
 
+def test_items_with_few_plain_words_are_found_wherever_they_stand(spark):
+    # Made up for the test.
+    items = [(1, "12 + 7 = 19, 8 + 5 = 13, 40 - 6 = 34"), (2, "THE LONG WAY HOME FROM THE OLD MILL AT NIGHT"),
+             (3, "Anna and Boris met Carla near the old mill with Dave and Emil")]
+    other = items[2][1].replace("Anna", "Zoe").replace("Emil", "Yan")
+    texts = [text for _, text in items] + [other]
+    docs = [(10 * k + i, "so " * i + text + " and so on") for i in range(5) for k, text in enumerate(texts)]
+    docs += [(90, "13 + 6 = 18, 9 + 4 = 12, 41 - 7 = 33"), (91, "A SHORT WAY BACK TO THE NEW TOWN AT NOON")]
+    assert leaks(spark, docs, items) == {(10 * k + i, min(k, 2) + 1) for i in range(5) for k in range(4)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     bad = ["blarg", "snork", "grumf"]  # made up for the test
