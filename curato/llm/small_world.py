@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 
 DEGREE, BUILD_BEAM, UPPER_BEAM, TOP = 16, 48, 8, 64
+# Nearest nodes of a query that an audit looks for.
+AUDITED = 10
 
 
 class Graph(NamedTuple):
@@ -119,25 +121,34 @@ def within(graph: Graph, queries: np.ndarray, least: float, own: bool = False, r
            beam: int = 32) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a cosine of at least ``least``; ``own``: the queries are the graph's own nodes.
 
-    Each beam width is audited: 64 queries are compared with every node, and if the beams found fewer than
-    ``recall`` of their pairs, all beams are widened. A beam full of hits may hide more, so such queries go
-    on with wider beams too. Once beams would cover much of the graph, the rest is compared with every node.
+    Each beam width is audited first: 64 queries are compared with every node, and if their beams miss more than a share
+    of 1 - ``recall`` of their nearest nodes, linked or not, or of their pairs, the next width is tried. A beam full of
+    hits may hide more, so such queries go on with wider beams too. Once beams would cover much of the graph, the rest is
+    compared with every node.
     """
     vectors, todo = graph.vectors, np.arange(len(queries))
     found: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def walk(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        start = np.concatenate([part[:, None], graph.layers[0][part]], 1) if own else _enter(graph, queries[part], 1)
+        return _walk(vectors, graph.layers[0], queries[part], start, beam)
+
     while len(todo) and graph.layers and beam <= min(128, len(vectors) // 8):
-        rows = []
-        for part in np.array_split(todo, -(-len(todo) // 1024)):
-            start = np.concatenate([part[:, None], graph.layers[0][part]], 1) if own else _enter(graph, queries[part], 1)
-            rows.append(_walk(vectors, graph.layers[0], queries[part], start, beam))
-        nodes, hits = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows]) >= least
-        complete = np.flatnonzero(~hits.all(1))
-        audit = complete[np.linspace(0, len(complete) - 1, min(64, len(complete))).astype(int)]
-        beam *= 2
-        if hits[audit].sum() >= recall * (queries[todo[audit]] @ vectors.T >= least).sum():
+        audit = todo[np.linspace(0, len(todo) - 1, min(64, len(todo))).astype(int)]
+        near, true = walk(audit)[1], queries[audit] @ vectors.T
+        # Sums in another order differ in their last digits.
+        edge = np.partition(true, -AUDITED, 1)[:, -AUDITED, None] - 1e-12
+        reached = np.minimum((near >= edge).sum(1), AUDITED).sum()
+        open_ended = (near >= least).all(1)
+        pairs = (true[~open_ended] >= least).sum()
+        if reached >= recall * AUDITED * len(audit) and (near[~open_ended] >= least).sum() >= recall * pairs:
+            nodes, near = (np.concatenate(x) for x in zip(*map(walk, np.array_split(todo, -(-len(todo) // 1024)))))
+            hits = near >= least
+            complete = np.flatnonzero(~hits.all(1))
             at, column = np.nonzero(hits[complete])
             found.append((todo[complete][at], nodes[complete][at, column]))
             todo = np.delete(todo, complete)
+        beam *= 2
     for part in np.array_split(todo, -(-len(todo) // 512)) if len(todo) else []:
         at, node = np.nonzero(queries[part] @ vectors.T >= least)
         found.append((part[at], node))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from curato.llm import near_vectors, page_text, tokens
+from curato.llm import near_vectors, page_text, small_world, tokens
 from curato.llm.components import connected_components
 
 ODD = ["", None, " ", "a  b", "it's 12,5!", "x\n\ny  \n z  q", "<|endoftext|> a<|endoftext|>b", "日本 語", "\x1c a\x85b", "é é"]
@@ -67,6 +67,22 @@ def test_near_vectors_equals_brute_force(spark):
     assert near_vectors.near_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [32, 256])
+def test_rare_links_between_large_shards_equal_brute_force(width):
+    rng = np.random.default_rng(1)
+    vectors, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, width)))
+    at = rng.choice(4000, 40, replace=False)
+    queries[at] = vectors[rng.choice(4000, 40, replace=False)] + 0.1 / np.sqrt(width) * rng.normal(size=(40, width))
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    expected = set(zip(*np.nonzero(queries @ vectors.T >= 0.98)))
+    assert len(expected) == 40
+    graph = small_world.build(vectors)
+    # With most links gone, beams end early, which the search must notice.
+    sparse = graph._replace(layers=[np.where(np.arange(x.shape[1]) < 3, x, -1) for x in graph.layers])
+    for searched in (graph, sparse):
+        assert set(zip(*small_world.within(searched, queries, 0.98))) == expected
+
+
 def test_components_of_a_path_and_a_star(spark):
     ids = list(range(60))
     random.Random(0).shuffle(ids)
