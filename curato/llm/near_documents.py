@@ -8,6 +8,7 @@
    every band once in 5,000 times, one with 0.85 once in a million.
 4. Where entries meet, the likelihood of their registers gives an estimate of their similarity. Pairs near or
    above the threshold are confirmed on the full sets, best first, unless confirmed links join them already.
+   Bands and estimates together miss a pair right at a threshold of 0.8 once in 4,700 times, at 0.85 once in 850,000.
 5. Confirmed links form the components; the smallest doc_id of each is kept.
 """
 
@@ -27,8 +28,8 @@ from curato.llm.work import ship_package, stored
 REGISTERS, BAND = 256, 7
 # Register values count steps of this base; the rate keeps all of them above zero.
 STEP_BASE, RATE = 1.001, 20.0
-# How far an estimate may fall short of the threshold and still be confirmed: three standard errors.
-MARGIN = 0.07
+# How far an estimate may fall short of the threshold and still be confirmed: about five standard errors.
+MARGIN = 0.12
 # Entries that meet are compared in blocks of at most this many sets and this many members of sets.
 BLOCK_SETS, BLOCK_MEMBERS = 2048, 4_000_000
 

@@ -5,9 +5,11 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from curato.llm import benchmark_leaks, near_documents, quality_grades, repeated_passages, sharding, toxicity
+from curato.llm import benchmark_leaks, near_documents, quality_grades, repeated_passages, sharding, text_arrays, toxicity
 
 SCHEMA = "doc_id long, text string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "lo", "sa", "ne") for b in ("da", "li", "no", "ker", "st", "wu", "fi", "gon")]
@@ -63,6 +65,21 @@ def test_near_documents_equals_brute_force(spark, family, percent):
     assert len(rows) == len(family)
 
 
+def test_pair_is_linked_though_its_registers_agree_little():
+    rng = random.Random(1)
+    pairs = []
+    for _ in range(2000):
+        words = text_of(rng, 1004).split()
+        pairs += [" ".join(words[:904]), " ".join(words[:804] + words[904:])]
+    text, member = text_arrays.shingles(text_arrays.words(pa.array(pairs)))
+    found = near_documents.sketches(text, member, len(pairs))
+    i = 2 * int(np.argmin((found[::2] == found[1::2]).sum(1)))
+    a, b = (shingles(x) for x in pairs[i:i + 2])
+    assert (len(a & b), len(a | b)) == (800, 1000)
+    block = pa.table({"doc_id": [1, 2], "text": pairs[i:i + 2], "sketch": [x.tobytes() for x in found[i:i + 2]]})
+    assert near_documents._links_in_block(80)(block).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_one_document_of_each_group_stays(spark, family):
     rows = [(i, t, "x") for i, t in family] + [family[0] + ("x",), (None, "no id", "y"), (None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA + ", text_hash string")
