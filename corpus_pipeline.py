@@ -13,11 +13,14 @@ from curato.llm import benchmark_leaks, near_documents, quality_grades, repeated
 from curato.llm.work import stored
 from curato.sources.tables import read_table
 
+# The lowest quality grade in labels that is good enough to learn from.
+GOOD_GRADE = 1
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of a good grade is at least one half."""
     model = quality_grades.quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality_grades.of_good_quality(docs, model)
+    return quality_grades.of_good_quality(docs, model, least=GOOD_GRADE)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Expected quality grade of every document, the probability of the best grade, and whether it is selected."""
+    """Expected quality grade of every document, the probability of grade 1 or better, and whether it is selected."""
     docs, labels = (read_table(spark, tables, t) for t in ("documents", "labels"))
-    return quality_grades.document_grades(docs, quality_grades.quality_model(docs, labels))
+    return quality_grades.document_grades(docs, quality_grades.quality_model(docs, labels), least=1)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

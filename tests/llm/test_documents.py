@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from curato.llm import benchmark_leaks, near_documents, quality_grades, repeated_passages, sharding, text_arrays, toxicity
 
 SCHEMA = "doc_id long, text string"
@@ -255,3 +256,16 @@ def test_grades_are_ordered_on_held_out_texts(spark):
     odd = spark.createDataFrame([(None, None), (1, "")], SCHEMA)
     assert quality_grades.document_grades(odd, model).count() == 2
     assert quality_grades.of_good_quality(odd, quality_grades.quality_model(docs, docs.limit(0))).count() == 2
+
+
+def test_pipeline_keeps_every_good_grade(spark, tmp_path):
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        marked = [w + "%%" if rng.random() < (0.7, 0.3, 0.0)[i % 3] else w for w in text_of(rng, 50).split()]
+        rows.append((i, " ".join(marked), i % 3))
+    docs = spark.createDataFrame(rows, SCHEMA + ", quality int")
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    docs.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.select_quality(spark, docs, str(tmp_path)).collect()}
+    assert sum((i in kept) != (grade >= 1) for i, _, grade in rows) <= 0.05 * len(rows)
