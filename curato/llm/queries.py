@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curato.llm import (benchmark_leaks, near_documents, near_vectors, page_text, quality_grades, repeated_passages,
-                        sharding, tokens, toxicity)
+from curato.llm import (benchmark_leaks, languages, near_documents, near_vectors, page_text, quality_grades,
+                        repeated_passages, sharding, target_sampling, tokens, toxicity, whitening)
 from curato.sources.tables import read_table
 
 
@@ -77,3 +77,23 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return benchmark_leaks.benchmark_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding on the four leading principal components, scaled to unit variance."""
+    found = whitening.whitened_vectors(read_table(spark, tables, "embeddings"), components=4, steps=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document; a third of them is held out to measure it."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = languages.text_languages(docs, languages.language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score",
+                        F.size("spans").alias("n_spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight of every document, and the rank of the twentieth drawn because their words are commoner in the benchmark."""
+    return target_sampling.resampled(*(read_table(spark, tables, t) for t in ("documents", "benchmark")), percent=5)
