@@ -9,7 +9,9 @@
 
 Raw batches are JSON Lines under ``<raw-root>/<run-date>/``. The curated
 table is read from ``--target`` and the new table is written to ``--output``
-(never over the folder being read). A failed column check, count guard or
+(never over the folder being read). The incremental jobs take dated folders in
+whatever order their markers come; their tables also hold ``last_batch``, the
+batch date that last wrote each row. A failed column check, count guard or
 quality gate exits with code 1 and writes no new curated table.
 """
 
@@ -104,8 +106,9 @@ def customers_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _incremental(spark: SparkSession, args: argparse.Namespace, step) -> dict:
     from curato.streaming import incremental
     table = incremental.VersionedTable(spark, f"{args.state}/curated", spark.read.parquet(args.target))
-    log_rows = incremental.publish_completed_folders(spark, args.markers, table, step, f"{args.state}/checkpoint",
-                                                     f"{args.state}/work", max_files=args.folders_per_batch)
+    log_rows = incremental.publish_completed_folders(
+        spark, f"{args.raw_root}/*/*", args.markers, table, step, f"{args.state}/checkpoint", f"{args.state}/work",
+        max_folders=args.folders_per_batch)
     failed = [r for entry in log_rows for r in entry["report"] if r["check"] == "gate" and not r["passed"]]
     return {"micro_batches": len(log_rows), "failed_folders": len(failed), "state": args.state}
 

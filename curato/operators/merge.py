@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # Largest source (rows) that an upsert broadcasts. A curated-table update row
 # is a handful of columns, so this keeps the broadcast well under 100 MB.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-# When the source's stored size is known, it must also stay under this bound.
+# Its size must stay under this bound too.
 DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
@@ -42,6 +42,8 @@ class MergeSpec:
     insert_cols: columns a new row takes from the source; the rest are NULL.
     newer_col: if set, a matched row is updated only when the source value of
     this column is strictly later, or the target's is NULL and the source's not.
+    not_before: if set, a matched row keeps its values where its own value of
+    this column is later than the source's, so batches may come in any order.
     """
 
     key: str
@@ -49,6 +51,7 @@ class MergeSpec:
     update_cols: Sequence[str]
     insert_cols: Sequence[str]
     newer_col: str | None = None
+    not_before: str | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -74,10 +77,14 @@ def require_unique_keys(source: DataFrame, key: str) -> dict[str, int]:
 
 
 def _source_wins(spec: MergeSpec) -> Column:
-    if spec.newer_col is None:
-        return F.lit(True)
-    s, t = F.col(f"_s_{spec.newer_col}"), F.col(f"_t_{spec.newer_col}")
-    return (s > t) | (t.isNull() & s.isNotNull())
+    wins = F.lit(True)
+    if spec.newer_col is not None:
+        s, t = F.col(f"_s_{spec.newer_col}"), F.col(f"_t_{spec.newer_col}")
+        wins = (s > t) | (t.isNull() & s.isNotNull())
+    if spec.not_before is not None:
+        s, t = F.col(f"_s_{spec.not_before}"), F.col(f"_t_{spec.not_before}")
+        wins = wins & F.coalesce(s >= t, F.lit(True))
+    return wins
 
 
 def _merged_columns(spec: MergeSpec, types: dict[str, str], with_new_keys: bool) -> list[Column]:
@@ -129,6 +136,11 @@ def _flags() -> tuple[Column, Column]:
     return F.col("_t_present").isNotNull(), F.col("_s_present").isNotNull()
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Size of the rows of ``df`` as text, an upper bound of what a broadcast of them takes."""
+    return int(df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+
+
 def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
            source_rows: int | None = None,
            broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
@@ -139,20 +151,22 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
 
     ``source`` must already have unique non-NULL keys (see
     ``require_unique_keys``, which also yields ``source_rows``). The source
-    is broadcast only when its row count, and its stored size when given as
-    ``source_bytes``, are within the bounds. With ``counts``, the change
+    is broadcast only when its row count and its size are within the bounds;
+    the size is measured unless given as ``source_bytes``. With ``counts``, the change
     counts are observed during the first action.
     """
     types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     src_cols = sorted({spec.key, *spec.update_cols, *spec.insert_cols}
-                      | ({spec.newer_col} if spec.newer_col else set()))
+                      | ({spec.newer_col, spec.not_before} - {None}))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in spec.columns],
                       F.lit(True).alias("_t_present"))
     s = source.select(*[F.col(c).alias(f"_s_{c}") for c in src_cols],
                       F.lit(True).alias("_s_present"))
     on = F.col(f"_t_{spec.key}") == F.col(f"_s_{spec.key}")
-    small = (source_rows is not None and source_rows <= broadcast_max_rows
-             and (source_bytes is None or source_bytes <= broadcast_max_bytes))
+    small = source_rows is not None and source_rows <= broadcast_max_rows
+    if small:
+        size = measured_bytes(source.select(*src_cols)) if source_bytes is None else source_bytes
+        small = size <= broadcast_max_bytes
     if small:
         kept_joined = t.join(F.broadcast(s), on, "left")
         if counts is not None:

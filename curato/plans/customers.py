@@ -42,6 +42,10 @@ CUSTOMER_MERGE_BASIC = MergeSpec(
     key="customer_id", columns=CURATED_CUSTOMER_COLUMNS,
     update_cols=("name", "email"), insert_cols=("name", "email"))
 CUSTOMER_MERGE_IF_NEWER = dataclasses.replace(CUSTOMER_MERGE, newer_col="updated_at")
+# Also remembers the ingestion date that last wrote each row, so that dates may be published in any order.
+CUSTOMER_TRACED_MERGE = dataclasses.replace(
+    CUSTOMER_MERGE, columns=(*CURATED_CUSTOMER_COLUMNS, "last_batch"), not_before="last_batch",
+    update_cols=(*CUSTOMER_MERGE.update_cols, "last_batch"), insert_cols=(*CUSTOMER_MERGE.insert_cols, "last_batch"))
 
 REFINED_CUSTOMER_COLUMNS = ("customer_id", "name", "email", "country", "updated_at",
                             "ingestion_date", "processed_at")
@@ -113,8 +117,10 @@ def _write_merged(spark: SparkSession, merged: DataFrame, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def curated(df: DataFrame) -> DataFrame:
-    return df.select(*CURATED_CUSTOMER_COLUMNS)
+def curated(df: DataFrame, traced: bool = False) -> DataFrame:
+    """The published columns; with ``traced`` also ``last_batch``, NULL if the table never had it."""
+    known = F.col("last_batch") if "last_batch" in df.columns else F.lit(None).cast("date").alias("last_batch")
+    return df.select(*CURATED_CUSTOMER_COLUMNS, *([known] if traced else []))
 
 
 def publish_customers(spark: SparkSession, staging: DataFrame, run_date, target: DataFrame, work: str,
@@ -172,8 +178,14 @@ def load_staging_dates(spark: SparkSession, feed: DataFrame, dates: Sequence[dt.
 
 
 def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame, work: str,
-                       dates: Sequence[dt.date], now: Column, out: str | None = None) -> PublishResult:
-    """Reprocess ingestion dates in one job; equal to running the daily job for each date in order."""
+                       dates: Sequence[dt.date], now: Column, out: str | None = None,
+                       traced: bool = False) -> PublishResult:
+    """Reprocess ingestion dates in one job; equal to running the daily job for each date in order.
+
+    With ``traced``, the table carries ``last_batch``, and a row written by a
+    later ingestion date than any of ``dates`` keeps its values.
+    """
+    target = curated(target, traced)
     refined = load_staging_dates(spark, feed, dates, f"{work}/refined", now)
     report = collect_report(customer_gate_report(refined, ("ingestion_date",)))
     passed = {r["ingestion_date"] for r in report if r["check"] == "gate" and r["passed"]}
@@ -182,13 +194,13 @@ def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame,
         chosen = refined.filter(F.col("ingestion_date").isin(*[run_date_literal(d) for d in sorted(passed)]))
         latest = latest_per_key(chosen, ("customer_id",), "ingestion_date")
         # Written once so the key check and both sides of the upsert read it, not recompute it.
-        latest.select("customer_id", "name", "email", "country", "updated_at").write.mode("overwrite") \
+        latest.select(*CURATED_CUSTOMER_COLUMNS, F.col("ingestion_date").alias("last_batch")).write.mode("overwrite") \
             .parquet(f"{work}/source")
         source = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(source, "customer_id")
-        merged = upsert(target, source, CUSTOMER_MERGE, source_rows=stats["rows"],
+        merged = upsert(target, source, CUSTOMER_TRACED_MERGE if traced else CUSTOMER_MERGE, source_rows=stats["rows"],
                         source_bytes=fs.total_bytes(spark, f"{work}/source"))
     else:
-        merged = curated(target)
+        merged = target
     out = out or f"{work}/curated"
     return PublishResult(_write_merged(spark, merged, out), report, bool(passed), out, failed)

@@ -562,6 +562,23 @@ def backfill_events_query(spark: SparkSession, root: str, start: str = DEFAULT_S
     return result.table
 
 
+def curated_event_lineage_query(spark: SparkSession, root: str, start: str = DEFAULT_START,
+                                end: str = DEFAULT_END, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Where each curated event has its values from after reprocessing run dates ``start``..``end``.
+
+    One row per event: ``last_batch`` (the run date whose values it carries, NULL if it is still as before),
+    ``publish_count`` (run dates that published it), ``in_target_before`` and ``file_path`` (the file of the raw row
+    that was kept for ``last_batch``). The trace travels with the rows through deduplication, gate and merge.
+    """
+    target = event_target(spark, root)
+    result = ev.backfill_events(spark, event_feed(spark, root, spread=True), target, new_work_dir(spark, "event-lineage"),
+                                date_range(start, end), as_of_literal(as_of), F.current_timestamp(), traced=True)
+    before = target.select("event_id", F.lit(True).alias("in_target_before"))
+    return result.table.join(before, "event_id", "left").select(
+        "event_id", "last_batch", F.coalesce("publish_count", F.lit(0)).alias("publish_count"),
+        F.coalesce("in_target_before", F.lit(False)).alias("in_target_before"), "file_path")
+
+
 # White space to remove when normalising an event type: all of \s and the no-break space.
 TYPE_SPACE_PATTERN = r"[\s\x{00A0}]+"
 

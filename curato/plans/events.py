@@ -11,6 +11,7 @@ backfill: refine every date of a range in one job, gate each date, and
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import logging
 from collections.abc import Sequence
@@ -40,6 +41,14 @@ EVENT_MERGE = MergeSpec(
     insert_cols=("customer_id", "event_type", "event_timestamp"),
 )
 
+# Columns that tell where a curated row's values come from: the latest run date that published the event, the file its
+# kept row was read from, and how many run dates of the job published it.
+TRACE_COLUMNS = ("last_batch", "file_path", "publish_count")
+
+EVENT_TRACED_MERGE = dataclasses.replace(
+    EVENT_MERGE, columns=(*CURATED_EVENT_COLUMNS, *TRACE_COLUMNS), not_before="last_batch",
+    update_cols=(*EVENT_MERGE.update_cols, *TRACE_COLUMNS), insert_cols=(*EVENT_MERGE.insert_cols, *TRACE_COLUMNS))
+
 # Columns of a refined batch, in order.
 REFINED_EVENT_COLUMNS = ("event_id", "customer_id", "event_type", "event_timestamp", "payload",
                          "user_agent", "batch_date", "file_path", "event_date", "processed_at")
@@ -156,8 +165,25 @@ def run_events_daily(spark: SparkSession, raw: DataFrame, target: DataFrame, wor
     return publish_events(spark, refined, target, work, as_of, raise_on_failure=raise_on_failure)
 
 
+def traced_events(target: DataFrame) -> DataFrame:
+    """Curated events with their trace columns; a table that never had them starts with NULLs."""
+    types = {"last_batch": "date", "file_path": "string", "publish_count": "bigint"}
+    return target.select(*CURATED_EVENT_COLUMNS, *[
+        F.col(c) if c in target.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+
+
+def last_published(refined: DataFrame) -> DataFrame:
+    """One row per event over several refined batches: the values of the latest batch, with their trace."""
+    values = [c for c in CURATED_EVENT_COLUMNS if c != "event_id"] + ["file_path"]
+    chosen = refined.groupBy("event_id").agg(F.max_by(F.struct(*values), "batch_date").alias("_row"),
+                                             F.max("batch_date").alias("last_batch"),
+                                             F.count(F.lit(1)).alias("publish_count"))
+    return chosen.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in values], "last_batch", "publish_count")
+
+
 def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work: str,
-                    dates: Sequence[dt.date], as_of: Column, now: Column, out: str | None = None) -> PublishResult:
+                    dates: Sequence[dt.date], as_of: Column, now: Column, out: str | None = None,
+                    traced: bool = False) -> PublishResult:
     """Reprocess the run dates ``dates`` in one job; equal to running them one by one in order.
 
     Every date is refined into its own batch_date folder (event_date stays a
@@ -165,6 +191,10 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
     gated separately; the
     dates that pass contribute, for each event_id, the row of the latest such
     date, which is then upserted once.
+
+    With ``traced``, the table carries ``TRACE_COLUMNS``, and a row written by
+    a later run date than any of ``dates`` keeps its values, so that dates may
+    be processed in any order.
     """
     lit_dates = [run_date_literal(d) for d in dates]
     in_range = raw.filter(F.col("batch_date").isin(*lit_dates))
@@ -174,17 +204,17 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
     report = collect_report(event_gate_report(refined, as_of, ("batch_date",)))
     passed = {r["batch_date"] for r in report if r["check"] == "gate" and r["passed"]}
     failed = sorted(set(dates) - passed)
+    target = traced_events(target) if traced else curated_events(target)
+    merged = target
     if passed:
         chosen = refined.filter(F.col("batch_date").isin(*[run_date_literal(d) for d in sorted(passed)]))
+        latest = last_published(chosen) if traced else curated_events(latest_per_key(chosen, ("event_id",), "batch_date"))
         # Written once so the key check and both sides of the upsert read it, not recompute it.
-        curated_events(latest_per_key(chosen, ("event_id",), "batch_date")).write.mode("overwrite") \
-            .parquet(f"{work}/source")
+        latest.write.mode("overwrite").parquet(f"{work}/source")
         latest = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(latest, EVENT_MERGE.key)
-        merged = upsert(target, latest, EVENT_MERGE, source_rows=stats["rows"],
+        merged = upsert(target, latest, EVENT_TRACED_MERGE if traced else EVENT_MERGE, source_rows=stats["rows"],
                         source_bytes=fs.total_bytes(spark, f"{work}/source"))
-    else:
-        merged = curated_events(target)
     out = out or f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
     return PublishResult(spark.read.parquet(out), report, bool(passed), out, failed)

@@ -29,6 +29,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Files directly in ``path`` that Spark reads: neither empty nor hidden (``_`` or ``.`` first)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return sum(1 for s in fs.listStatus(hpath) if s.isFile() and s.getLen() and str(s.getPath().getName())[0] not in "._")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

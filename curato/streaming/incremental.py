@@ -2,15 +2,15 @@
 
 * ``dedup_stream``: a file stream of raw events, deduplicated on event_id with
   state kept for the whole stream (RocksDB state store), appended to Parquet.
-* ``publish_completed_folders``: a file stream over completion markers, small
-  JSON files (folder, batch_date, marker_at) that an upstream writes when a
-  dated folder is complete. ``foreachBatch`` reads the micro-batch's whole
-  folders with the declared schema (files that landed after the marker
-  included) and applies them in marker order: each folder is refined and
-  gated on its own, and the passing ones are upserted. Every micro-batch
-  writes a new table version whose name carries the batch id, built from the
-  last version of an earlier batch, so a replayed batch after a failure
-  rebuilds the same version and a folder is never applied twice.
+* ``publish_completed_folders``: two file streams, one over the data files and
+  one over completion markers, small JSON files (folder, batch_date, marker_at)
+  that an upstream writes when a dated folder is complete. Streaming state
+  counts each folder's files until its marker has come and every file that lies
+  in it has been seen; ``foreachBatch`` then takes the whole folder as one unit.
+  A file that lands later brings its folder up again. Every micro-batch writes a
+  new table version whose name carries the batch id, built from the last version
+  of an earlier batch, so a replayed batch after a failure rebuilds the same
+  version. Steps must give the same table in whatever order folders complete.
 * ``partner_streams``: the partner channel's files as a stream of lines,
   split into a deduplicated refined sink and a quarantine sink.
 
@@ -116,34 +116,56 @@ class VersionedTable:
         return f"{self.root}/versions/v{batch_id:012d}"
 
 
-# Applies the completed folders of one micro-batch, in marker order, to the
+# Applies the completed folders of one micro-batch, in date order, to the
 # current table: (spark, [(folder, batch_date)], current table, work folder,
 # output folder) -> gate report rows. It writes the new table to the output
 # folder (the current table unchanged when every folder fails its gate).
 BatchStep = Callable[[SparkSession, list, DataFrame, str, str], list[dict]]
 
 
-def publish_completed_folders(spark: SparkSession, markers: str, table: VersionedTable, step: BatchStep,
-                              checkpoint: str, work: str, max_files: int = 1) -> list[dict]:
-    """Drain the marker stream, applying each completed folder once, in marker order.
+def folder_states(spark: SparkSession, files: str, markers: str, max_files: int, max_folders: int) -> DataFrame:
+    """What is known of each dated folder: files seen, and its path and marker time once the marker has come.
 
-    Each micro-batch takes up to ``max_files`` markers; its folders are gated
-    one by one and the passing ones applied in order, which equals applying
-    them one micro-batch each. Returns the report rows of this call.
+    Only the names of data files are read here. State is a few numbers for each folder.
+    """
+    names = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                          T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+    landed = file_stream(spark, files, names, max_files, fmt="binaryFile").select(
+        folder_date("path").alias("batch_date"), F.lit(1).alias("file"), F.lit(None).cast("string").alias("folder"),
+        F.lit(None).cast("timestamp").alias("marker_at"))
+    marked = file_stream(spark, markers, MARKER_SCHEMA, max_folders).select(
+        "batch_date", F.lit(0).alias("file"), "folder", "marker_at")
+    return landed.union(marked).where(F.col("batch_date").isNotNull()).groupBy("batch_date").agg(
+        F.sum("file").alias("files"), F.max("folder").alias("folder"), F.max("marker_at").alias("marker_at"))
+
+
+def publish_completed_folders(spark: SparkSession, files: str, markers: str, table: VersionedTable, step: BatchStep,
+                              checkpoint: str, work: str, max_files: int = 1000, max_folders: int = 1) -> list[dict]:
+    """Take every dated folder once its marker and all its files have come, and apply it to the table.
+
+    ``files`` is a glob of data files in dated folders. A micro-batch sees up
+    to ``max_files`` new files and ``max_folders`` new markers. The checkpoint
+    holds which files and markers were seen: a restart neither skips nor
+    repeats one. Returns the report rows of this call.
     """
     log: list[dict] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        units = [(r["folder"], r["batch_date"]) for r in batch.orderBy("marker_at", "batch_date").collect()]
+        known = batch.where(F.col("folder").isNotNull()).orderBy("batch_date").collect()  # folders that changed
+        units = [(r["folder"], r["batch_date"]) for r in known if r["files"] >= fs.count_files(spark, r["folder"])]
         if not units:
             return
-        current = table.before(batch_id)
-        report = step(spark, units, current, f"{work}/b{batch_id:012d}", table.path_for(batch_id))
+        report = step(spark, units, table.before(batch_id), f"{work}/b{batch_id:012d}", table.path_for(batch_id))
         log.append({"batch_id": batch_id, "folders": units, "report": report})
 
-    stream = file_stream(spark, markers, MARKER_SCHEMA, max_files)
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    # One row for each folder needs few state partitions; their number is fixed when the stream first starts.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        query = (folder_states(spark, files, markers, max_files, max_folders).writeStream.outputMode("update")
+                 .foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     return log
 

@@ -1,8 +1,9 @@
 """Steps that apply completed raw folders to a curated table (used by the folder stream).
 
 A micro-batch's folders are applied with the one-job backfill logic: every
-folder is refined and gated on its own, and the passing ones are applied in
-date order, which equals applying them one after another.
+folder is refined and gated on its own. Curated rows remember the batch date
+that last wrote them and only the same or a later date overwrites them, so the
+result is that of applying all folders in date order, whenever they complete.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def event_folders_step(root: str, as_of: Column, now: Column):
     def step(spark: SparkSession, units: list, current: DataFrame, work: str, out: str) -> list[dict]:
         raw = (scan_json_declared(spark, [f for f, _ in units], RAW_EVENT, root=root)
                .withColumn("batch_date", folder_date()))
-        result = ev.backfill_events(spark, raw, current, work, [d for _, d in units], as_of, now, out=out)
+        result = ev.backfill_events(spark, raw, current, work, [d for _, d in units], as_of, now, out=out,
+                                    traced=True)
         return result.report
 
     return step
@@ -38,7 +40,7 @@ def customer_folders_step(now: Column):
     def step(spark: SparkSession, units: list, current: DataFrame, work: str, out: str) -> list[dict]:
         batch = (spark.read.schema(CUSTOMER_FILE_SCHEMA).json([f for f, _ in units])
                  .withColumn("ingestion_date", folder_date()))
-        result = cu.backfill_customers(spark, batch, current, work, [d for _, d in units], now, out=out)
+        result = cu.backfill_customers(spark, batch, current, work, [d for _, d in units], now, out=out, traced=True)
         return result.report
 
     return step

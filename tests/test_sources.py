@@ -69,6 +69,9 @@ def test_complete_batches_only_marked_folders(spark, tmp_path):
     root = str(tmp_path / "raw")
     write_lines(f"{root}/2026-03-01/a.jsonl", [ev(1), ev(1)])
     write_lines(f"{root}/2026-03-02/a.jsonl", [ev(2)])
+    for name in ("archive", "2026-03-99"):
+        write_lines(f"{root}/{name}/a.jsonl", [ev(3)])
+        open(f"{root}/{name}/_SUCCESS", "w").close()
     open(f"{root}/2026-03-01/_SUCCESS", "w").close()
     df = json_files.scan_complete_batches(spark, root, RAW_EVENT)
     assert [(r["event_id"], r["run_date"]) for r in df.collect()] == [(1, dt.date(2026, 3, 1))] * 2
@@ -126,10 +129,10 @@ def test_folder_stream_applies_each_folder_once(spark, tmp_path):
                                  "marker_at": f"{day}T05:00:00+00:00"})], mtime=mtime)
 
     add("2026-03-01", [{"k": 1, "v": "a"}, {"k": 2, "v": "a"}], 1_000)
-    incremental.publish_completed_folders(spark, markers, table, step, f"{root}/ckpt", f"{root}/work")
+    incremental.publish_completed_folders(spark, f"{root}/raw/*/*", markers, table, step, f"{root}/ckpt", f"{root}/work")
     add("2026-03-02", [{"k": 2, "v": "b"}], 2_000)
-    incremental.publish_completed_folders(spark, markers, table, step, f"{root}/ckpt", f"{root}/work")
-    incremental.publish_completed_folders(spark, markers, table, step, f"{root}/ckpt", f"{root}/work")
+    incremental.publish_completed_folders(spark, f"{root}/raw/*/*", markers, table, step, f"{root}/ckpt", f"{root}/work")
+    incremental.publish_completed_folders(spark, f"{root}/raw/*/*", markers, table, step, f"{root}/ckpt", f"{root}/work")
     assert applied == [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
     assert sorted(map(tuple, table.current().collect())) == [(1, "a"), (2, "b")]
 
