@@ -2,12 +2,15 @@
 
     python -m curato.cli events-daily --raw-root R --refined-root F --target T --output O --run-date D
     python -m curato.cli customers-daily --raw-root R --refined-root F --staging S --target T --output O --run-date D
+    python -m curato.cli customers-basic-daily --raw-root R --refined-root F --target T --output O --run-date D
+    python -m curato.cli all-daily --raw-root R --refined-root F --staging S --customer-target C --event-target E --output O --run-date D
     python -m curato.cli events-backfill --raw-root R --target T --output O --start D1 --end D2
     python -m curato.cli customers-backfill --raw-root R --target T --output O --start D1 --end D2
     python -m curato.cli events-incremental --raw-root R --markers M --target T --state S
     python -m curato.cli customers-incremental --raw-root R --markers M --target T --state S
 
-Raw batches are JSON Lines under ``<raw-root>/<run-date>/``. The curated
+Raw batches are JSON Lines under ``<raw-root>/<run-date>/`` (for ``all-daily``
+under ``<raw-root>/<source>/<run-date>/``). The curated
 table is read from ``--target`` and the new table is written to ``--output``
 (never over the folder being read). The incremental jobs take dated folders in
 whatever order their markers come; their tables also hold ``last_batch``, the
@@ -18,6 +21,7 @@ quality gate exits with code 1 and writes no new curated table.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import json
 import logging
 import sys
@@ -25,45 +29,61 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from curato.functions.time import run_date_literal, timestamp_literal
-from curato.operators.merge import SourceKeyError
-from curato.operators.quality import QualityGateError
-from curato.operators.validate import MissingColumnsError
+from curato.functions.time import timestamp_literal
 from curato.plans import customers as cu
+from curato.plans import daily
 from curato.plans import events as ev
-from curato.schemas import CUSTOMER_FEED, RAW_EVENT, REQUIRED_EVENT_COLUMNS
+from curato.schemas import CUSTOMER_FEED, RAW_EVENT
 from curato.session import build_session
-from curato.sources.json_files import scan_json_inferred, scan_run_date
 
 log = logging.getLogger("curato")
 
-FAILURES = (QualityGateError, MissingColumnsError, SourceKeyError, cu.GuardError, ev.EmptyTableError)
-
 
 def events_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
-    # A declared schema fills missing columns with NULL, so the files' own columns are checked first.
-    scan_json_inferred(spark, f"{args.raw_root}/{args.run_date}", REQUIRED_EVENT_COLUMNS)
-    raw = scan_run_date(spark, args.raw_root, args.run_date, RAW_EVENT, relative_to=args.raw_root) \
-        .withColumn("batch_date", run_date_literal(args.run_date))
+    """Refine, gate and publish one date; with ``--quarantine``, rows that would block the batch are set aside first."""
+    raw = daily.read_events(spark, args.raw_root, args.run_date)
     target = spark.read.parquet(args.target)
-    now = F.current_timestamp()
-    refined = ev.refine_events_job(spark, raw, f"{args.refined_root}/{args.run_date}", now)
-    result = ev.publish_events(spark, refined, target, args.output, timestamp_literal(args.as_of),
-                               raise_on_failure=True)
+    refined = ev.refine_events_job(spark, raw, f"{args.refined_root}/{args.run_date}", F.current_timestamp())
+    as_of = timestamp_literal(args.as_of)
+    if args.quarantine:
+        day = daily.SourceDay("events")
+        daily.publish_sound_events(spark, refined, target, args.output, as_of, day)
+        return {"published": day.published, "path": day.path, "report": day.report, "quarantined_rows": day.quarantined_rows,
+                "changes": {"inserted": day.inserted, "updated": day.updated}}
+    result = ev.publish_events(spark, refined, target, args.output, as_of, raise_on_failure=True)
     return {"published": result.published, "path": result.path, "report": result.report,
             "changes": result.counts}
 
 
 def customers_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
-    schema = CUSTOMER_FEED.fieldNames()
-    raw = (spark.read.schema(CUSTOMER_FEED).json(f"{args.raw_root}/{args.run_date}")
-           .withColumn("ingestion_date", run_date_literal(args.run_date)).select(*schema))
-    target = spark.read.parquet(args.target)
-    result = cu.run_customers_daily(spark, raw, args.run_date, args.staging, target, args.output,
-                                    F.current_timestamp(), raise_on_failure=True)
+    raw = daily.read_customers(spark, args.raw_root, args.run_date)
+    result = cu.run_customers_daily(spark, raw, args.run_date, args.staging, spark.read.parquet(args.target), args.output,
+                                    F.current_timestamp(), refined_path=f"{args.refined_root}/{args.run_date}")
     return {"published": result.published, "path": result.path, "report": result.report, "counts": result.counts}
 
 
+def customers_basic_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Refine one date without cleaning and merge name and email, without a gate."""
+    daily.run_customers_basic(spark, args.raw_root, args.run_date, spark.read.parquet(args.target),
+                              f"{args.refined_root}/{args.run_date}", args.output, F.current_timestamp())
+    return {"path": f"{args.output}/curated"}
+
+
+class SourcesFailed(RuntimeError):
+    """Some sources of a day failed; the others were published."""
+
+
+def all_daily(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Customers, events and partner events of one date; fails at the end if any source failed."""
+    folders = daily.DayFolders(args.raw_root, args.refined_root, args.staging, args.output)
+    days, _, _ = daily.run_day(spark, args.run_date, folders, spark.read.parquet(args.customer_target),
+                               spark.read.parquet(args.event_target), args.as_of, F.current_timestamp(), tuple(args.sources))
+    outcome = [dataclasses.asdict(d) for d in days]
+    if any(d.error for d in days):
+        raise SourcesFailed(json.dumps(outcome, default=str))
+    return {"sources": outcome}
+
+
 def _dated_folders(root: str, start: str, end: str) -> list[str]:
     from curato.plans.common import date_range
     return [f"{root.rstrip('/')}/{d}" for d in date_range(start, end)]
@@ -78,7 +98,7 @@ def events_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Refine, gate and upsert a range of run dates in one job; failed dates are listed, not applied."""
     from curato.plans.common import date_range
     from curato.sources.json_files import scan_json_declared
-    from curato.streaming.incremental import folder_date
+    from curato.sources.json_files import folder_date
     folders = _existing(spark, _dated_folders(args.raw_root, args.start, args.end))
     if not folders:
         raise cu.GuardError(f"no raw folders between {args.start} and {args.end}")
@@ -92,7 +112,7 @@ def events_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 def customers_backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Refine, gate and upsert a range of ingestion dates in one job; failed dates are listed, not applied."""
     from curato.plans.common import date_range
-    from curato.streaming.incremental import folder_date
+    from curato.sources.json_files import folder_date
     folders = _existing(spark, _dated_folders(args.raw_root, args.start, args.end))
     if not folders:
         raise cu.GuardError(f"no raw folders between {args.start} and {args.end}")
@@ -127,6 +147,7 @@ def customers_incremental(spark: SparkSession, args: argparse.Namespace) -> dict
 
 
 JOBS = {"events-daily": events_daily, "customers-daily": customers_daily,
+        "customers-basic-daily": customers_basic_daily, "all-daily": all_daily,
         "events-backfill": events_backfill, "customers-backfill": customers_backfill,
         "events-incremental": events_incremental, "customers-incremental": customers_incremental}
 
@@ -134,16 +155,23 @@ JOBS = {"events-daily": events_daily, "customers-daily": customers_daily,
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="curato")
     sub = p.add_subparsers(dest="job", required=True)
-    for name in ("events-daily", "customers-daily"):
+    for name in ("events-daily", "customers-daily", "customers-basic-daily", "all-daily"):
         s = sub.add_parser(name)
         s.add_argument("--raw-root", required=True)
         s.add_argument("--refined-root", required=True)
-        s.add_argument("--target", required=True)
         s.add_argument("--output", required=True)
         s.add_argument("--run-date", required=True)
         s.add_argument("--as-of", default=None)
-        if name == "customers-daily":
+        if name == "all-daily":
+            s.add_argument("--customer-target", required=True)
+            s.add_argument("--event-target", required=True)
+            s.add_argument("--sources", nargs="+", choices=daily.SOURCES, default=list(daily.SOURCES))
+        else:
+            s.add_argument("--target", required=True)
+        if name in ("customers-daily", "all-daily"):
             s.add_argument("--staging", required=True)
+        if name == "events-daily":
+            s.add_argument("--quarantine", action="store_true", help="set aside rows that would block the batch")
     for name in ("events-backfill", "customers-backfill"):
         s = sub.add_parser(name)
         s.add_argument("--raw-root", required=True)
@@ -172,7 +200,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     session = spark or build_session(f"curato-{args.job}")
     try:
         outcome = JOBS[args.job](session, args)
-    except FAILURES as err:
+    except (*daily.FAILURES, SourcesFailed) as err:
         log.error("%s %s failed: %s", args.job, last_date, err)
         print(json.dumps({"job": args.job, "date": last_date, "error": str(err)}, default=str))
         return 1

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from curato.functions.time import run_date_literal
 from curato.operators.clean import add_audit_columns, clean_customers, filter_not_null
 from curato.operators.dedup import latest_per_key
-from curato.operators.merge import MergeSpec, require_unique_keys, upsert
+from curato.operators.merge import MergeCounts, MergeSpec, require_unique_keys, upsert
 from curato.operators.quality import (QualityGateError, collect_report, customer_gate_report,
                                       gate_passed)
 from curato.operators.validate import require_columns
@@ -135,9 +135,10 @@ def publish_customers(spark: SparkSession, staging: DataFrame, run_date, target:
     source = batch.select("customer_id", "name", "email", "country", "updated_at")
     # A passing gate has proven the keys non-NULL and unique; its row count sizes the merge.
     rows = next(r["observed"] for r in report if r["check"] == "row_count")
-    merged = upsert(target, source, spec, source_rows=rows)
+    observed = MergeCounts()
+    merged = upsert(target, source, spec, source_rows=rows, counts=observed)
     out = f"{work}/curated"
-    return PublishResult(_write_merged(spark, merged, out), report, True, out)
+    return PublishResult(_write_merged(spark, merged, out), report, True, out, counts=observed.get())
 
 
 def merge_customers(spark: SparkSession, source: DataFrame, target: DataFrame, path: str,
@@ -149,9 +150,9 @@ def merge_customers(spark: SparkSession, source: DataFrame, target: DataFrame, p
 
 def run_customers_daily(spark: SparkSession, batch: DataFrame, run_date, staging_path: str,
                         target: DataFrame, work: str, now: Column,
-                        raise_on_failure: bool = True) -> PublishResult:
+                        raise_on_failure: bool = True, refined_path: str | None = None) -> PublishResult:
     """Refine one date, load it into staging (replacing that date only), gate it and publish it."""
-    refined, counts = refine_customers_job(spark, batch, run_date, f"{work}/refined", now)
+    refined, counts = refine_customers_job(spark, batch, run_date, refined_path or f"{work}/refined", now)
     load_staging_date(refined, staging_path, "ingestion_date")
     staging = spark.read.schema(REFINED_CUSTOMER_SCHEMA).parquet(staging_path)
     result = publish_customers(spark, staging, run_date, target, work, raise_on_failure)

@@ -545,12 +545,9 @@ def run_events_daily_quarantined_query(spark: SparkSession, root: str, run_date:
     refined = ev.refine_events_job(spark, raw_batch(spark, root, run_date), f"{work}/refined",
                                    F.current_timestamp())
     as_of_col = as_of_literal(as_of)
-    rules = {"null_event_type": F.col("event_type").isNull(),
-             "future_event": F.col("event_timestamp") > as_of_col}
-    valid, _ = write_split(refined.withColumn("run_date", run_date_literal(run_date)), rules,
-                           f"{work}/split")
-    result = ev.publish_events(spark, valid, event_target(spark, root), work, as_of_col)
-    return result.table
+    valid, _ = write_split(refined.withColumn("run_date", run_date_literal(run_date)),
+                           ev.quarantine_rules(as_of_col), f"{work}/split")
+    return ev.publish_events(spark, valid, event_target(spark, root), work, as_of_col).table
 
 
 def backfill_events_query(spark: SparkSession, root: str, start: str = DEFAULT_START,

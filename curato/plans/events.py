@@ -112,6 +112,11 @@ def curated_events(df: DataFrame) -> DataFrame:
     return df.select(*CURATED_EVENT_COLUMNS)
 
 
+def quarantine_rules(as_of: Column) -> dict[str, Column]:
+    """Rules that a refined event must not break; one such row would block its whole batch."""
+    return {"null_event_type": F.col("event_type").isNull(), "future_event": F.col("event_timestamp") > as_of}
+
+
 def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, work: str,
                    as_of: Column, raise_on_failure: bool = False) -> PublishResult:
     """Stage a refined batch, gate it and upsert it into ``target`` if every check passes.

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curato.sources import fs
-from curato.sources.json_files import relative_path
+from curato.sources.json_files import folder_date, relative_path
+from curato.sources.text_files import whole_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,11 +63,6 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.load(path)
 
 
-def folder_date(col: str = "_metadata.file_path") -> F.Column:
-    """The dated folder of a file (``.../<yyyy-mm-dd>/<file>``) as a DATE."""
-    return F.to_date(F.regexp_extract(F.col(col), r"/(\d{4}-\d{2}-\d{2})/[^/]+$", 1))
-
-
 def dedup_stream(spark: SparkSession, files: str, root: str, schema: T.StructType, sink: str,
                  checkpoint: str, key: str = "event_id", max_files: int = 1) -> None:
     """Stream raw files, drop NULL keys and emit each key once for the whole stream.
@@ -171,17 +167,10 @@ def publish_completed_folders(spark: SparkSession, files: str, markers: str, tab
 
 
 def partner_lines_stream(spark: SparkSession, files: str, root: str, max_files: int = 1) -> DataFrame:
-    """Partner files as a stream of (file_path, line_no, batch_date, line).
-
-    Each file is read whole and split into lines so that line numbers are
-    exact; a trailing newline does not make an extra line.
-    """
+    """Partner files as a stream of (file_path, line_no, batch_date, line)."""
     texts = file_stream(spark, files, T.StructType([T.StructField("value", T.StringType())]), max_files,
                         fmt="text", options={"wholetext": "true"})
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return (texts.withColumns({"file_path": relative_path(root), "batch_date": folder_date()})
-            .select("file_path", "batch_date", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "batch_date", "line"))
+    return whole_lines(texts, root)
 
 
 def partner_streams(spark: SparkSession, files: str, root: str, refined_sink: str, quarantine_sink: str,

@@ -15,7 +15,7 @@ from curato.plans import customers as cu
 from curato.plans import events as ev
 from curato.schemas import RAW_CUSTOMER, RAW_EVENT
 from curato.sources.json_files import scan_json_declared
-from curato.streaming.incremental import folder_date
+from curato.sources.json_files import folder_date
 
 # Customer files carry the arrival sequence number besides the declared columns.
 CUSTOMER_FILE_SCHEMA = T.StructType(list(RAW_CUSTOMER.fields) + [T.StructField("seq", T.LongType())])
