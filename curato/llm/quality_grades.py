@@ -23,6 +23,8 @@ from curato.llm.work import bounded_sample, ship_package, stored
 # Hashed features; rated documents to learn from at most; passes over them; documents for each update; learning rate.
 FEATURES, TRAINING_ROWS, PASSES, BATCH, RATE = 1 << 17, 5_000, 8, 32, 0.5
 LONGEST, REPEATED = 4, 0
+# Bytes of text scored at once; each takes about 170 bytes of memory.
+SCORED_BYTES = 1 << 17
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +126,7 @@ def _grades(texts: Column, model: DataFrame, least: int | None) -> Column:
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in batches:
             values = pa.array(series, pa.string())
-            position = np.concatenate([np.zeros(0), *(positions(shared.value, values[a:b]) for a, b in text_arrays.groups(values))])
+            position = np.concatenate([np.zeros(0), *(positions(shared.value, values[a:b]) for a, b in text_arrays.groups(values, SCORED_BYTES))])
             tail = tails(position, thresholds)
             expected = levels[0] + tail @ np.diff(levels) if len(levels) else np.full(len(position), np.nan)
             reached = tail[:, wanted - 1] if 0 < wanted < len(levels) else np.full(len(position), float(wanted <= 0))
