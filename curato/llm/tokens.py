@@ -38,7 +38,8 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of all remembered pieces in order, and each one's number, by which ``edges`` tells where its ids lie.
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.edges, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,22 +48,27 @@ class PieceEncoder:
         if len(self.known) > KEPT_PIECES:
             self._forget()
         distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        found = np.fromiter((self.known.get(k, -1) for k in keys), np.int64, len(keys))
+        place = np.searchsorted(self.known, distinct)
+        found = np.full(len(distinct), -1)
+        seen = np.flatnonzero(place < len(self.known))
+        seen = seen[self.known[place[seen]] == distinct[seen]]
+        found[seen] = self.numbers[place[seen]]
         new = np.flatnonzero(found < 0)
         if len(new):
             lengths, ids = [], []
             starts, stops = edges[at[new]], edges[at[new] + 1]
             total = np.cumsum(stops - starts)
             for part in np.split(np.arange(len(new)), np.searchsorted(total, np.arange(ENCODE_BYTES, total[-1], ENCODE_BYTES))):
-                batch = [data[starts[i]:stops[i]].tobytes().decode() for i in part]
+                batch = [data[i:j].tobytes().decode() for i, j in zip(starts[part].tolist(), stops[part].tolist())]
                 for encoded in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                    ids.append(encoded.ids)
-                    lengths.append(len(ids[-1]))
+                    own = encoded.ids
+                    ids += own
+                    lengths.append(len(own))
             found[new] = np.arange(len(new)) + len(self.known)
-            self.known.update(zip(distinct[new].tolist(), found[new].tolist()))
+            self.numbers = np.insert(self.numbers, place[new], found[new])
+            self.known = np.insert(self.known, place[new], distinct[new])
             self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
+            self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
         return found[which], first
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -119,10 +125,12 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 512, id_col: str
         "over_limit", F.col("n_tokens") > limit)
 
 
-def binary_pieces(length: int, longest: int) -> list[int]:
-    """``length`` as whole pieces of ``longest`` and the powers of two that make up the rest, largest first."""
-    rest = length % longest
-    return [longest] * (length // longest) + [1 << b for b in reversed(range(longest.bit_length())) if rest >> b & 1]
+def binary_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and sizes of the pieces of every length: whole ones of ``longest``, then the powers of two of the rest."""
+    powers = longest >> np.arange(longest.bit_length())
+    rest = lengths[:, None] % longest
+    times = np.where(powers == longest, lengths[:, None] // longest, (rest & powers) > 0)
+    return np.repeat(np.arange(len(lengths)), times.sum(axis=1)), np.repeat(np.tile(powers, len(lengths)), times.ravel())
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 4096, id_col: str = "doc_id",
@@ -139,26 +147,24 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, longest: int = 4096, id_
         raise ValueError("longest must be a power of two")
     ship_package(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_bytes())
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content.value).encode
         for batch in batches:
             ids, texts = batch.columns
             for first, stop in text_arrays.groups(texts):
-                rows: tuple[list, ...] = ([], [], [], [], [])
-                tokens_of_all, edges = encode(texts[first:stop])
-                tokens_of_all = tokens_of_all.astype("<u4")
-                for row in range(first, stop):
-                    tokens, start = tokens_of_all[edges[row - first]:edges[row - first + 1]].tobytes() + end, 0
-                    for length in binary_pieces(len(tokens) // 4, longest):
-                        for column, value in zip(rows, (row, start, length, tokens[4 * start:4 * (start + length)],
-                                                        len(tokens) // 4)):
-                            column.append(value)
-                        start += length
+                encoded, edges = encode(texts[first:stop])
+                counts = np.diff(edges)
+                tokens = np.full(len(encoded) + len(counts), end_id, "<u4")
+                tokens[np.arange(len(encoded)) + np.repeat(np.arange(len(counts)), counts)] = encoded
+                owner, length = binary_pieces(counts + 1, longest)
+                # Pieces follow each other without gaps, as the documents do.
+                start = np.cumsum(length) - length
+                data = pa.Array.from_buffers(pa.binary(), len(length), [
+                    None, pa.py_buffer(np.append(4 * start, tokens.nbytes).astype(np.int32)), pa.py_buffer(tokens)])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(rows[0])), *(pa.array(x, pa.int64()) for x in rows[1:3]),
-                     pa.array(rows[3], pa.binary()), pa.array(rows[4], pa.int64())],
+                    [ids[first:stop].take(pa.array(owner)), pa.array(start - (edges[:-1] + np.arange(len(counts)))[owner]),
+                     pa.array(length), data, pa.array((counts + 1)[owner])],
                     names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
