@@ -151,11 +151,6 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others, texts, runs = batch.columns
         out, removed, count = [], [], []
         for i in range(len(texts)):
-            if not runs[i].is_valid:
-                out.append(texts[i].as_py())
-                removed.append(0)
-                count.append(0)
-                continue
             found = text_arrays.words(texts.slice(i, 1))
             change = np.zeros(len(found.hashes) + 1, np.int64)
             for part in runs[i].as_py():
@@ -211,14 +206,19 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     runs = matches.select("doc_id", "text_hash", F.inline("runs")).union(
         late.select("doc_id", "text_hash", "place", F.col("place") + MIN_WORDS)).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "stop")).alias("runs"))
+    runs = stored(runs, "runs")
     others = [f for f in docs.schema.fields if f.name != text_col]
     kind = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in others)
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.struct(*[F.col(f"`{f.name}`") for f in others]).alias("others"), F.col(text_col).alias("text"),
         F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
-    cut = rows.join(runs, ["doc_id", "text_hash"], "left").select("others", "text", "runs").mapInArrow(
+    # Only texts with runs go through Python. Both joins take the same rows, so Spark shuffles them once.
+    cut = rows.join(runs, ["doc_id", "text_hash"]).select("others", "text", "runs").mapInArrow(
         _cut_batches, f"others struct<{kind}>, text string, removed_words long, removed_runs long")
-    cut = cut.select(*[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns],
-                     "removed_words", "removed_runs")
+    whole = rows.join(runs, ["doc_id", "text_hash"], "left_anti").select("others", "text", *[
+        F.lit(0).cast("long").alias(c) for c in ("removed_words", "removed_runs")])
+    cut = cut.union(whole).select(
+        *[F.col("text").alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns],
+        "removed_words", "removed_runs")
     nothing = F.lit(0).cast("long")
     return cut.union(docs.where(F.col(id_col).isNull()).withColumns({"removed_words": nothing, "removed_runs": nothing}))
