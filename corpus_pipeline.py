@@ -26,7 +26,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those left without text go."""
     cut = repeated_passages.without_repeated_passages(docs)
-    left = cut.where("removed_runs = 0 or trim(text) <> ''")
+    left = cut.where((F.col("removed_runs") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_runs") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
     return left.select(docs.columns)
