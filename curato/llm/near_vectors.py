@@ -72,7 +72,7 @@ def _search(least: float):
         row = table.slice(0, 1).to_pylist()[0]
         with np.load(io.BytesIO(row["graph"])) as x:
             layers = [x[f"layer{i}"] for i in range(len(x.files) - 2)]
-            graph = small_world.Graph(x["vectors"], layers, int(x["top"]))
+            graph = small_world.Graph(x["vectors"].astype(np.float32), x["vectors"], layers, int(x["top"]))
         with np.load(io.BytesIO(row["other_graph"])) as x:
             queries = x["vectors"]
         a, b = small_world.within(graph, queries, least)

@@ -11,15 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-DEGREE, BUILD_BEAM, UPPER_BEAM, TOP = 16, 48, 8, 64
+DEGREE, BUILD_BEAM, UPPER_BEAM, TOP = 16, 96, 8, 64
+# Graphs are walked in single precision; cosines may be off by this much there.
+SLACK = 1e-5
 # Nearest nodes of a query that an audit looks for.
 AUDITED = 10
 
 
 class Graph(NamedTuple):
-    """``layers[l][i]`` are the neighbours of node ``i``, -1 where there is none."""
+    """``layers[l][i]`` are the neighbours of node ``i``, -1 where there is none; ``vectors`` are in single precision."""
 
     vectors: np.ndarray
+    exact: np.ndarray
     layers: list[np.ndarray]
     top: int
 
@@ -98,6 +101,7 @@ def _enter(graph: Graph, queries: np.ndarray, above: int) -> np.ndarray:
 
 def build(vectors: np.ndarray) -> Graph:
     """The graph over unit vectors, which should come in no special order."""
+    exact, vectors = vectors, vectors.astype(np.float32)
     sizes = [len(vectors)]
     while sizes[-1] > TOP:
         sizes.append(sizes[-1] // 16)
@@ -105,7 +109,7 @@ def build(vectors: np.ndarray) -> Graph:
     for level in reversed(range(len(layers))):
         degree = DEGREE * (1 if level else 2)
         links = layers[level] = np.full((sizes[level], degree), -1)
-        graph = Graph(vectors, layers, sizes[-1])
+        graph = Graph(vectors, exact, layers, sizes[-1])
         done = min(sizes[level], max(TOP, sizes[level + 1]))
         first = np.arange(done)
         _link(vectors, links, first, _nearest_of(vectors, first, first, BUILD_BEAM), degree)
@@ -114,7 +118,7 @@ def build(vectors: np.ndarray) -> Graph:
             reached, _ = _walk(vectors, links, vectors[new], _enter(graph, vectors[new], level + 1), BUILD_BEAM)
             _link(vectors, links, new, np.concatenate([reached, _nearest_of(vectors, new, new, 8)], 1), degree)
             done += len(new)
-    return Graph(vectors, layers, sizes[-1])
+    return Graph(vectors, exact, layers, sizes[-1])
 
 
 def within(graph: Graph, queries: np.ndarray, least: float, own: bool = False, recall: float = 0.995,
@@ -126,27 +130,29 @@ def within(graph: Graph, queries: np.ndarray, least: float, own: bool = False, r
     hits may hide more, so such queries go on with wider beams too. Once beams would cover much of the graph, the rest is
     compared with every node.
     """
-    vectors, todo = graph.vectors, np.arange(len(queries))
+    vectors, todo = graph.exact, np.arange(len(queries))
+    rough, likely = queries.astype(np.float32), least - SLACK
     found: list[tuple[np.ndarray, np.ndarray]] = []
 
     def walk(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        start = np.concatenate([part[:, None], graph.layers[0][part]], 1) if own else _enter(graph, queries[part], 1)
-        return _walk(vectors, graph.layers[0], queries[part], start, beam)
+        start = np.concatenate([part[:, None], graph.layers[0][part]], 1) if own else _enter(graph, rough[part], 1)
+        return _walk(graph.vectors, graph.layers[0], rough[part], start, beam)
 
     while len(todo) and graph.layers and beam <= min(128, len(vectors) // 8):
         audit = todo[np.linspace(0, len(todo) - 1, min(64, len(todo))).astype(int)]
         near, true = walk(audit)[1], queries[audit] @ vectors.T
-        # Sums in another order differ in their last digits.
-        edge = np.partition(true, -AUDITED, 1)[:, -AUDITED, None] - 1e-12
+        edge = np.partition(true, -AUDITED, 1)[:, -AUDITED, None] - SLACK
         reached = np.minimum((near >= edge).sum(1), AUDITED).sum()
-        open_ended = (near >= least).all(1)
-        pairs = (true[~open_ended] >= least).sum()
-        if reached >= recall * AUDITED * len(audit) and (near[~open_ended] >= least).sum() >= recall * pairs:
+        open_ended = (near >= likely).all(1)
+        pairs = (true[~open_ended] >= likely).sum()
+        if reached >= recall * AUDITED * len(audit) and (near[~open_ended] >= likely).sum() >= recall * pairs:
             nodes, near = (np.concatenate(x) for x in zip(*map(walk, np.array_split(todo, -(-len(todo) // 1024)))))
-            hits = near >= least
+            hits = near >= likely
             complete = np.flatnonzero(~hits.all(1))
             at, column = np.nonzero(hits[complete])
-            found.append((todo[complete][at], nodes[complete][at, column]))
+            query, node = todo[complete][at], nodes[complete][at, column]
+            linked = np.einsum("nd,nd->n", queries[query], vectors[node]) >= least
+            found.append((query[linked], node[linked]))
             todo = np.delete(todo, complete)
         beam *= 2
     for part in np.array_split(todo, -(-len(todo) // 512)) if len(todo) else []:
