@@ -146,28 +146,34 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 names=["doc_id", "text_hash", "runs", "unsettled"])
 
 
+def cut_runs(texts: pa.Array, runs: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts without the words of their ``runs``, and how many words and separate passages each text lost."""
+    found, count = text_arrays.words(texts), len(texts)
+    text = np.repeat(np.arange(count), runs.value_lengths().to_numpy())
+    turns = np.zeros(len(found.hashes) + 1, np.int64)
+    for name, turn in (("start", 1), ("stop", -1)):
+        np.add.at(turns, found.first[text] + runs.flatten().field(name).to_numpy(), turn)
+    owner = found.owners()
+    gone = np.flatnonzero(np.cumsum(turns)[:-1] > 0)
+    # A word goes with the white space after it, but not with that before the next text.
+    ends = np.minimum(np.append(found.starts, len(found.data))[1:], found.offsets[1:][owner])
+    edges = np.zeros(len(found.data) + 1, np.int64)
+    np.add.at(edges, found.starts[gone], 1)
+    np.add.at(edges, ends[gone], -1)
+    kept = np.cumsum(edges)[:-1] == 0
+    offsets = np.append(0, np.cumsum(kept))[found.offsets].astype(np.int32)
+    left = pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(found.data[kept])])
+    begins = (np.diff(gone, prepend=-2) > 1) | (np.diff(owner[gone], prepend=-1) > 0)
+    return left, np.bincount(owner[gone], minlength=count), np.bincount(owner[gone[begins]], minlength=count)
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         others, texts, runs = batch.columns
-        out, removed, count = [], [], []
-        for i in range(len(texts)):
-            found = text_arrays.words(texts.slice(i, 1))
-            change = np.zeros(len(found.hashes) + 1, np.int64)
-            for part in runs[i].as_py():
-                change[part["start"]] += 1
-                change[part["stop"]] -= 1
-            gone = np.cumsum(change)[:-1] > 0
-            # A word goes with the white space after it.
-            edges = np.append(found.starts, len(found.data))
-            kept = np.ones(len(found.data), bool)
-            turns = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-            for start, stop in turns:
-                kept[edges[start]:edges[stop]] = False
-            out.append(found.data[kept].tobytes().decode())
-            removed.append(int(gone.sum()))
-            count.append(len(turns))
-        yield pa.RecordBatch.from_arrays([others, pa.array(out, pa.string()), pa.array(removed, pa.int64()),
-                                          pa.array(count, pa.int64())], names=["others", "text", "removed_words", "removed_runs"])
+        for start, stop in text_arrays.groups(texts):
+            left, *lost = cut_runs(texts[start:stop], runs[start:stop])
+            yield pa.RecordBatch.from_arrays([others[start:stop], left, *(pa.array(x, pa.int64()) for x in lost)],
+                                             names=["others", "text", "removed_words", "removed_runs"])
 
 
 def _later_holders(held: DataFrame, key: str, place: list[str], name: str) -> DataFrame:
