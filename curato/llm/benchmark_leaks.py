@@ -3,9 +3,12 @@
 Texts become templates: signs are dropped, and numbers, names and units turn into typed placeholders. A number with its
 separators is one word, and so are capitalised words in a row, so that a value may be longer than the one it replaces.
 All five-word windows of the documents are joined with those of the items that hold enough plain words to start from.
-Items with too few of these, such as sums or headings in capitals, are looked up by their original words instead. For the pairs found, all windows are compared: an item has leaked if some place of the
-document holds enough of its windows and there each of its names and numbers was replaced by the same value throughout.
-So several versions of an item in one document do not hide each other.
+For the pairs found, all windows are compared: an item has leaked if some place of the document holds enough of its
+windows and there each of its names and numbers was replaced by the same value throughout. So several versions of an item
+in one document do not hide each other.
+
+Names are known by their capital letters. Copies in other letter case, and items with too few plain words such as sums or
+headings in capitals, are therefore also looked up by their original words in lower case.
 
 Everything is DataFrame operations; texts never leave the JVM.
 """
@@ -49,8 +52,8 @@ def template(words: Column) -> Column:
 
 
 def _windows(words: str) -> Column:
-    """Every run of ``WINDOW`` words of an array, with its position."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
+    """Every run of ``WINDOW`` words of an array, with its position; NULL for shorter arrays."""
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
     return F.transform(starts, lambda i: F.struct(
         i.alias("at"), F.array_join(F.slice(words, i + 1, WINDOW), " ").alias("window")))
 
@@ -61,16 +64,17 @@ def _all_windows(words: Column) -> Column:
 
 
 def _literal(text: Column) -> Column:
-    """Letters and digits of a text, one space before each word, and nothing joined."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+    """Letters and digits of a text in lower case, one space before each word, and nothing joined."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
 
 
 def _literal_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold enough of an item's windows in their original words."""
+    """Documents that hold enough of an item's windows in their original words, whatever their letter case."""
     own = items.select("item_id", F.array_distinct(_all_windows(_literal(F.col("text")))).alias("windows")).select(
         "item_id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
+    own = stored(own, "item-words")
     held = texts.select("doc_id", F.explode(_all_windows(_literal(F.col("text")))).alias("window"))
-    return held.join(F.broadcast(own), "window").groupBy("doc_id", "item_id").agg(
+    return held.join(own, "window").groupBy("doc_id", "item_id").agg(
         (F.count_distinct("window") / F.first("n")).alias("contained"), F.lit(1.0).alias("consistent")).where(
         F.col("contained") >= CONTAINED)
 
@@ -87,10 +91,10 @@ def _places() -> Column:
 
 
 def _with_words(df: DataFrame) -> DataFrame:
-    """Templates and original words of ``text``, as arrays of equal length with at least one window."""
+    """Templates and original words of ``text``, as arrays of equal length."""
     df = df.withColumn("plain", plain(F.col("text")))
     df = df.withColumns({"marked": F.split(F.ltrim(template(F.col("plain"))), " "), "words": F.split(F.ltrim("plain"), " ")})
-    return df.drop("text", "plain").where(F.size("marked") >= WINDOW)
+    return df.drop("text", "plain")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -99,20 +103,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     ``contained`` is the share of the item's five-word windows that a place of the document holds, ``consistent`` the share
     of its names, numbers and units whose replacement there is the usual one for that value (1 if it has none), both for the
-    most consistent place. Items of fewer than
-    nine words are too short to tell and never match. NULL and short texts match nothing, nor do rows without id; rows
-    that repeat an id are one document. Empty tables give an empty result; other columns are ignored.
+    most consistent place. A copy found only by its words in other letter case counts over the whole document and has
+    ``consistent`` 1. Items of fewer than nine words are too short to tell and never match. NULL and short texts match
+    nothing, nor do rows without id; rows that repeat an id are one document. Empty tables give an empty result; other
+    columns are ignored.
     """
     asked = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null").where(
         F.size(F.split(F.ltrim(_literal(F.col("text"))), " ")) >= SHORTEST)
-    items = stored(_with_words(asked).withColumn("windows", _windows("marked")), "items")
-    known = items.select("item_id", F.size("windows").alias("n"), F.explode("windows").alias("x")).where(
+    asked = stored(asked, "asked")
+    items = stored(_with_words(asked).where(F.size("marked") >= WINDOW).withColumn("windows", _windows("marked")), "items")
+    known = items.select("item_id", F.explode("windows").alias("x")).where(
         F.size(F.filter(F.split("x.window", " "), lambda w: ~w.isin("#", "@", "%"))) >= PLAIN_WORDS)
-    # A document may lack some windows of an item; where these could be all there is to start from, the original words help.
-    certain = known.groupBy("item_id").agg(F.count("*").alias("starts"), F.first("n").alias("n")).where(
-        F.col("starts") > (1 - CONTAINED) * F.col("n"))
     known = known.select("item_id", F.concat(F.lit(" "), "x.window").alias("window")).distinct()
-    literal = stored(asked.join(certain, "item_id", "left_anti"), "literal-items")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     found = texts.select("doc_id", F.explode(_all_windows(template(plain(F.col("text"))))).alias("window"))
     pairs = stored(found.join(known, "window").select("doc_id", "item_id").distinct(), "candidates")
@@ -135,8 +137,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         F.max("count").alias("usual"), F.sum("count").alias("n"))
     consistent = usual.groupBy(place).agg((F.sum("usual") / F.sum("n")).alias("consistent"))
     leaks = contained.join(consistent, place, "left").fillna(1.0, ["consistent"]).where(F.col("consistent") >= CONSISTENT)
-    leaks = leaks.drop("place")
-    if not literal.isEmpty():
-        leaks = leaks.unionByName(_literal_leaks(texts, literal))
-    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("consistent", "contained")).alias("best")).select(
+    leaks = leaks.drop("place").withColumn("by_template", F.lit(True)).unionByName(
+        _literal_leaks(texts, asked).withColumn("by_template", F.lit(False)))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("by_template", "consistent", "contained")).alias("best")).select(
         "doc_id", "item_id", "best.contained", "best.consistent")

@@ -216,10 +216,31 @@ def test_items_with_few_plain_words_are_found_wherever_they_stand(spark):
     other = items[2][1].replace("Anna", "Zoe").replace("Emil", "Yan")
     texts = [text for _, text in items] + [other]
     docs = [(10 * k + i, "so " * i + text + " and so on") for i in range(5) for k, text in enumerate(texts)]
-    docs += [(90, "13 + 6 = 18, 9 + 4 = 12, 41 - 7 = 33"), (91, "A SHORT WAY BACK TO THE NEW TOWN AT NOON")]
+    docs += [(0, "so"), (0, None), (90, "13 + 6 = 18, 9 + 4 = 12, 41 - 7 = 33"), (91, "A SHORT WAY BACK TO THE NEW TOWN AT NOON")]
     assert leaks(spark, docs, items) == {(10 * k + i, min(k, 2) + 1) for i in range(5) for k in range(4)}
 
 
+def test_copies_in_any_letter_case_equal_brute_force(spark):
+    # Made up for the test.
+    items = [(1, "Anna Smith of Boston sold 12 red apples to her friend Boris in March"),
+             (2, "which of the planets named by Galileo has the most moons and why")]
+    rng = random.Random(8)
+    docs = []
+    for i in range(40):
+        words = items[i % 2][1].split()
+        for _ in range(i % 4):
+            words[rng.randrange(len(words))] = "other"
+        text = " ".join(rng.choice(WORDS) for _ in range(9)) + " " + " ".join(words)
+        docs.append((i, [text.lower(), text.upper(), text.title()][i % 3]))
+
+    def windows(text):
+        words = text.lower().split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    held = {(d, i) for d, text in docs for i, item in items if len(windows(text) & windows(item)) >= 0.8 * len(windows(item))}
+    assert len(held) >= 10 and held <= leaks(spark, docs, items)
+    assert all(d % 2 + 1 == i for d, i in leaks(spark, docs, items))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
     bad = ["blarg", "snork", "grumf"]  # made up for the test
