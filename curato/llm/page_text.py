@@ -6,9 +6,10 @@ result is the host's wrapper, a regular expression without alternatives such as
 Each slot also counts its pages and text and knows whether its text ever changes between different pages. Partial wrappers of
 many tasks align in the same way, so no task sees all pages of a large host.
 
-The wrapper then tells which of the slots that a page fills hold its article: not those of menus, adverts, forms and the
-like; of the rest, those in an article element, or else in the element with the most text, without what is the same on
-every page. As this is settled for each page, a host's pages may differ in their layout.
+The wrapper then tells which of the slots that a page fills hold its article: those in the element where most of the text
+stands that changes from page to page, without sentences that are the same on every page. Names of elements and classes
+are hints: text in article elements weighs more, and menus, adverts, forms and the like are left out, unless the wrapper
+shows that a changing main heading stands in them. As this is settled for each page, a host's pages may differ in layout.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import html
 import json
 import re
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,8 +29,11 @@ from pyspark.sql import functions as F
 from curato.llm.work import ship_package, stored
 
 # Streams a task holds before it passes them on; slots that one repeated group may span; different pages that must agree on a text
-# before it counts as part of the layout; share of the text that marks the element around an article.
-HELD_STREAMS, LONGEST_GROUP, FIXED_PAGES, MOST_TEXT = 10_000, 4, 5, 0.6
+# before it counts as part of the layout; share of the text that marks the element around an article; how much more text in
+# article elements weighs.
+HELD_STREAMS, LONGEST_GROUP, FIXED_PAGES, MOST_TEXT, NAMED_WEIGHT = 10_000, 4, 5, 0.6, 4
+# Pairs of items compared at once when two streams are aligned; items skipped to find the next equal one beyond that.
+COMPARED, SKIPPED = 250_000, 64
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -43,11 +49,26 @@ _SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 _NOT_TEXT = frozenset("nav footer aside form menu button dialog fieldset option".split())
 _ARTICLE = frozenset("article main articlebody".split())
 # Words that, beside one of these in a class name, id or role, tell of a list of articles.
-_LISTS = frozenset("archive card cards feed grid index item items list lists preview previews teaser teasers".split())
+_TEASERS = frozenset("card cards preview previews related teaser teasers".split())
+_LISTS = _TEASERS | frozenset("archive card cards feed grid index item items list lists preview previews teaser teasers".split())
 # Words in class names, ids and roles that mark what stands beside the article.
 _BESIDE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-                    "footer login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-                    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+                    "discussion footer login menu modal nav navbar navigation newsletter notice pagination popup promo related "
+                    "replies reply responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that turn a class name into a statement about the page, such as "has-sidebar" or "comments-open".
+_STATES = frozenset("closed disabled enabled has hide hidden is no not open show with without".split())
+# Words that mark adverts within a line of text, and elements without content.
+_ADVERTS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_VOID = frozenset("area base col embed img input link meta param source track wbr".split())
+# Blocks of sentences, as opposed to headings and labels, which articles may share.
+_SENTENCES = frozenset("p div section center address".split())
+
+
+def _words(attributes: str) -> set[str]:
+    """Words and single digits of an element's classes, id and role; longer numbers count pages."""
+    names = " ".join(x for m in _NAMES.finditer(attributes) for x in m.groups() if x).split()
+    found = (re.findall(r"[a-z]+|(?<!\d)\d(?!\d)", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()) for name in names)
+    return {word for words in found if _STATES.isdisjoint(words) for word in words}
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -55,6 +76,8 @@ def blocks(page: str) -> list[tuple[str, str]]:
     found: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
+    # Name and depth of an advert within a line.
+    advert, depth = "", 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -64,13 +87,19 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
     at = 0
     for tag in _TAG.finditer(page):
-        parts.append(page[at:tag.start()])
+        if not depth:
+            parts.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
         if name not in _BLOCKS:
             if name == "br":
                 parts.append(" ")
+            elif depth:
+                depth += (name == advert) * (-1 if tag[2] else 1)
+            elif name and tag[4] and name not in _VOID and not _ADVERTS.isdisjoint(_words(tag[4])):
+                advert, depth = name, 1
             continue
+        depth = 0
         close()
         if tag[2]:
             for i in range(len(stack) - 1, -1, -1):
@@ -80,9 +109,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         elif name != "hr":
             if stack and stack[-1][0] in _SELF_ENDING.get(name, ()) or name not in ("p", "li") and stack and stack[-1][0] == "p":
                 stack.pop()
-            words = {w for m in _NAMES.finditer(tag[4]) for w in re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", "".join(
-                x or "" for x in m.groups())).lower())}
-            stack.append((name, ".".join([name, *sorted(words)])))
+            stack.append((name, ".".join([name, *sorted(_words(tag[4]))])))
     parts.append(page[at:])
     close()
     return found
@@ -93,12 +120,20 @@ def blocks(page: str) -> list[tuple[str, str]]:
 # checksums of whole pages, of which copies have the same: the smallest FIXED_PAGES, as more need not be told apart.
 
 
-def _merge(slots: list, more: list, same_page: bool = False) -> list:
-    return [[a[0], max(a[1], b[1]) if same_page else a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else None, a[4] + b[4],
+def _merge(slots: list, more: list) -> list:
+    return [[a[0], a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else None, a[4] + b[4],
              a[5] if a[5] == b[5] else sorted({*a[5], *b[5]})[:FIXED_PAGES]]
             for a, b in zip(slots, more, strict=True)]
 
 
+def _repeat(slots: list, more: list) -> None:
+    """Add slots to equal ones before them on the same page."""
+    for a, b in zip(slots, more, strict=True):
+        a[2] += b[2]
+        a[3] = zlib.crc32(b[3].to_bytes(4, "little"), a[3])
+        a[4] += b[4]
+
+
 def shape(items: list) -> tuple:
     """Paths of the items' slots."""
     return tuple(tuple(slot[0] for slot in item[0]) for item in items)
@@ -110,12 +145,12 @@ def stream(found: list[tuple[str, str]]) -> list:
     items = [[[[path, 1, len(text), zlib.crc32(text.encode("utf-8", "replace")), [i], [whole]]], False, False]
              for i, (path, text) in enumerate(found)]
     for width in range(1, LONGEST_GROUP + 1):
-        joined, i = [], 0
+        joined, i, shapes = [], 0, shape(items)
         while i < len(items):
-            unit, end = items[i:i + width], i + width
-            slots = [slot for item in unit for slot in item[0]]
-            while shape(items[end:end + width]) == shape(unit):
-                slots = _merge(slots, [slot for item in items[end:end + width] for slot in item[0]], same_page=True)
+            end = i + width
+            slots = [slot for item in items[i:end] for slot in item[0]]
+            while end + width <= len(items) and shapes[end:end + width] == shapes[i:i + width]:
+                _repeat(slots, [slot for item in items[end:end + width] for slot in item[0]])
                 end += width
             repeats = end > i + width
             joined.append([slots, False, True] if repeats else items[i])
@@ -124,64 +159,143 @@ def stream(found: list[tuple[str, str]]) -> list:
     return items
 
 
-def align(wrapper: list, items: list) -> list:
-    """The wrapper that covers both: what only one of them has becomes optional."""
-    a, b = shape(wrapper), shape(items)
-    if a == b:
-        return [[_merge(x[0], y[0]), x[1] or y[1], x[2] or y[2]] for x, y in zip(wrapper, items)]
+def _best_pairs(a: tuple, b: tuple) -> list[tuple[int, int]]:
+    """Places of equal items in two streams, in order and with as many slots as possible."""
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in reversed(range(len(a))):
         for j in reversed(range(len(b))):
             best[i][j] = len(a[i]) + best[i + 1][j + 1] if a[i] == b[j] else max(best[i + 1][j], best[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i] == b[j]:
-            out.append([_merge(wrapper[i][0], items[j][0]), wrapper[i][1] or items[j][1], wrapper[i][2] or items[j][2]])
+    pairs, i, j = [], 0, 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            pairs.append((i, j))
             i, j = i + 1, j + 1
-        elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
-            out.append([wrapper[i][0], True, wrapper[i][2]])
+        elif best[i + 1][j] >= best[i][j + 1]:
             i += 1
         else:
-            out.append([items[j][0], True, items[j][2]])
             j += 1
+    return pairs
+
+
+def _anchors(a: tuple, b: tuple) -> list[tuple[int, int]]:
+    """Items that both streams have exactly once, as far as their order agrees; without any, equal items close by."""
+    once, counts = {x: j for j, x in enumerate(b)}, (Counter(a), Counter(b))
+    tails: list[int] = []
+    ends: list[tuple] = []
+    for i, x in enumerate(a):
+        if counts[0][x] == counts[1][x] == 1:
+            at = bisect_left(tails, once[x])
+            tails[at:at + 1] = [once[x]]
+            ends[at:at + 1] = [(i, once[x], ends[at - 1] if at else None)]
+    pairs: list[tuple[int, int]] = []
+    last = ends[-1] if ends else None
+    while last:
+        pairs.append(last[:2])
+        last = last[2]
+    if ends:
+        return pairs[::-1]
+    j = 0
+    for i, x in enumerate(a):
+        if x in b[j:j + SKIPPED]:
+            j = b.index(x, j) + 1
+            pairs.append((i, j - 1))
+    return pairs
+
+
+def matching(a: tuple, b: tuple) -> list[tuple[int, int]]:
+    """Places of equal items in two streams, in order.
+
+    Long streams are cut at items that both have once, so the work grows with their length and not with its square.
+    """
+    pairs, spans = [], [(0, len(a), 0, len(b), False)]
+    while spans:
+        i, i_end, j, j_end, settled = spans.pop()
+        while i < i_end and j < j_end and a[i] == b[j]:
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
+            i_end, j_end = i_end - 1, j_end - 1
+            pairs.append((i_end, j_end))
+        if i == i_end or j == j_end or settled:
+            continue
+        if (i_end - i) * (j_end - j) <= COMPARED:
+            pairs += [(i + x, j + y) for x, y in _best_pairs(a[i:i_end], b[j:j_end])]
+            continue
+        found = [(i + x, j + y) for x, y in _anchors(a[i:i_end], b[j:j_end])]
+        pairs += found
+        for (x, y), (x_end, y_end) in zip([(i - 1, j - 1), *found], [*found, (i_end, j_end)]):
+            spans.append((x + 1, x_end, y + 1, y_end, not found))
+    return sorted(pairs)
+
+
+def align(wrapper: list, items: list) -> list:
+    """The wrapper that covers both: what only one of them has becomes optional."""
+    out, i, j = [], 0, 0
+    for x, y in [*matching(shape(wrapper), shape(items)), (len(wrapper), len(items))]:
+        out += [[slots, True, repeated] for slots, _, repeated in wrapper[i:x] + items[j:y]]
+        if x < len(wrapper):
+            a, b = wrapper[x], items[y]
+            out.append([_merge(a[0], b[0]), a[1] or b[1], a[2] or b[2]])
+        i, j = x + 1, y + 1
     return out
 
 
 def _holds_article(block: str) -> bool:
     """Whether a block of a path is an article element or named as one."""
     name, *words = block.split(".")
-    return name in _ARTICLE or not _ARTICLE.isdisjoint(words) and _LISTS.isdisjoint(words)
+    return name in _ARTICLE and _TEASERS.isdisjoint(words) or not _ARTICLE.isdisjoint(words) and _LISTS.isdisjoint(words)
+
+
+def _around(path: str) -> list[str]:
+    """The elements around a slot, from the whole page to the innermost, each as the start of the paths in it."""
+    parts = path.split("/")
+    return ["", *("/".join(parts[:depth]) + "/" for depth in range(1, len(parts)))]
 
 
-def _beside(path: str) -> bool:
+def _beside(path: str, frames: set[str]) -> bool:
     """Whether a slot stands in a menu, advert, form or the like."""
-    inside = False
+    inside, start = False, ""
     for part in path.split("/"):
         name, *words = part.split(".")
+        start += part + "/"
         inside = inside or _holds_article(part)
-        frame = name in ("html", "body", "main", "article")
-        if name in _NOT_TEXT or not frame and not _BESIDE.isdisjoint(words) or not inside and "header" in (name, *words):
+        if name in _NOT_TEXT and not (name == "form" and start in frames):
+            return True
+        if name not in ("html", "body", "main", "article") and start not in frames and not _BESIDE.isdisjoint(words):
+            return True
+        if not inside and "header" in (name, *words):
             return True
     return False
 
 
 def article(wrapper: list) -> list[list]:
     """The slots that hold the article of the page whose blocks the wrapper names."""
-    slots = [slot for item in wrapper for slot in item[0] if slot[4] and not _beside(slot[0])]
-    inside = [s for s in slots if any(_holds_article(part) for part in s[0].split("/"))]
-    if inside:
-        return inside
-    slots = [s for s in slots if s[3] is None or len(s[5]) < FIXED_PAGES] or slots
+    every = [slot for item in wrapper for slot in item[0]]
+    # Whatever its name, an element is no side matter if it holds a main heading that changes from page to page.
+    frames = {start for s in every if s[3] is None and s[0].rpartition("/")[2].split(".")[0] == "h1" for start in _around(s[0])}
+    slots = [s for s in every if s[4] and not _beside(s[0], frames)]
+    named = {s[0] for s in slots if any(_holds_article(part) for part in s[0].split("/"))}
+    fixed = [s for s in slots if s[3] is not None and len(s[5]) >= FIXED_PAGES]
+    # Articles may share headings and labels, and copies of one article share all they have.
+    notices = [s for s in fixed if s[0] in named and s[0].rpartition("/")[2].split(".")[0] in _SENTENCES]
+    if 2 * sum(s[2] / s[1] for s in notices) > sum(s[2] / s[1] for s in slots if s[0] in named):
+        notices = []
+    layout = {id(s) for s in [*notices, *(s for s in fixed if s[0] not in named)]}
+    slots = [s for s in slots if id(s) not in layout] or slots
     # A slot weighs as much as its usual text, however many pages have it.
-    around: dict[str, float] = {}
+    weights: dict[str, float] = {}
     for path, pages, size, *_ in slots:
-        parts = path.split("/")
-        for depth in range(len(parts)):
-            prefix = "/".join(parts[:depth]) + "/" * (depth > 0)
-            around[prefix] = around.get(prefix, 0) + size / pages
-    wanted = MOST_TEXT * around.get("", 0)
-    best = max((prefix for prefix, size in around.items() if size >= wanted), key=len, default="")
-    return [s for s in slots if s[0].startswith(best)]
+        for start in _around(path):
+            weights[start] = weights.get(start, 0) + size / pages * (NAMED_WEIGHT if path in named else 1)
+    wanted = MOST_TEXT * weights.get("", 0)
+    best = max((start for start, weight in weights.items() if weight >= wanted), key=len, default="")
+    # An article element around the text, or else those within, tell where exactly the article begins and ends.
+    parts = best.split("/")[:-1]
+    for depth, part in enumerate(parts):
+        if _holds_article(part):
+            return [s for s in slots if s[0].startswith("/".join(parts[:depth + 1]) + "/")]
+    found = [s for s in slots if s[0].startswith(best)]
+    return [s for s in found if s[0] in named] or found
 
 
 def main_text(page: str, wrapper: list) -> str:

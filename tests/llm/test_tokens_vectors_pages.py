@@ -141,6 +141,57 @@ def test_fixed_text_of_an_article_stays(spark):
     assert {found[30 + i] for i in range(9)} == {"A speech\nWe shall see"}
 
 
+def host_text(template, pages=8):
+    """Text of one page of a host, with the wrapper of all its pages and with none."""
+    made = [template.replace("#", str(i)) for i in range(pages)]
+    wrapper = []
+    for i, html in enumerate(made):
+        items = page_text.stream(page_text.blocks(html))
+        for item in items:
+            for slot in item[0]:
+                slot[4] = []
+        wrapper = page_text.align(wrapper, items) if i else items
+    return page_text.main_text(made[3], wrapper), page_text.main_text(made[3], [])
+
+
+STORY = "<h1>Boats #</h1><p>Story # tells of men at sea and of their boats.</p>"
+
+
+@pytest.mark.parametrize("html", [  # made up for the test
+    f"<div class='layout has-sidebar'><article>{STORY}</article></div>", f"<div class='no-sidebar'>{STORY}</div>",
+    f"<div class='with-banner content'>{STORY}</div>", f"<body class='comments-open'>{STORY}</body>",
+    f"<div class='newsletter page'>{STORY}</div>", f"<article>{STORY}<section class=responses><p>Great, # of #!</p></section></article>",
+    f"<article><div>We use cookies on this site.</div>{STORY}</article>",
+    "<article>" + STORY.replace("of men", "<span class=ad>Buy <span>#</span> now</span>of men") + "</article>",
+    f"<main>{STORY}</main><article class=card><p>Next: #</p></article>",
+    f"<div class=x1><p>Home</p><p>News</p></div><div class=x2>{STORY}</div><div class=x3><p>Top #</p></div><div><p>All rights</p></div>"])
+def test_article_stands_out_whatever_is_around_it(html):
+    assert host_text(html)[0] == "Boats 3\nStory 3 tells of men at sea and of their boats."
+
+
+def test_wrapper_tells_layout_from_text():
+    # Made up for the test.
+    text, alone = host_text(f"<p>This site is run by the friends of the old harbour and its many boats.</p>{STORY}")
+    assert text == "Boats 3\nStory 3 tells of men at sea and of their boats." != alone
+
+
+def test_copies_of_one_article_keep_their_text():
+    # Made up for the test.
+    text, _ = host_text("<div class=ad>Offer #</div><article><h1>Old mill</h1><p>It stands by the river.</p></article>")
+    assert text == "Old mill\nIt stands by the river."
+
+
+def test_long_streams_align_in_order():
+    rng = random.Random(4)
+    for names, size in ((3, 900), (5000, 3000)):
+        a, b = (tuple((f"x{rng.randrange(names)}",) for _ in range(size)) for _ in range(2))
+        pairs = page_text.matching(a, b)
+        assert pairs and all(a[i] == b[j] for i, j in pairs)
+        assert all(x < i and y < j for (x, y), (i, j) in zip(pairs, pairs[1:]))
+    a, b = (tuple((rng.choice("pqrs"),) for _ in range(60)) for _ in range(2))
+    assert len(page_text.matching(a, b)) == len(page_text._best_pairs(a, b))
+
+
 def test_streams_align_to_one_wrapper():
     a, b = (page_text.stream([(p, p) for p in paths.split()]) for paths in ("nav li li li h1 p p foot", "li li h1 p foot end"))
     wrapper = page_text.align(a, b)
