@@ -58,9 +58,9 @@ def _windows(words: str) -> Column:
         i.alias("at"), F.array_join(F.slice(words, i + 1, WINDOW), " ").alias("window")))
 
 
-def _all_windows(words: Column) -> Column:
-    """Every run of ``WINDOW`` words of a text with a space before each word, as such texts."""
-    return F.regexp_extract_all(words, F.lit(rf"(?=((?: [^ ]+){{{WINDOW}}}))"), F.lit(1))
+def _all_windows(words: Column, step: int = 1) -> Column:
+    """Runs of ``WINDOW`` words, one from every ``step``-th word on, of a text with a space before each word, as such texts."""
+    return F.regexp_extract_all(words, F.lit(rf"(?=((?: [^ ]++){{{WINDOW}}}))(?: [^ ]++){{{step}}}"), F.lit(1))
 
 
 def _literal(text: Column) -> Column:
@@ -69,11 +69,17 @@ def _literal(text: Column) -> Column:
 
 
 def _literal_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold enough of an item's windows in their original words, whatever their letter case."""
+    """Documents that hold enough of an item's windows in their original words, whatever their letter case.
+
+    A copy in one piece that holds enough windows has at least four of them in a row, as a changed word takes five at once.
+    So every fourth window of the documents finds all candidates, and only these are compared window by window.
+    """
     own = items.select("item_id", F.array_distinct(_all_windows(_literal(F.col("text")))).alias("windows")).select(
         "item_id", F.size("windows").alias("n"), F.explode("windows").alias("window"))
     own = stored(own, "item-words")
-    held = texts.select("doc_id", F.explode(_all_windows(_literal(F.col("text")))).alias("window"))
+    found = texts.select("doc_id", F.explode(_all_windows(_literal(F.col("text")), step=4)).alias("window"))
+    candidates = stored(found.join(own, "window").select("doc_id").distinct(), "candidates-by-words")
+    held = texts.join(candidates, "doc_id").select("doc_id", F.explode(_all_windows(_literal(F.col("text")))).alias("window"))
     return held.join(own, "window").groupBy("doc_id", "item_id").agg(
         (F.count_distinct("window") / F.first("n")).alias("contained"), F.lit(1.0).alias("consistent")).where(
         F.col("contained") >= CONTAINED)
