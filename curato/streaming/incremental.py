@@ -14,14 +14,15 @@
 * ``partner_streams``: the partner channel's files as a stream of lines,
   split into a deduplicated refined sink and a quarantine sink.
 
-Files are taken in modification-time order; ``maxFilesPerTrigger`` bounds a
-micro-batch. Streams run with ``availableNow`` so a call drains what has
+Files are taken in modification-time order. The bytes of its files bound a
+micro-batch, so many small files do not make many micro-batches. Streams run with ``availableNow`` so a call drains what has
 landed and stops; calling again resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ from curato.sources.text_files import whole_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Raw files that one micro-batch takes, unless it is bounded by their number.
+BATCH_BYTES = 1024 ** 3
+
 MARKER_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("batch_date", T.DateType()),
@@ -51,11 +55,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int,
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streams that first start in this block keep their state in ``count`` partitions, for good.
+
+    Every micro-batch opens and commits each of them, however few rows it has.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
                 fmt: str = "json", options: dict | None = None) -> DataFrame:
-    """A file stream in modification-time order, ``max_files`` files per micro-batch."""
+    """A file stream in modification-time order, ``max_files`` files or else ``BATCH_BYTES`` per micro-batch."""
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
     reader = (spark.readStream.schema(schema).format(fmt)
-              .option("maxFilesPerTrigger", max_files)
+              .option(*bound)
               .option("latestFirst", "false")
               .option("maxFileAge", "365000d"))  # however old a file is when it lands, it counts
     for k, v in (options or {}).items():
@@ -155,18 +174,14 @@ def publish_completed_folders(spark: SparkSession, files: str, markers: str, tab
         log.append({"batch_id": batch_id, "folders": units, "report": report})
 
     # One row for each folder needs few state partitions; their number is fixed when the stream first starts.
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "4")
-    try:
+    with state_partitions(spark, 4):
         query = (folder_states(spark, files, markers, max_files, max_folders).writeStream.outputMode("update")
                  .foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     return log
 
 
-def partner_lines_stream(spark: SparkSession, files: str, root: str, max_files: int = 1) -> DataFrame:
+def partner_lines_stream(spark: SparkSession, files: str, root: str, max_files: int | None = None) -> DataFrame:
     """Partner files as a stream of (file_path, line_no, batch_date, line)."""
     texts = file_stream(spark, files, T.StructType([T.StructField("value", T.StringType())]), max_files,
                         fmt="text", options={"wholetext": "true"})
@@ -174,7 +189,7 @@ def partner_lines_stream(spark: SparkSession, files: str, root: str, max_files:
 
 
 def partner_streams(spark: SparkSession, files: str, root: str, refined_sink: str, quarantine_sink: str,
-                    checkpoint: str, max_files: int = 1) -> None:
+                    checkpoint: str, max_files: int | None = None) -> None:
     """Refine and quarantine partner lines as they arrive; each event_id is emitted once overall."""
     from curato.functions.time import utc_date
     from curato.plans.partner import REFINED_PARTNER_COLUMNS, parse_partner_lines
@@ -184,8 +199,9 @@ def partner_streams(spark: SparkSession, files: str, root: str, refined_sink: st
                .select(*REFINED_PARTNER_COLUMNS).dropDuplicates(["event_id"]))
     quarantine = parsed.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "batch_date", "line",
                                                                    "reason")
-    q1 = (refined.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
-          .option("checkpointLocation", f"{checkpoint}/refined").trigger(availableNow=True).start(refined_sink))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        q1 = (refined.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
+              .option("checkpointLocation", f"{checkpoint}/refined").trigger(availableNow=True).start(refined_sink))
     q2 = (quarantine.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(quarantine_sink))
     q1.awaitTermination()

@@ -98,15 +98,27 @@ def test_dedup_stream_survives_restart(spark, tmp_path):
     sink, ckpt = f"{root}/out", f"{root}/ckpt"
     write_lines(f"{root}/raw/events/2026-03-01/a.jsonl", [ev(1), ev(1), ev(2), ev(None)], mtime=1_000)
     write_lines(f"{root}/raw/events/2026-03-02/a.jsonl", [ev(2, etype="late"), ev(3)], mtime=2_000)
-    incremental.dedup_stream(spark, files, root, RAW_EVENT, sink, ckpt)
+    incremental.dedup_stream(spark, files, root, RAW_EVENT, sink, ckpt, max_files=1)
     write_lines(f"{root}/raw/events/2026-03-20/a.jsonl", [ev(1, etype="resend"), ev(4)], mtime=3_000)
-    incremental.dedup_stream(spark, files, root, RAW_EVENT, sink, ckpt)
+    incremental.dedup_stream(spark, files, root, RAW_EVENT, sink, ckpt, max_files=1)
     rows = {r["event_id"]: r for r in spark.read.parquet(sink).collect()}
     assert sorted(rows) == [1, 2, 3, 4]
     assert rows[1]["event_type"] == "click" and rows[2]["event_type"] == "click"
     assert rows[4]["batch_date"] == dt.date(2026, 3, 20)
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    root = str(tmp_path)
+    for day in range(1, 7):
+        write_lines(f"{root}/raw/events/2026-03-0{day}/a.jsonl", [ev(day), ev(day + 1)], mtime=1_000 * day)
+    files = f"{root}/raw/events/*/*.jsonl"
+    incremental.partner_streams(spark, files, root, f"{root}/r", f"{root}/q", f"{root}/c")
+    for checkpoint, sink in ((f"{root}/c/refined", f"{root}/r"),):
+        assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
+        assert len(os.listdir(f"{checkpoint}/state/0")) <= spark.sparkContext.defaultParallelism + 1  # with its metadata
+        assert sorted(r["event_id"] for r in spark.read.parquet(sink).collect()) == list(range(1, 8))
+
+
 def test_folder_stream_applies_each_folder_once(spark, tmp_path):
     root = str(tmp_path)
     markers = f"{root}/markers"
@@ -142,7 +154,8 @@ def test_partner_stream_lines_and_quarantine(spark, tmp_path):
     # Made-up partner lines for this test, one deliberately broken.
     write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl", [ev(1), "{broken", "", ev(2)], mtime=1_000)
     write_lines(f"{root}/raw/partner/2026-03-02/p.jsonl", [ev(2), ev(3, ts="nope")], mtime=2_000)
-    incremental.partner_streams(spark, f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c")
+    incremental.partner_streams(spark, f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c",
+                                max_files=1)
     refined = spark.read.parquet(f"{root}/r").collect()
     assert sorted(r["event_id"] for r in refined) == [1, 2]
     assert {(r["event_id"], r["line_no"]) for r in refined} >= {(1, 1)}
@@ -175,7 +188,7 @@ def test_declared_customer_read_keeps_rows_with_bad_values(spark, tmp_path):
 
 def test_partner_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     root = str(tmp_path)
-    args = (f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c")
+    args = (f"{root}/raw/partner/*/*.jsonl", root, f"{root}/r", f"{root}/q", f"{root}/c", 1)
     # Made-up partner lines for this test, one deliberately broken.
     write_lines(f"{root}/raw/partner/2026-03-01/p.jsonl", [ev(1), ev(2), "{broken"], mtime=1_000)
     incremental.partner_streams(spark, *args)
