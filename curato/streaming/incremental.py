@@ -83,7 +83,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
 
 
 def dedup_stream(spark: SparkSession, files: str, root: str, schema: T.StructType, sink: str,
-                 checkpoint: str, key: str = "event_id", max_files: int = 1) -> None:
+                 checkpoint: str, key: str = "event_id", max_files: int | None = None) -> None:
     """Stream raw files, drop NULL keys and emit each key once for the whole stream.
 
     Rows get ``batch_date`` (their folder date) and ``file_path`` (relative to
@@ -93,8 +93,9 @@ def dedup_stream(spark: SparkSession, files: str, root: str, schema: T.StructTyp
     rows = (file_stream(spark, files, schema, max_files)
             .withColumns({"batch_date": folder_date(), "file_path": relative_path(root)})
             .filter(F.col(key).isNotNull()))
-    query = (rows.dropDuplicates([key]).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = (rows.dropDuplicates([key]).writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
     query.awaitTermination()
 
 

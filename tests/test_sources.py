@@ -112,8 +112,9 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     for day in range(1, 7):
         write_lines(f"{root}/raw/events/2026-03-0{day}/a.jsonl", [ev(day), ev(day + 1)], mtime=1_000 * day)
     files = f"{root}/raw/events/*/*.jsonl"
+    incremental.dedup_stream(spark, files, root, RAW_EVENT, f"{root}/out", f"{root}/ckpt")
     incremental.partner_streams(spark, files, root, f"{root}/r", f"{root}/q", f"{root}/c")
-    for checkpoint, sink in ((f"{root}/c/refined", f"{root}/r"),):
+    for checkpoint, sink in ((f"{root}/ckpt", f"{root}/out"), (f"{root}/c/refined", f"{root}/r")):
         assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
         assert len(os.listdir(f"{checkpoint}/state/0")) <= spark.sparkContext.defaultParallelism + 1  # with its metadata
         assert sorted(r["event_id"] for r in spark.read.parquet(sink).collect()) == list(range(1, 8))
