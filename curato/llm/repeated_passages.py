@@ -114,6 +114,19 @@ def unsettled_windows(words: np.ndarray, stretches: np.ndarray) -> tuple[np.ndar
     return text_arrays.rolled(words, MIN_WORDS)[places].view(np.int64), places
 
 
+def joined_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of the stretches that ``runs`` cover together.
+
+    Each earlier text that shares a passage gives a run of its own; joined, they are never more than the text has room for.
+    """
+    if not len(runs):
+        return runs[:, 0], runs[:, 1]
+    start, stop = runs[np.argsort(runs[:, 0], kind="stable")].T
+    reach = np.maximum.accumulate(stop)
+    apart = np.flatnonzero(start[1:] > reach[:-1])
+    return start[np.append(0, apart + 1)], reach[np.append(apart, len(reach) - 1)]
+
+
 def _lists(rows: list[tuple[np.ndarray, np.ndarray]], names: list[str], types: list[pa.DataType]) -> pa.Array:
     """One list of structs for each pair of arrays."""
     ends = np.cumsum([0, *(len(row[0]) for row in rows)])
@@ -136,8 +149,7 @@ def _match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 inside = (at + LINE <= len(own)) & (there + LINE <= len(other))
                 stretches.append(shared_stretches(own, other, at[inside], there[inside]))
             stretches = np.concatenate(stretches)
-            found_runs = np.unique(stretches[stretches[:, 2] - stretches[:, 1] >= MIN_WORDS, 1:], axis=0)
-            runs.append((found_runs[:, 0], found_runs[:, 1]))
+            runs.append(joined_runs(stretches[stretches[:, 2] - stretches[:, 1] >= MIN_WORDS, 1:]))
             unsettled.append(unsettled_windows(own, stretches))
         if len(texts):
             yield pa.RecordBatch.from_arrays(

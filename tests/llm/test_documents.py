@@ -122,6 +122,18 @@ def repeated_words(texts):
     return out
 
 
+def test_overlapping_repeats_make_one_run():
+    words = text_of(random.Random(5), 200).split()
+    sources = pa.array([[{"text": " ".join(words[:100]), "places": [{"place": 0, "first_place": 0}]},
+                         {"text": " ".join(words[50:]), "places": [{"place": 60, "first_place": 10}]}]],
+                       pa.list_(pa.struct([("text", pa.string()), ("places", pa.list_(pa.struct(
+                           [("place", pa.int32()), ("first_place", pa.int32())])))])))
+    batch = pa.RecordBatch.from_arrays([pa.array([3]), pa.array([0]), pa.array([" ".join(words)]), sources],
+                                       names=["doc_id", "text_hash", "text", "sources"])
+    found, = repeated_passages._match_batches(iter([batch]))
+    assert found.column(2).to_pylist() == [[{"start": 0, "stop": 200}]]
+
+
 def test_repeated_passages_equals_brute_force(spark):
     rng = random.Random(2)
     passages = [text_of(rng, n) for n in (49, 50, 51, 80, 300)]
