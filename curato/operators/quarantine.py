@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUTE_COL = "route"
+# Files that a task keeps open at once. Without this, Spark sorts all rows of a task by route before it writes them.
+OPEN_FILES = 4
 
 
 def failed_rules(rules: Mapping[str, Column]) -> Column:
@@ -46,7 +48,13 @@ def write_split(df: DataFrame, rules: Mapping[str, Column], path: str,
     """
     tagged = tag_rules(df, rules, col).drop(*drop).withColumn(
         ROUTE_COL, F.when(F.size(col) > 0, F.lit("quarantine")).otherwise(F.lit("valid")))
-    (tagged.write.mode("overwrite").partitionBy(ROUTE_COL, *extra_partitions).parquet(path))
-    written = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    spark, setting = df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        tagged.write.mode("overwrite").partitionBy(ROUTE_COL, *extra_partitions).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    written = spark.read.schema(tagged.schema).parquet(path)
     valid = written.filter(F.col(ROUTE_COL) == "valid").drop(ROUTE_COL, col)
     return valid, written.filter(F.col(ROUTE_COL) == "quarantine").drop(ROUTE_COL)

@@ -69,3 +69,15 @@ def test_partner_lines_that_are_no_events(spark):
     assert reasons == {0: "bad_timestamp", 1: "bad_timestamp", 2: "bad_timestamp", 3: "not_json_object", 4: "not_json_object", 5: None}
     refined, quarantine = refine_partner_job(spark, lines.limit(0), new_work_dir(spark, "partner"))
     assert refined.count() == quarantine.count() == 0
+
+
+def test_split_is_written_without_sorting_its_rows(spark, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    rows, before, during = spark.range(10), spark.conf.get(setting), []
+    writer = type(rows.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda *a, **k: (during.append(int(spark.conf.get(setting))), write(*a, **k)))
+    valid, aside = write_split(rows, {"odd": F.col("id") % 2 == 1}, new_work_dir(spark, "split"))
+    assert during[0] >= 2 and spark.conf.get(setting) == before
+    assert sorted(r.id for r in valid.collect()) == [0, 2, 4, 6, 8]
+    assert sorted((r.id, *r.failed_rules) for r in aside.collect()) == [(i, "odd") for i in (1, 3, 5, 7, 9)]
