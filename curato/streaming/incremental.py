@@ -156,11 +156,13 @@ def folder_states(spark: SparkSession, files: str, markers: str, max_files: int,
 
 
 def publish_completed_folders(spark: SparkSession, files: str, markers: str, table: VersionedTable, step: BatchStep,
-                              checkpoint: str, work: str, max_files: int = 1000, max_folders: int = 1) -> list[dict]:
+                              checkpoint: str, work: str, max_files: int = 100_000, max_folders: int = 1) -> list[dict]:
     """Take every dated folder once its marker and all its files have come, and apply it to the table.
 
     ``files`` is a glob of data files in dated folders. A micro-batch sees up
-    to ``max_files`` new files and ``max_folders`` new markers. The checkpoint
+    to ``max_files`` new files and ``max_folders`` new markers. Of the files only
+    names are taken there, so many fit; every micro-batch that completes a folder
+    rewrites the table. The checkpoint
     holds which files and markers were seen: a restart neither skips nor
     repeats one. Returns the report rows of this call.
     """

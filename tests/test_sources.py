@@ -150,6 +150,24 @@ def test_folder_stream_applies_each_folder_once(spark, tmp_path):
     assert sorted(map(tuple, table.current().collect())) == [(1, "a"), (2, "b")]
 
 
+def test_folders_of_many_files_are_published_at_once(spark, tmp_path):
+    def step(spark, units, current, work, out):
+        applied.append([str(day) for _, day in units])
+        current.write.parquet(out)
+        return []
+
+    root, applied = str(tmp_path), []
+    for day in ("2026-03-01", "2026-03-02"):
+        for i in range(550):
+            write_lines(f"{root}/raw/{day}/{i}.jsonl", ["{}"], mtime=1_000 * int(day[-1]))
+        write_lines(f"{root}/markers/{day}.json", [json.dumps({"folder": f"{root}/raw/{day}", "batch_date": day,
+                                                               "marker_at": f"{day}T05:00:00+00:00"})])
+    table = incremental.VersionedTable(spark, f"{root}/table", spark.range(1))
+    incremental.publish_completed_folders(spark, f"{root}/raw/*/*", f"{root}/markers", table, step, f"{root}/ckpt",
+                                          f"{root}/work", max_folders=2)
+    assert applied == [["2026-03-01", "2026-03-02"]]
+
+
 def test_partner_stream_lines_and_quarantine(spark, tmp_path):
     root = str(tmp_path)
     # Made-up partner lines for this test, one deliberately broken.
