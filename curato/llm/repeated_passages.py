@@ -98,18 +98,24 @@ def shared_stretches(words: np.ndarray, others: np.ndarray, at: np.ndarray, othe
 
 
 def unsettled_windows(words: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of ``MIN_WORDS`` words, as hashes and places, that the first holder of their fingerprint does not hold."""
+    """Windows of ``MIN_WORDS`` words, as hashes and places, that no first holder of a fingerprint holds.
+
+    Each stretch alone is asked: a window that only several of them cover together may be the first of its kind.
+    """
     at, start, stop = stretches.T
     reach, last = MIN_WORDS - LINE, len(words) - MIN_WORDS
     part = (start > np.maximum(0, at - reach)) | (stop < np.minimum(at, last) + MIN_WORDS)
     if last < 0 or not part.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at, start, stop = (x[part, None] for x in (at, start, stop))
+    held = np.zeros(len(words) + 1, np.int64)  # how far a stretch reaches that begins at a word or before it
+    np.maximum.at(held, start, stop)
+    held = np.maximum.accumulate(held)
+    at = at[part, None]
     lines = text_arrays.rolled(words, LINE)
     lowest = _slide(lines, reach + 1, np.minimum)
     place = at - np.arange(reach + 1)
-    unsettled = (place >= 0) & (place <= last) & ~((place >= start) & (place + MIN_WORDS <= stop))
-    unsettled &= lowest[np.clip(place, 0, last)] == lines[at]
+    inside = np.clip(place, 0, last)
+    unsettled = (place == inside) & (held[inside] < inside + MIN_WORDS) & (lowest[inside] == lines[at])
     places = np.unique(place[unsettled])
     return text_arrays.rolled(words, MIN_WORDS)[places].view(np.int64), places
 

@@ -161,6 +161,15 @@ def test_passage_is_cut_where_the_first_holder_of_its_words_shares_too_few(spark
     assert [r.text for r in found if r.doc_id == 5] == ["", ""]
 
 
+def test_line_said_over_and_over_is_settled_by_its_first_holder():
+    line = text_of(random.Random(6), 10) + " "
+    first, later = (text_arrays.words(pa.array([line * n])) for n in (12, 40))
+    (_, there), (_, at) = repeated_passages.fingerprints(first), repeated_passages.fingerprints(later)
+    stretches = repeated_passages.shared_stretches(later.hashes, first.hashes, at, np.full(len(at), there[0]))
+    windows, places = repeated_passages.unsettled_windows(later.hashes, stretches)
+    assert len(at) > 30 and (len(windows), len(places)) == (0, 0)
+
+
 def test_rows_without_id_keep_their_text(spark):
     text = text_of(random.Random(3), 90)
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text)], SCHEMA)
