@@ -145,15 +145,15 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
            source_rows: int | None = None,
            broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
            counts: MergeCounts | None = None,
-           source_bytes: int | None = None,
            broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Apply ``source`` to ``target`` by ``spec.key`` and return the merged table.
 
     ``source`` must already have unique non-NULL keys (see
     ``require_unique_keys``, which also yields ``source_rows``). The source
-    is broadcast only when its row count and its size are within the bounds;
-    the size is measured unless given as ``source_bytes``. With ``counts``, the change
-    counts are observed during the first action.
+    is broadcast only when its row count and its size are within the bounds.
+    The size is that of its rows, as a broadcast passes through Spark's driver;
+    stored files can be many times smaller. With ``counts``, the change counts
+    are observed during the first action.
     """
     types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
     src_cols = sorted({spec.key, *spec.update_cols, *spec.insert_cols}
@@ -165,8 +165,7 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
     on = F.col(f"_t_{spec.key}") == F.col(f"_s_{spec.key}")
     small = source_rows is not None and source_rows <= broadcast_max_rows
     if small:
-        size = measured_bytes(source.select(*src_cols)) if source_bytes is None else source_bytes
-        small = size <= broadcast_max_bytes
+        small = measured_bytes(source.select(*src_cols)) <= broadcast_max_bytes
     if small:
         kept_joined = t.join(F.broadcast(s), on, "left")
         if counts is not None:

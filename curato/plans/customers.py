@@ -30,7 +30,6 @@ from curato.operators.quality import (QualityGateError, collect_report, customer
 from curato.operators.validate import require_columns
 from curato.plans.events import PublishResult
 from curato.schemas import CURATED_CUSTOMER_COLUMNS, REQUIRED_CUSTOMER_COLUMNS
-from curato.sources import fs
 from curato.sources.sinks import load_staging_date, write_by_country
 
 log = logging.getLogger(__name__)
@@ -199,8 +198,7 @@ def backfill_customers(spark: SparkSession, feed: DataFrame, target: DataFrame,
             .parquet(f"{work}/source")
         source = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(source, "customer_id")
-        merged = upsert(target, source, CUSTOMER_TRACED_MERGE if traced else CUSTOMER_MERGE, source_rows=stats["rows"],
-                        source_bytes=fs.total_bytes(spark, f"{work}/source"))
+        merged = upsert(target, source, CUSTOMER_TRACED_MERGE if traced else CUSTOMER_MERGE, source_rows=stats["rows"])
     else:
         merged = target
     out = out or f"{work}/curated"

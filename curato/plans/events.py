@@ -29,7 +29,6 @@ from curato.operators.quality import (QualityGateError, collect_report, event_ga
                                       event_gate_with_key_stats, gate_passed)
 from curato.operators.validate import require_columns
 from curato.schemas import CURATED_EVENT_COLUMNS, REQUIRED_EVENT_COLUMNS
-from curato.sources import fs
 from curato.sources.sinks import load_staging, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -136,8 +135,7 @@ def publish_events(spark: SparkSession, refined: DataFrame, target: DataFrame, w
         raise SourceKeyError(f"staged batch has {stats['null_keys']} NULL and {stats['repeated_rows']} repeated keys")
     source = curated_events(staged)
     observed = MergeCounts()
-    merged = upsert(target, source, EVENT_MERGE, source_rows=stats["rows"], counts=observed,
-                    source_bytes=fs.total_bytes(spark, staging))
+    merged = upsert(target, source, EVENT_MERGE, source_rows=stats["rows"], counts=observed)
     out = f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
     result = spark.read.parquet(out)
@@ -218,8 +216,7 @@ def backfill_events(spark: SparkSession, raw: DataFrame, target: DataFrame, work
         latest.write.mode("overwrite").parquet(f"{work}/source")
         latest = spark.read.parquet(f"{work}/source")
         stats = require_unique_keys(latest, EVENT_MERGE.key)
-        merged = upsert(target, latest, EVENT_TRACED_MERGE if traced else EVENT_MERGE, source_rows=stats["rows"],
-                        source_bytes=fs.total_bytes(spark, f"{work}/source"))
+        merged = upsert(target, latest, EVENT_TRACED_MERGE if traced else EVENT_MERGE, source_rows=stats["rows"])
     out = out or f"{work}/curated"
     merged.write.mode("overwrite").parquet(out)
     return PublishResult(spark.read.parquet(out), report, bool(passed), out, failed)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from curato.functions.text import customer_key_from_number
 from curato.operators.joins import salted_sides
 from curato.plans import customer_queries as cq
+from curato.plans import customers
 from curato.plans import event_queries as eq
 from curato.plans import join_queries as jq
 from curato.sources import sinks
@@ -22,6 +23,19 @@ def test_type_join_broadcasts_and_keeps_events_in_place(spark, sf001):
     assert "Exchange hashpartitioning" not in plan and "RoundRobin" not in plan
 
 
+def test_upsert_broadcasts_by_the_size_of_rows_not_of_files(spark, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(customers, "_write_merged", lambda spark, df, path: merged.append(df))
+    target = spark.createDataFrame([], "customer_id string, name string, email string, country string, updated_at timestamp")
+    for width in (10, 50_000):  # the long names take 75 MB as rows, but little on disk
+        feed = spark.range(1500).select(
+            F.concat(F.lit("C"), "id").alias("customer_id"), F.repeat(F.lit("x"), F.lit(width)).alias("name"),
+            F.lit("a@b.c").alias("email"), F.lit("DE").alias("country"), F.lit(dt.datetime(2026, 3, 1)).alias("updated_at"),
+            F.lit(dt.date(2026, 3, 1)).alias("ingestion_date"), F.col("id").alias("seq"))
+        customers.backfill_customers(spark, feed, target, f"{tmp_path}/{width}", [dt.date(2026, 3, 1)], F.current_timestamp())
+    assert ["ResolvedHint (strategy=broadcast)" in df._jdf.queryExecution().analyzed().toString() for df in merged] == [True, False]
+
+
 def test_hot_customer_is_spread_over_n_salts(spark, sf001):
     events = spark.read.parquet(f"{sf001}/event_feed.parquet").filter("customer_id IS NOT NULL")
     customers = cq.current_customers(spark, sf001).select(F.col("customer_id").alias("k"), "country")
