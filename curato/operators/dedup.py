@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def deal_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal scanned rows out by key, so that what a task combines is one shuffle partition and not its whole scan.
+
+    A scan task of well compressed files reads millions of wide rows, and
+    combining them there holds all of them in memory. The scan task is part of
+    the key: many copies of one row stay spread over as many partitions as
+    tasks read them, and each partition shrinks them before they meet.
+    """
+    return df.repartition(*[F.col(f"`{k}`") for k in keys], F.spark_partition_id())
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by its other columns, compared in their order.
 
@@ -29,7 +40,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeated rows; NULL equals NULL, struct fields included."""
-    return df.distinct()
+    return deal_out(df, df.columns).distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,

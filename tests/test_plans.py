@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from curato.functions.text import customer_key_from_number
+from curato.operators.dedup import deal_out
 from curato.operators.joins import salted_sides
 from curato.plans import customer_queries as cq
 from curato.plans import customers
@@ -99,3 +100,23 @@ def test_staging_date_selection_prunes_partitions(spark, sf001, tmp_path):
     plan = plan_of(one)
     assert "PartitionFilters: [isnotnull(ingestion_date" in plan
     assert {r[0] for r in one.select("ingestion_date").distinct().collect()} == {dt.date(2026, 3, 3)}
+
+
+def combined_after_dealing_out(df) -> bool:
+    """Whether the scanned rows are dealt out before the first aggregate or sort holds them."""
+    below = plan_of(df).rsplit("Aggregate(", 1)[1]
+    return "REPARTITION_BY_COL" in below
+
+
+def test_distinct_rows_are_not_held_by_scan_tasks(spark, sf001):
+    assert combined_after_dealing_out(eq.distinct_event_rows_query(spark, sf001))
+
+
+def test_copies_of_one_row_are_dealt_to_many_partitions(spark):
+    copies = spark.range(0, 4000, 1, 8).select(F.lit(1).alias("id"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = deal_out(copies, ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) > 1 and sum(p["count"] for p in parts) == 4000
