@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curato.functions.time import parse_event_time, run_date_literal, utc_date
 from curato.operators import profile, quality
-from curato.operators.dedup import dedup_by_key, distinct_rows
+from curato.operators.dedup import deal_out, dedup_by_key, distinct_rows
 from curato.operators.merge import merge_change_counts
 from curato.operators.quarantine import write_split
 from curato.plans import events as ev
@@ -43,6 +43,12 @@ def raw_batch(spark: SparkSession, root: str, run_date) -> DataFrame:
     return event_feed(spark, root).filter(F.col("batch_date") == run_date_literal(run_date))
 
 
+def raw_batches(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """Raw events of the run dates ``start``..``end``, dealt out for keeping one row per event_id."""
+    dates = F.col("batch_date").between(run_date_literal(start), run_date_literal(end))
+    return deal_out(event_feed(spark, root).filter(dates), ("event_id",))
+
+
 # ---------------------------------------------------------------- volumes
 
 def count_events_per_batch_query(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +116,7 @@ DISTINCT_EVENT_ROWS_SQL = "SELECT DISTINCT * FROM event_feed"
 def dedup_events_by_id_query(spark: SparkSession, root: str) -> DataFrame:
     """One whole raw row per non-NULL event_id over every batch."""
     df = event_feed(spark, root).filter(F.col("event_id").isNotNull())
-    return dedup_by_key(df, ("event_id",))
+    return dedup_by_key(deal_out(df, ("event_id",)), ("event_id",))
 
 
 def resent_events_query(spark: SparkSession, root: str) -> DataFrame:
@@ -484,7 +490,7 @@ def event_quality_gate_all_dates_query(spark: SparkSession, root: str,
     Dates whose refined batch is empty still get their rows (row_count fails).
     """
     raw = event_feed(spark, root, spread=True)
-    refined = ev.refine_events(raw, F.current_timestamp(), ("batch_date",))
+    refined = ev.refine_events(deal_out(raw, ("event_id",)), F.current_timestamp(), ("batch_date",))
     wide = quality.event_checks(refined, as_of_literal(as_of), ("batch_date",))
     dates = raw.select("batch_date").distinct()
     full = dates.join(wide, "batch_date", "left")
@@ -554,7 +560,7 @@ def backfill_events_query(spark: SparkSession, root: str, start: str = DEFAULT_S
                           end: str = DEFAULT_END, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Reprocess run dates ``start``..``end`` in one job; the curated table afterwards."""
     work = new_work_dir(spark, "backfill-events")
-    result = ev.backfill_events(spark, event_feed(spark, root, spread=True), event_target(spark, root), work,
+    result = ev.backfill_events(spark, raw_batches(spark, root, start, end), event_target(spark, root), work,
                                 date_range(start, end), as_of_literal(as_of), F.current_timestamp())
     return result.table
 
@@ -568,7 +574,7 @@ def curated_event_lineage_query(spark: SparkSession, root: str, start: str = DEF
     that was kept for ``last_batch``). The trace travels with the rows through deduplication, gate and merge.
     """
     target = event_target(spark, root)
-    result = ev.backfill_events(spark, event_feed(spark, root, spread=True), target, new_work_dir(spark, "event-lineage"),
+    result = ev.backfill_events(spark, raw_batches(spark, root, start, end), target, new_work_dir(spark, "event-lineage"),
                                 date_range(start, end), as_of_literal(as_of), F.current_timestamp(), traced=True)
     before = target.select("event_id", F.lit(True).alias("in_target_before"))
     return result.table.join(before, "event_id", "left").select(
@@ -621,7 +627,7 @@ def event_backfill_preview_query(spark: SparkSession, root: str, as_of: str = DE
     reads only the target's key column).
     """
     raw = event_feed(spark, root, spread=True)
-    refined = ev.refine_events(raw, F.current_timestamp(), ("batch_date",))
+    refined = ev.refine_events(deal_out(raw, ("event_id",)), F.current_timestamp(), ("batch_date",))
     wide = quality.event_checks(refined, as_of_literal(as_of), ("batch_date",))
     report = quality._report(raw.select("batch_date").distinct().join(wide, "batch_date", "left"),
                              ("batch_date",), quality.EVENT_CHECKS)

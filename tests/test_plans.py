@@ -112,6 +112,10 @@ def test_distinct_rows_are_not_held_by_scan_tasks(spark, sf001):
     assert combined_after_dealing_out(eq.distinct_event_rows_query(spark, sf001))
 
 
+def test_events_of_all_batches_are_not_held_by_scan_tasks(spark, sf001):
+    assert combined_after_dealing_out(eq.dedup_events_by_id_query(spark, sf001))
+
+
 def test_copies_of_one_row_are_dealt_to_many_partitions(spark):
     copies = spark.range(0, 4000, 1, 8).select(F.lit(1).alias("id"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
